@@ -34,3 +34,15 @@ def sum_when(condition: Column, value: Column | str, otherwise=0) -> Column:
     if otherwise is not None:
         expr = expr.otherwise(F.lit(otherwise))
     return F.sum(expr)
+
+
+EXACT = "decimal(38,9)"
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Order-independent sum of a money column held as double.
+
+    Values are summed as decimals, so the result does not depend on how rows
+    are split across tasks; the caller casts it back to double.
+    """
+    return F.sum(_c(x).cast(EXACT))
