@@ -174,3 +174,34 @@ def mismatch_type(payment_amount: Column, principal: Column, fee: Column, diff:
         .when(diff < 0, F.lit("RECEIPT_HIGHER"))
         .otherwise(F.lit("OTHER"))
     )
+
+
+# SQL spellings of the same rules, for reference queries in DuckDB.
+def _quoted(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def sql_status_group(col: str) -> str:
+    arms = " ".join(f"WHEN {col} IN ({_quoted(m)}) THEN '{g}'" for g, m in PAYOUT_STATUS_GROUPS.items())
+    return f"CASE {arms} ELSE '{UNMAPPED}' END"
+
+
+def sql_failure_category(status: str, detail: str) -> str:
+    arms = " ".join(f"WHEN {detail} IN ({_quoted(m)}) THEN '{c}'" for c, m in FAILURE_CATEGORIES.items())
+    return (f"CASE WHEN {status} IS NOT NULL AND {status} <> 'FAILED' THEN NULL {arms} "
+            f"ELSE '{OTHER}' END")
+
+
+def sql_method_category(col: str) -> str:
+    arms = " ".join(f"WHEN {col} = '{m}' THEN '{c}'" for m, c in PAYMENT_METHOD_CATEGORIES.items())
+    return f"CASE {arms} ELSE 'UNKNOWN' END"
+
+
+def sql_country_name(col: str) -> str:
+    arms = " ".join(f"WHEN {col} = '{c}' THEN '{n}'" for c, (n, _) in COUNTRIES.items())
+    return f"CASE {arms} ELSE '{UNKNOWN_COUNTRY}' END"
+
+
+def sql_subregion(col: str) -> str:
+    arms = " ".join(f"WHEN {col} = '{c}' THEN '{r}'" for c, (_, r) in COUNTRIES.items())
+    return f"CASE {arms} ELSE '{UNKNOWN_COUNTRY}' END"

@@ -132,3 +132,82 @@ def dim_user(activity: DataFrame) -> DataFrame:
         (F.col("successful_payments_count") >= 2).alias("is_repeat_user"),
         "payments_count", "successful_payments_count", "lifetime_tpv_usd",
     )
+
+
+# Reference SQL (DuckDB) for the dimensions.
+def _sql_key(*cols: str) -> str:
+    return "md5(" + " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '_null_')" for c in cols) + ")"
+
+
+def sql_utc_date(col: str) -> str:
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+def sql_date_key(col: str) -> str:
+    return f"CAST(strftime(timezone('UTC', {col}), '%Y%m%d') AS BIGINT)"
+
+
+CALENDAR_CTE = f"""calendar AS (
+    SELECT make_date(CAST(year(max({sql_utc_date('created_at')})) AS INT), 1, 1) AS first_day,
+           make_date(CAST(year(max({sql_utc_date('created_at')})) AS INT), 12, 31) AS last_day
+    FROM stg_payments
+)"""
+
+DIM_DATE_CTE = """dim_date AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS date_day,
+           CAST(year(d) AS INT) AS year, CAST(quarter(d) AS INT) AS quarter,
+           CAST(month(d) AS INT) AS month, strftime(d, '%B') AS month_name,
+           CAST(date_trunc('month', d) AS DATE) AS month_start_date, strftime(d, '%Y-%m') AS year_month,
+           CAST(weekofyear(d) AS INT) AS week_of_year,
+           CAST(date_trunc('week', d) AS DATE) AS week_start_date,
+           CAST(day(d) AS INT) AS day_of_month, CAST(isodow(d) AS INT) AS day_of_week,
+           strftime(d, '%A') AS day_name, isodow(d) >= 6 AS is_weekend, last_day(d) = d AS is_month_end
+    FROM (SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS d
+          FROM calendar)
+)"""
+
+DIM_CORRIDOR_CTE = f"""dim_corridor AS (
+    SELECT {_sql_key('country', 'currency')} AS corridor_key, country AS country_code,
+           {lookups.sql_country_name('country')} AS country_name,
+           {lookups.sql_subregion('country')} AS subregion, currency AS currency_code,
+           currency = 'USD' AS is_usd_destination, country || '-' || currency AS corridor_name
+    FROM (SELECT DISTINCT destination_country_code AS country, destination_currency AS currency
+          FROM stg_receipts)
+)"""
+
+DIM_PAYMENT_METHOD_CTE = f"""dim_payment_method AS (
+    SELECT md5(m) AS payment_method_key, m AS payment_method,
+           {lookups.sql_method_category('m')} AS payment_method_category,
+           coalesce(m IN ('CASH', 'ACH'), false) AS reports_request_state
+    FROM (SELECT DISTINCT coalesce(payment_method, 'UNKNOWN') AS m FROM stg_payments)
+)"""
+
+DIM_PAYMENT_STATUS_CTE = f"""dim_payment_status AS (
+    SELECT {_sql_key('s', 'd')} AS payment_status_key, s AS payment_status, d AS payment_status_detail,
+           {lookups.sql_failure_category('s', 'd')} AS failure_category
+    FROM (SELECT DISTINCT status AS s, coalesce(status_detail, 'NONE') AS d FROM stg_payments)
+)"""
+
+DIM_DISBURSEMENT_STATUS_CTE = f"""dim_disbursement_status AS (
+    SELECT md5(s) AS disbursement_status_key, s AS disbursement_status,
+           {lookups.sql_status_group('s')} AS status_group,
+           {lookups.sql_status_group('s')} IN ('COMPLETED', 'FAILED', 'CANCELLED') AS is_final
+    FROM (SELECT DISTINCT coalesce(disbursement_status, 'UNKNOWN') AS s FROM stg_disbursements)
+)"""
+
+DIM_PAYOUT_PROVIDER_CTE = f"""dim_payout_provider AS (
+    SELECT {_sql_key('p', 'n', 'm')} AS payout_provider_key, p AS provider, n AS payer_name,
+           m AS disbursement_method
+    FROM (SELECT DISTINCT coalesce(provider, 'UNKNOWN') AS p, coalesce(payer_name, 'UNKNOWN') AS n,
+                          coalesce(disbursement_method, 'UNKNOWN') AS m FROM stg_disbursements)
+)"""
+
+DIM_USER_CTE = f"""dim_user AS (
+    SELECT user_id, {sql_utc_date('first_payment_at')} AS first_payment_date,
+           {sql_utc_date('first_successful_payment_at')} AS first_successful_payment_date,
+           CAST(date_trunc('month', {sql_utc_date('first_successful_payment_at')}) AS DATE) AS cohort_month,
+           successful_payments_count >= 1 AS has_successful_payment,
+           successful_payments_count >= 2 AS is_repeat_user,
+           payments_count, successful_payments_count, lifetime_tpv_usd
+    FROM user_activity
+)"""

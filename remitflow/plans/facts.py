@@ -126,3 +126,120 @@ def fct_transfers(transfers: DataFrame) -> DataFrame:
         F.when(has_payout, provider).alias("provider"),
         F.when(has_payout, payer).alias("payer_name"),
     )
+
+
+# Reference SQL (DuckDB) for the facts, and the whole model as one CTE chain.
+FCT_PAYMENTS_CTE = """fct_payments AS (
+    SELECT p.payment_id, p.user_id,
+           CAST(strftime(timezone('UTC', p.created_at), '%Y%m%d') AS BIGINT) AS payment_created_date_key,
+           md5(coalesce(p.payment_method, 'UNKNOWN')) AS payment_method_key,
+           md5(coalesce(p.status, '_null_') || '|' || coalesce(p.status_detail, 'NONE')) AS payment_status_key,
+           p.amount_usd, p.status AS payment_status,
+           coalesce(p.status = 'SUCCESSFUL', false) AS is_successful,
+           coalesce(p.status = 'REFUNDED', false) AS is_refunded,
+           coalesce(p.status = 'FAILED', false) AS is_failed,
+           coalesce(p.has_dispute_chargeback, false) AS has_dispute_chargeback,
+           t.payment_id IS NOT NULL AS has_receipt,
+           CAST(coalesce(t.attempts_count, 0) AS BIGINT) AS payout_attempts_count,
+           coalesce(p.status = 'SUCCESSFUL', false) AND t.payment_id IS NULL AS is_payout_not_created,
+           p.created_at, p.updated_at,
+           coalesce(p.payment_method, 'UNKNOWN') AS payment_method,
+           coalesce(p.status_detail, 'NONE') AS payment_status_detail,
+           FAILURE_CATEGORY AS failure_category
+    FROM stg_payments p
+    LEFT JOIN transfers t ON p.payment_id = t.payment_id
+)"""
+
+FCT_DISBURSEMENTS_CTE = """fct_disbursements AS (
+    SELECT d.disbursement_id, a.receipt_id, a.payment_id, a.user_id,
+           CAST(strftime(timezone('UTC', d.created_at), '%Y%m%d') AS BIGINT) AS disbursement_created_date_key,
+           md5(coalesce(a.destination_country_code, '_null_') || '|'
+               || coalesce(a.destination_currency, '_null_')) AS corridor_key,
+           d.amount_local, d.status_group AS disbursement_status_group,
+           d.status_group = 'COMPLETED' AS is_completed,
+           CAST(a.attempt_number AS BIGINT) AS attempt_number,
+           CAST(a.attempts_count AS BIGINT) AS attempts_count, a.is_last_attempt,
+           CASE WHEN d.updated_at >= d.created_at THEN MINUTES_SINCE END AS minutes_since_creation,
+           d.created_at, d.updated_at,
+           a.destination_country_code AS country_code, a.destination_currency AS currency_code,
+           coalesce(d.provider, 'UNKNOWN') AS provider, coalesce(d.payer_name, 'UNKNOWN') AS payer_name,
+           coalesce(d.disbursement_method, 'UNKNOWN') AS disbursement_method
+    FROM stg_disbursements d
+    JOIN (SELECT * FROM payment_attempts WHERE disbursement_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY disbursement_id
+                                     ORDER BY receipt_created_at DESC NULLS LAST, receipt_id DESC) = 1) a
+      ON d.disbursement_id = a.disbursement_id
+)"""
+
+FCT_TRANSFERS_CTE = """fct_transfers AS (
+    SELECT payment_id, receipt_id, disbursement_id, user_id,
+           md5(coalesce(destination_country_code, '_null_') || '|'
+               || coalesce(destination_currency, '_null_')) AS corridor_key,
+           md5(coalesce(payment_method, 'UNKNOWN')) AS payment_method_key,
+           payment_amount_usd, amount_charged_usd, fee_usd, promotion_amount_usd,
+           payment_status, payout_status_group,
+           payment_status = 'SUCCESSFUL' AS is_successful_payment,
+           payout_status_group = 'COMPLETED' AS is_payout_completed,
+           has_disbursement, attempts_count, attempts_count > 1 AS is_retried,
+           minutes_to_complete, has_dispute_chargeback, expected_amount_usd, amount_diff_usd,
+           has_amount_mismatch, amount_mismatch_type, payment_created_at, receipt_created_at,
+           payout_completed_at, destination_country_code AS country_code,
+           destination_currency AS currency_code,
+           coalesce(payment_method, 'UNKNOWN') AS payment_method,
+           CASE WHEN has_disbursement THEN coalesce(provider, 'UNKNOWN') END AS provider,
+           CASE WHEN has_disbursement THEN coalesce(payer_name, 'UNKNOWN') END AS payer_name
+    FROM transfers
+)"""
+
+
+def _model_ctes() -> str:
+    from remitflow.plans import dimensions, staging, transforms
+
+    fct_payments = FCT_PAYMENTS_CTE.replace(
+        "FAILURE_CATEGORY", lookups.sql_failure_category("p.status", "coalesce(p.status_detail, 'NONE')"))
+    fct_disbursements = FCT_DISBURSEMENTS_CTE.replace(
+        "MINUTES_SINCE", transforms.MINUTES.format(start="d.created_at", end="d.updated_at"))
+    return ",\n".join([
+        staging.STAGED_CTES, transforms.ATTEMPTS_CTE, transforms.TRANSFERS_CTE,
+        transforms.USER_ACTIVITY_CTE, dimensions.CALENDAR_CTE, dimensions.DIM_DATE_CTE,
+        dimensions.DIM_CORRIDOR_CTE, dimensions.DIM_PAYMENT_METHOD_CTE,
+        dimensions.DIM_PAYMENT_STATUS_CTE, dimensions.DIM_DISBURSEMENT_STATUS_CTE,
+        dimensions.DIM_PAYOUT_PROVIDER_CTE, dimensions.DIM_USER_CTE,
+        fct_payments, fct_disbursements, FCT_TRANSFERS_CTE,
+    ])
+
+
+MODEL_CTES = _model_ctes()
+
+
+def model_sql(body: str, *extra_ctes: str) -> str:
+    """A reference query over the raw extracts: the model's CTEs, then ``body``."""
+    ctes = ",\n".join([MODEL_CTES, *extra_ctes])
+    return f"WITH {ctes}\n{body}"
+
+
+
+def _transform_sql():
+    from remitflow.plans import transforms
+    return (model_sql(transforms.BUILD_PAYMENT_ATTEMPTS_SQL_BODY),
+            model_sql(transforms.BUILD_TRANSFERS_SQL_BODY),
+            model_sql("SELECT * FROM user_activity"))
+
+
+BUILD_PAYMENT_ATTEMPTS_SQL, BUILD_TRANSFERS_SQL, BUILD_USER_ACTIVITY_SQL = _transform_sql()
+DIM_DATE_SQL = model_sql("SELECT * FROM dim_date")
+TIME_SPINE_SQL = model_sql("SELECT CAST(date_day AS TIMESTAMP) AS date_day FROM dim_date")
+DIM_CORRIDOR_SQL = model_sql("SELECT * FROM dim_corridor")
+DIM_PAYMENT_METHOD_SQL = model_sql("SELECT * FROM dim_payment_method")
+DIM_PAYMENT_STATUS_SQL = model_sql("SELECT * FROM dim_payment_status")
+DIM_DISBURSEMENT_STATUS_SQL = model_sql("SELECT * FROM dim_disbursement_status")
+DIM_PAYOUT_PROVIDER_SQL = model_sql("SELECT * FROM dim_payout_provider")
+DIM_USER_SQL = model_sql("SELECT * FROM dim_user")
+FCT_PAYMENTS_SQL = model_sql("""SELECT payment_id, user_id, payment_created_date_key, payment_method_key,
+       payment_status_key, amount_usd, is_successful, is_refunded, is_failed, has_dispute_chargeback,
+       has_receipt, payout_attempts_count, is_payout_not_created
+FROM fct_payments""")
+FCT_DISBURSEMENTS_SQL = model_sql("""SELECT disbursement_id, receipt_id, payment_id, user_id,
+       disbursement_created_date_key, corridor_key, disbursement_status_group, is_completed,
+       attempt_number, attempts_count, is_last_attempt, minutes_since_creation
+FROM fct_disbursements""")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions import count_when, lookups, ratio
+from remitflow.functions.lookups import CONVERSION_FAILURE_COLUMNS
 from remitflow.plans.dimensions import corridor_columns
 
 Calendar = tuple[dt.date, dt.date]
@@ -285,3 +286,161 @@ def mart_data_quality(fct_transfers: DataFrame, fct_payments: DataFrame,
         "month", "check_name", "issue_type", "population", "affected_records", "total_records",
         ratio("affected_records", "total_records").alias("affected_pct"),
         "net_diff_usd", "abs_diff_usd")
+
+
+# Reference SQL (DuckDB) for the marts, over the model's CTE chain.
+def _mart_sql():
+    from remitflow.plans.dimensions import sql_utc_date
+    from remitflow.plans.facts import model_sql
+
+    def ratio_sql(a: str, b: str) -> str:
+        return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+    in_cal = "BETWEEN (SELECT first_day FROM calendar) AND (SELECT last_day FROM calendar)"
+    pay_day = sql_utc_date("payment_created_at")
+    finance = model_sql(f"""SELECT {pay_day} AS date_day, country_code || '-' || currency_code AS corridor_name,
+       country_code, {lookups.sql_country_name('country_code')} AS country_name, currency_code,
+       payment_method, {lookups.sql_method_category('payment_method')} AS payment_method_category,
+       CAST(count(*) AS BIGINT) AS transfers_count,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_senders,
+       CAST(sum(payment_amount_usd) AS DOUBLE) AS tpv_usd,
+       CAST(sum(amount_charged_usd) AS DOUBLE) AS principal_usd,
+       CAST(sum(fee_usd) AS DOUBLE) AS fee_revenue_usd,
+       CAST(sum(promotion_amount_usd) AS DOUBLE) AS promotion_cost_usd,
+       CAST(sum(fee_usd) - sum(promotion_amount_usd) AS DOUBLE) AS net_revenue_usd,
+       {ratio_sql('sum(fee_usd)', 'sum(payment_amount_usd)')} AS take_rate,
+       {ratio_sql('sum(payment_amount_usd)', 'count(*)')} AS avg_ticket_usd
+FROM fct_transfers
+WHERE coalesce(is_successful_payment, false) AND {pay_day} {in_cal}
+  AND country_code IS NOT NULL AND currency_code IS NOT NULL
+GROUP BY ALL""")
+
+    day = sql_utc_date("created_at")
+    cats = []
+    for name in CONVERSION_FAILURE_COLUMNS:
+        members = [name] if name != lookups.OTHER else [lookups.OTHER, "UNKNOWN_REASON"]
+        quoted = ", ".join(f"'{m}'" for m in members)
+        cats.append(f"CAST(count(*) FILTER (WHERE is_failed AND failure_category IN ({quoted})) AS BIGINT)"
+                    f" AS failed_{name.lower()}_count")
+    conversion = model_sql(f"""SELECT {day} AS date_day, payment_method,
+       {lookups.sql_method_category('payment_method')} AS payment_method_category,
+       CAST(count(*) AS BIGINT) AS payments_count,
+       CAST(count(*) FILTER (WHERE is_successful) AS BIGINT) AS successful_count,
+       CAST(count(*) FILTER (WHERE is_failed) AS BIGINT) AS failed_count,
+       CAST(count(*) FILTER (WHERE is_refunded) AS BIGINT) AS refunded_count,
+       {ratio_sql('count(*) FILTER (WHERE is_successful)', 'count(*)')} AS success_rate,
+       {ratio_sql('count(*) FILTER (WHERE is_refunded)', 'count(*)')} AS refund_rate,
+       CAST(sum(amount_usd) AS DOUBLE) AS attempted_amount_usd,
+       CAST(sum(CASE WHEN is_successful THEN amount_usd ELSE 0 END) AS DOUBLE) AS successful_amount_usd,
+       {', '.join(cats)}
+FROM fct_payments
+WHERE {day} {in_cal}
+GROUP BY ALL""")
+
+    groups = ", ".join(
+        f"CAST(count(*) FILTER (WHERE disbursement_status_group = '{g}') AS BIGINT) AS {g.lower()}_count"
+        for g in ["COMPLETED", "FAILED", "CANCELLED", "IN_PROGRESS", "ON_HOLD"])
+    payouts = model_sql(f"""SELECT {day} AS date_day, provider, country_code || '-' || currency_code AS corridor_name,
+       country_code, {lookups.sql_country_name('country_code')} AS country_name, currency_code,
+       CAST(count(*) AS BIGINT) AS attempts_count, {groups},
+       {ratio_sql("count(*) FILTER (WHERE disbursement_status_group = 'COMPLETED')", 'count(*)')} AS completion_rate,
+       CAST(count(*) FILTER (WHERE attempt_number > 1) AS BIGINT) AS retry_attempts_count,
+       {ratio_sql('count(*) FILTER (WHERE attempt_number > 1)', 'count(*)')} AS retry_rate,
+       CAST(avg(CASE WHEN is_completed THEN minutes_since_creation END) AS DOUBLE) AS avg_minutes_to_complete,
+       CAST(quantile_disc(CASE WHEN is_completed THEN minutes_since_creation END, 0.5) AS BIGINT)
+           AS median_minutes_to_complete
+FROM fct_disbursements
+WHERE {day} {in_cal}
+GROUP BY date_day, provider, country_code, currency_code""")
+
+    month = f"CAST(date_trunc('month', {day}) AS DATE)"
+    cohorts = model_sql(f"""SELECT a.cohort_month, a.activity_month,
+       CAST(datediff('month', a.cohort_month, a.activity_month) AS BIGINT) AS months_since_cohort,
+       s.cohort_users, a.active_users, {ratio_sql('a.active_users', 's.cohort_users')} AS retention_rate,
+       a.transfers_count, CAST(a.tpv AS DOUBLE) AS tpv_usd,
+       {ratio_sql('a.tpv', 's.cohort_users')} AS tpv_per_cohort_user_usd
+FROM (SELECT u.cohort_month, {month.replace('created_at', 'p.created_at')} AS activity_month,
+             CAST(count(DISTINCT p.user_id) AS BIGINT) AS active_users,
+             CAST(count(*) AS BIGINT) AS transfers_count, sum(p.amount_usd) AS tpv
+      FROM fct_payments p JOIN dim_user u ON p.user_id = u.user_id
+      WHERE p.is_successful AND u.has_successful_payment
+      GROUP BY ALL) a
+JOIN (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_users FROM dim_user
+      WHERE has_successful_payment GROUP BY ALL) s ON a.cohort_month = s.cohort_month""")
+
+    user_daily = model_sql(f"""SELECT d.user_id, d.date_day, u.cohort_month,
+       CAST(datediff('day', u.first_successful_payment_date, d.date_day) AS BIGINT) AS days_since_first_payment,
+       d.date_day = u.first_successful_payment_date AS is_first_payment_day,
+       d.transfers_count, d.payment_methods_used, d.corridors_used, d.tpv_usd, d.fee_revenue_usd,
+       d.promotion_cost_usd, d.avg_ticket_usd, d.retried_count, d.disputed_count
+FROM (SELECT user_id, {pay_day} AS date_day, CAST(count(*) AS BIGINT) AS transfers_count,
+             CAST(count(DISTINCT payment_method_key) AS BIGINT) AS payment_methods_used,
+             CAST(count(DISTINCT corridor_key) AS BIGINT) AS corridors_used,
+             CAST(sum(payment_amount_usd) AS DOUBLE) AS tpv_usd,
+             CAST(sum(fee_usd) AS DOUBLE) AS fee_revenue_usd,
+             CAST(sum(promotion_amount_usd) AS DOUBLE) AS promotion_cost_usd,
+             {ratio_sql('sum(payment_amount_usd)', 'count(*)')} AS avg_ticket_usd,
+             CAST(count(*) FILTER (WHERE is_retried) AS BIGINT) AS retried_count,
+             CAST(count(*) FILTER (WHERE has_dispute_chargeback) AS BIGINT) AS disputed_count
+      FROM fct_transfers
+      WHERE coalesce(is_successful_payment, false) AND {pay_day} {in_cal}
+      GROUP BY ALL) d
+JOIN dim_user u ON d.user_id = u.user_id""")
+
+    risk = model_sql(f"""SELECT {month} AS payment_month, payment_method,
+       CAST(count(*) AS BIGINT) AS payments_count,
+       CAST(count(*) FILTER (WHERE is_successful) AS BIGINT) AS successful_count,
+       CAST(count(*) FILTER (WHERE has_dispute_chargeback) AS BIGINT) AS disputed_count,
+       CAST(coalesce(sum(amount_usd) FILTER (WHERE has_dispute_chargeback), 0) AS DOUBLE) AS disputed_amount_usd,
+       {ratio_sql('count(*) FILTER (WHERE has_dispute_chargeback)', 'count(*) FILTER (WHERE is_successful)')}
+           AS dispute_rate,
+       CAST(count(*) FILTER (WHERE is_refunded) AS BIGINT) AS refunded_count,
+       {ratio_sql('count(*) FILTER (WHERE is_refunded)', 'count(*) FILTER (WHERE is_successful OR is_refunded)')}
+           AS refund_rate,
+       CAST(count(*) FILTER (WHERE is_failed AND failure_category = 'FRAUD_RISK') AS BIGINT) AS fraud_failed_count,
+       {ratio_sql("count(*) FILTER (WHERE is_failed AND failure_category = 'FRAUD_RISK')", 'count(*)')}
+           AS fraud_failure_rate
+FROM fct_payments
+GROUP BY ALL""")
+
+    t_month = f"CAST(date_trunc('month', {pay_day}) AS DATE)"
+    quality = model_sql(f"""SELECT i.month, i.check_name, i.issue_type, i.population, i.affected_records,
+       t.total_records, {ratio_sql('i.affected_records', 't.total_records')} AS affected_pct,
+       i.net_diff_usd, i.abs_diff_usd
+FROM (
+    SELECT {t_month} AS month, 'AMOUNT_MISMATCH' AS check_name, amount_mismatch_type AS issue_type,
+           'TRANSFERS' AS population, CAST(count(*) AS BIGINT) AS affected_records,
+           CAST(sum(amount_diff_usd) AS DOUBLE) AS net_diff_usd,
+           CAST(sum(abs(amount_diff_usd)) AS DOUBLE) AS abs_diff_usd
+    FROM fct_transfers WHERE has_amount_mismatch GROUP BY ALL
+    UNION ALL
+    SELECT {t_month}, 'RECEIPT_WITHOUT_DISBURSEMENT', 'MISSING_FK', 'TRANSFERS', count(*),
+           CAST(sum(payment_amount_usd) AS DOUBLE), CAST(sum(payment_amount_usd) AS DOUBLE)
+    FROM fct_transfers WHERE NOT has_disbursement GROUP BY ALL
+    UNION ALL
+    SELECT {t_month}, 'FAILED_PAYMENT_WITH_RECEIPT', 'STATUS_CONFLICT', 'TRANSFERS', count(*),
+           CAST(sum(payment_amount_usd) AS DOUBLE), CAST(sum(payment_amount_usd) AS DOUBLE)
+    FROM fct_transfers WHERE payment_status = 'FAILED' GROUP BY ALL
+    UNION ALL
+    SELECT {month}, 'SUCCESSFUL_PAYMENT_WITHOUT_RECEIPT', 'PAYOUT_NOT_CREATED', 'SUCCESSFUL_PAYMENTS',
+           count(*), CAST(sum(amount_usd) AS DOUBLE), CAST(sum(amount_usd) AS DOUBLE)
+    FROM fct_payments WHERE is_payout_not_created GROUP BY ALL
+    UNION ALL
+    SELECT {month}, 'DISBURSEMENT_TIMESTAMPS',
+           CASE WHEN updated_at IS NULL THEN 'UPDATED_AT_NULL' ELSE 'UPDATED_BEFORE_CREATED' END,
+           'DISBURSEMENTS', count(*), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+    FROM stg_disbursements WHERE updated_at IS NULL OR updated_at < created_at GROUP BY ALL
+) i
+LEFT JOIN (
+    SELECT {t_month} AS month, 'TRANSFERS' AS population, CAST(count(*) AS BIGINT) AS total_records
+    FROM fct_transfers GROUP BY ALL
+    UNION ALL
+    SELECT {month}, 'SUCCESSFUL_PAYMENTS', count(*) FROM fct_payments WHERE is_successful GROUP BY ALL
+    UNION ALL
+    SELECT {month}, 'DISBURSEMENTS', count(*) FROM stg_disbursements GROUP BY ALL
+) t ON i.month IS NOT DISTINCT FROM t.month AND i.population = t.population""")
+    return finance, conversion, payouts, cohorts, user_daily, risk, quality
+
+
+(MART_FINANCE_DAILY_SQL, MART_PAYMENT_CONVERSION_SQL, MART_PAYOUT_PERFORMANCE_SQL,
+ MART_USER_COHORTS_SQL, MART_USER_DAILY_SQL, MART_RISK_SQL, MART_DATA_QUALITY_SQL) = _mart_sql()

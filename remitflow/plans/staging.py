@@ -78,3 +78,75 @@ def stage_disbursements(raw: DataFrame) -> DataFrame:
         "created_at",
         "updated_at",
     )
+
+
+# Reference SQL (DuckDB) over the raw extracts, stating what staging returns.
+# Ties between differing versions break on the remaining columns in file
+# order, ascending with NULLs first, as in ``latest_by_key``.
+STAGED_PAYMENTS_CTE = """stg_payments AS (
+    SELECT id AS payment_id, amount AS amount_usd, upper(currency) AS currency, user_id,
+           upper(status) AS status, upper(detailed_status) AS status_detail,
+           upper(type) AS payment_method, total_intents,
+           location_of_request_state_code AS request_state_code, has_dispute_chargeback,
+           created_at, updated_at
+    FROM payments
+    WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+        updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
+        amount ASC NULLS FIRST, currency ASC NULLS FIRST, user_id ASC NULLS FIRST,
+        status ASC NULLS FIRST, detailed_status ASC NULLS FIRST, error_code ASC NULLS FIRST,
+        reason ASC NULLS FIRST, type ASC NULLS FIRST, total_intents ASC NULLS FIRST,
+        location_of_request_state_code ASC NULLS FIRST,
+        has_dispute_chargeback ASC NULLS FIRST) = 1
+)"""
+
+STAGED_RECEIPTS_CTE = """stg_receipts AS (
+    SELECT id AS receipt_id, upper(destination_country_code) AS destination_country_code,
+           upper(destination_currency) AS destination_currency,
+           amount_charged AS amount_charged_usd, fee AS fee_usd, exchange_rate,
+           promotion_amount AS promotion_amount_usd, destination_amount AS destination_amount_local,
+           user_id, payment_id, disbursement_id, beneficiary_id, created_at
+    FROM receipts
+    WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+        created_at DESC NULLS LAST,
+        destination_country_code ASC NULLS FIRST, destination_currency ASC NULLS FIRST,
+        amount_charged ASC NULLS FIRST, fee ASC NULLS FIRST, exchange_rate ASC NULLS FIRST,
+        promotion_amount ASC NULLS FIRST, destination_amount ASC NULLS FIRST,
+        user_id ASC NULLS FIRST, payment_id ASC NULLS FIRST, disbursement_id ASC NULLS FIRST,
+        beneficiary_id ASC NULLS FIRST) = 1
+)"""
+
+STAGED_DISBURSEMENTS_CTE = """stg_disbursements AS (
+    SELECT id AS disbursement_id, user_id, upper(type) AS disbursement_method,
+           upper(status) AS disbursement_status, upper(raw_status) AS raw_status,
+           CASE
+               WHEN upper(status) IN ('PAID', 'COMPLETED', 'SUCCESS', 'DELIVERED') THEN 'COMPLETED'
+               WHEN upper(status) IN ('FAILED', 'REJECTED', 'PAYOUT_NOT_PROCESSED',
+                                      'ERROR_SENDING_PAYOUT_REQUEST') THEN 'FAILED'
+               WHEN upper(status) IN ('CANCELLED', 'CANCELLATION_IN_PROGRESS') THEN 'CANCELLED'
+               WHEN upper(status) IN ('PAYABLE', 'IN_PROGRESS', 'PENDING', 'TO_BE_PROCESSED',
+                                      'TRANSMITTED', 'WIRE_RELEASED', 'WIRE_CONFIRMED') THEN 'IN_PROGRESS'
+               WHEN upper(status) IN ('ON_HOLD', 'HOLD_BY_COMPLIANCE', 'HOLD_BY_PAYER') THEN 'ON_HOLD'
+               ELSE 'UNMAPPED'
+           END AS status_group,
+           provider_status, amount AS amount_local, disbursement_provider AS provider,
+           payer_destination_name AS payer_name,
+           CASE WHEN upper(trim(destination_country)) = 'COSTA RICA' THEN 'CR'
+                ELSE upper(trim(destination_country)) END AS destination_country_code,
+           upper(destination_currency) AS destination_currency, created_at, updated_at
+    FROM disbursements
+    WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+        updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
+        user_id ASC NULLS FIRST, type ASC NULLS FIRST, status ASC NULLS FIRST,
+        raw_status ASC NULLS FIRST, provider_status ASC NULLS FIRST, amount ASC NULLS FIRST,
+        disbursement_provider ASC NULLS FIRST, payer_destination_name ASC NULLS FIRST,
+        destination_country ASC NULLS FIRST, destination_currency ASC NULLS FIRST) = 1
+)"""
+
+STAGED_CTES = ",\n".join([STAGED_PAYMENTS_CTE, STAGED_RECEIPTS_CTE, STAGED_DISBURSEMENTS_CTE])
+
+STAGE_PAYMENTS_SQL = f"WITH {STAGED_PAYMENTS_CTE}\nSELECT * FROM stg_payments"
+STAGE_RECEIPTS_SQL = f"WITH {STAGED_RECEIPTS_CTE}\nSELECT * FROM stg_receipts"
+STAGE_DISBURSEMENTS_SQL = f"WITH {STAGED_DISBURSEMENTS_CTE}\nSELECT * FROM stg_disbursements"
