@@ -420,3 +420,92 @@ def singular_report(tests: list[SingularTest]) -> DataFrame:
     status = (F.when(F.col("failures") == 0, F.lit("pass"))
               .when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("error")))
     return out.withColumn("status", status)
+
+
+# Reference SQL (DuckDB) for the data tests with a fixed result.
+def _check_sql():
+    from remitflow.plans.facts import model_sql
+    from remitflow.plans.marts import (MART_DATA_QUALITY_SQL, MART_FINANCE_DAILY_SQL,
+                                       MART_PAYMENT_CONVERSION_SQL, MART_PAYOUT_PERFORMANCE_SQL,
+                                       MART_RISK_SQL, MART_USER_COHORTS_SQL, MART_USER_DAILY_SQL)
+
+    def q(values) -> str:
+        return ", ".join(f"'{v}'" for v in values)
+
+    dup = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, id, CAST(count(*) AS BIGINT) AS occurrences FROM {t} "
+        f"WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+        for t in ("payments", "receipts", "disbursements"))
+    accepted_parts = []
+    for t in STAGING_TESTS:
+        if t.kind != "accepted_values":
+            continue
+        table = t.table.removeprefix("stg_")
+        accepted_parts.append(
+            f"SELECT '{table}' AS table_name, '{t.column}' AS column_name, CAST({t.column} AS VARCHAR) AS value, "
+            f"CAST(count(*) AS BIGINT) AS rows FROM {t.table} WHERE {t.column} IS NOT NULL "
+            f"AND {t.column} NOT IN ({q(t.values)}) GROUP BY ALL")
+    required_parts = []
+    for t in STAGING_TESTS:
+        if t.kind != "not_null":
+            continue
+        table = t.table.removeprefix("stg_")
+        if (table, t.column) in (("payments", "payment_id"), ("disbursements", "disbursement_id")):
+            continue
+        required_parts.append(
+            f"SELECT '{table}' AS table_name, '{t.column}' AS column_name, "
+            f"CAST(count(*) AS BIGINT) AS null_rows, '{t.severity}' AS severity "
+            f"FROM {t.table} WHERE {t.column} IS NULL HAVING count(*) > 0")
+    marts = {"mart_finance_daily": MART_FINANCE_DAILY_SQL,
+             "mart_payment_conversion": MART_PAYMENT_CONVERSION_SQL,
+             "mart_payout_performance": MART_PAYOUT_PERFORMANCE_SQL,
+             "mart_user_cohorts": MART_USER_COHORTS_SQL, "mart_user_daily": MART_USER_DAILY_SQL,
+             "mart_risk": MART_RISK_SQL, "mart_data_quality": MART_DATA_QUALITY_SQL}
+    grains = " UNION ALL ".join(
+        f"SELECT '{m}' AS mart_name, concat_ws('|', "
+        + ", ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in MART_GRAINS[m])
+        + f") AS grain_value, CAST(count(*) AS BIGINT) AS occurrences FROM ({marts[m]}) "
+        f"GROUP BY {', '.join(MART_GRAINS[m])} HAVING count(*) > 1"
+        for m in MART_GRAINS)
+    rates = " UNION ALL ".join(
+        f"SELECT '{m}' AS model, {period} AS period FROM ({marts[m]}) WHERE "
+        + " OR ".join(f"coalesce(NOT ({r} BETWEEN 0 AND 1), false)" for r in cols)
+        for m, (period, cols) in MART_RATES.items())
+    return {
+        "check_duplicate_ids": dup,
+        "check_accepted_values": model_sql(" UNION ALL ".join(accepted_parts)),
+        "check_required_fields": model_sql(" UNION ALL ".join(required_parts)),
+        "check_relationships": model_sql("""SELECT r.receipt_id, 'PAYMENT' AS relationship,
+       r.payment_id AS missing_id, 'error' AS severity
+FROM stg_receipts r WHERE r.payment_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_payments p WHERE p.payment_id = r.payment_id)
+UNION ALL
+SELECT r.receipt_id, 'DISBURSEMENT', r.disbursement_id, 'warn'
+FROM stg_receipts r WHERE r.disbursement_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_disbursements d WHERE d.disbursement_id = r.disbursement_id)"""),
+        "check_tpv_reconciles": model_sql("""SELECT CAST(t AS DOUBLE) AS transfers_total,
+       CAST(p AS DOUBLE) AS payments_total
+FROM (SELECT round(sum(payment_amount_usd), 2) AS t FROM transfers),
+     (SELECT round(sum(amount_usd), 2) AS p FROM stg_payments
+      WHERE payment_id IN (SELECT payment_id FROM stg_receipts WHERE payment_id IS NOT NULL))
+WHERE t IS DISTINCT FROM p"""),
+        "check_mart_grains": grains,
+        "check_rates_in_range": rates,
+        "check_payment_matches_receipt": model_sql("""SELECT p.payment_id,
+       CAST(p.amount_usd AS DOUBLE) AS payment_amount_usd, CAST(r.expected AS DOUBLE) AS expected_amount_usd,
+       CAST(p.amount_usd - r.expected AS DOUBLE) AS difference
+FROM stg_payments p
+JOIN (SELECT payment_id, max(amount_charged_usd + fee_usd) AS expected FROM stg_receipts
+      WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) = 1) r
+  ON p.payment_id = r.payment_id
+WHERE abs(p.amount_usd - r.expected) > 0.01"""),
+        "check_payment_non_negative": model_sql(
+            "SELECT payment_id, amount_usd FROM stg_payments WHERE amount_usd < 0"),
+        "check_receipt_amounts": model_sql("""SELECT receipt_id FROM stg_receipts
+WHERE amount_charged_usd < 0 OR fee_usd < 0 OR promotion_amount_usd < 0
+   OR (amount_charged_usd = 0 AND promotion_amount_usd = 0)
+   OR exchange_rate <= 0 OR destination_amount_local <= 0"""),
+    }
+
+
+CHECK_SQL = _check_sql()

@@ -325,3 +325,93 @@ def model_tables(model) -> dict[str, DataFrame]:
     """The inputs of the metric layer from a remittance model."""
     return {"transfers": model.fct_transfers, "payments": model.fct_payments,
             "disbursements": model.fct_disbursements, "users": model.dim_user}
+
+
+# Reference SQL (DuckDB) for the metric requests registered as jobs.
+def _metric_sql():
+    from remitflow.plans.dimensions import sql_utc_date
+    from remitflow.plans.facts import model_sql
+
+    def r(a: str, b: str) -> str:
+        return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+    ok = "coalesce(is_successful_payment, false)"
+    tpv = f"sum(CASE WHEN {ok} THEN payment_amount_usd ELSE 0 END)"
+    fee = f"sum(CASE WHEN {ok} THEN fee_usd ELSE 0 END)"
+    promo = f"sum(CASE WHEN {ok} THEN promotion_amount_usd ELSE 0 END)"
+    t_month = f"CAST(date_trunc('month', {sql_utc_date('payment_created_at')}) AS DATE)"
+    country = lookups.sql_country_name("country_code")
+    failed_recoverable = ("sum(CASE WHEN failure_category IN ('INSUFFICIENT_FUNDS', 'AUTHENTICATION', "
+                          "'PROVIDER_OR_BANK') THEN CASE WHEN is_failed THEN 1 ELSE 0 END END)")
+    fraud = "sum(CASE WHEN failure_category = 'FRAUD_RISK' THEN CASE WHEN is_failed THEN 1 ELSE 0 END END)"
+    ok_count = "count(*) FILTER (WHERE is_successful)"
+    out = {
+        "monthly_tpv_take_rate_by_country": model_sql(f"""SELECT {t_month} AS metric_time__month,
+       {country} AS corridor__country_name, CAST({tpv} AS DOUBLE) AS tpv_usd,
+       CAST({fee} AS DOUBLE) AS fee_revenue_usd, {r(fee, tpv)} AS take_rate
+FROM fct_transfers GROUP BY ALL"""),
+        "metric_tpv_take_rate_by_month": model_sql(f"""SELECT {t_month} AS metric_time__month,
+       CAST({tpv} AS DOUBLE) AS tpv_usd, {r(fee, tpv)} AS take_rate
+FROM fct_transfers GROUP BY ALL"""),
+        "metric_corridor_revenue": model_sql(f"""SELECT {country} AS corridor__country_name,
+       CAST({tpv} AS DOUBLE) AS tpv_usd, CAST({fee} - {promo} AS DOUBLE) AS net_revenue_usd,
+       {r(fee, tpv)} AS take_rate
+FROM fct_transfers GROUP BY ALL"""),
+        "metric_promotion_by_subregion": model_sql(f"""SELECT {lookups.sql_subregion('country_code')} AS corridor__subregion,
+       {r(promo, fee)} AS promotion_intensity, {r(f'({fee} - {promo})', tpv)} AS net_take_rate
+FROM fct_transfers GROUP BY ALL"""),
+        "metric_delivery_time_by_country": model_sql(f"""SELECT {country} AS corridor__country_name,
+       {r(f'sum(CASE WHEN {ok} AND is_payout_completed THEN minutes_to_complete ELSE 0 END)',
+          f'count(*) FILTER (WHERE {ok} AND is_payout_completed AND minutes_to_complete IS NOT NULL)')}
+           AS avg_minutes_payment_to_payout
+FROM fct_transfers GROUP BY ALL"""),
+        "metric_conversion_by_method": model_sql(f"""SELECT payment_method AS payment_method__method,
+       {r(ok_count, 'count(*)')} AS success_rate,
+       {r('count(*) FILTER (WHERE is_refunded)', f'({ok_count} + count(*) FILTER (WHERE is_refunded))')}
+           AS refund_rate
+FROM fct_payments GROUP BY ALL"""),
+        "metric_failures_by_category": model_sql("""SELECT failure_category AS payment_status__failure_category,
+       CAST(count(*) FILTER (WHERE is_failed) AS BIGINT) AS failed_payments
+FROM fct_payments GROUP BY ALL"""),
+        "metric_failed_amount_by_method": model_sql(f"""SELECT payment_method AS payment_method__method,
+       CAST(sum(amount_usd) - sum(CASE WHEN is_successful THEN amount_usd ELSE 0 END) AS DOUBLE)
+           AS failed_amount_usd,
+       {r(failed_recoverable, 'count(*) FILTER (WHERE is_failed)')} AS recoverable_failure_share
+FROM fct_payments GROUP BY ALL"""),
+        "metric_risk_by_method": model_sql(f"""SELECT payment_method AS payment_method__method,
+       {r('count(*) FILTER (WHERE has_dispute_chargeback)', ok_count)} AS dispute_rate,
+       {r(fraud, 'count(*)')} AS fraud_failure_rate
+FROM fct_payments GROUP BY ALL"""),
+        "metric_dispute_rate_by_cohort": model_sql(f"""SELECT u.cohort_month AS user__cohort_month__month,
+       {r('count(*) FILTER (WHERE p.has_dispute_chargeback)', 'count(*) FILTER (WHERE p.is_successful)')}
+           AS dispute_rate
+FROM fct_payments p LEFT JOIN dim_user u ON p.user_id = u.user_id GROUP BY ALL"""),
+        "metric_repeat_rate_by_cohort": model_sql(f"""SELECT cohort_month AS user__cohort_month__month,
+       {r('count(DISTINCT CASE WHEN is_repeat_user THEN user_id END)',
+          'count(DISTINCT CASE WHEN has_successful_payment THEN user_id END)')} AS repeat_rate
+FROM dim_user GROUP BY ALL"""),
+        "metric_provider_performance": model_sql(f"""SELECT provider AS payout_provider__provider,
+       {r("count(*) FILTER (WHERE is_completed)", 'count(*)')} AS completion_rate,
+       {r("count(*) FILTER (WHERE disbursement_status_group = 'FAILED')", 'count(*)')} AS payout_failure_rate,
+       CAST(quantile_disc(CASE WHEN is_completed THEN minutes_since_creation END, 0.5) AS BIGINT)
+           AS median_minutes_to_complete
+FROM fct_disbursements GROUP BY ALL"""),
+        "metric_payer_failures": model_sql(f"""SELECT payer_name AS payout_provider__payer_name,
+       {r("count(*) FILTER (WHERE disbursement_status_group = 'FAILED')", 'count(*)')} AS payout_failure_rate,
+       CAST(count(*) AS BIGINT) AS payout_attempts
+FROM fct_disbursements GROUP BY ALL"""),
+        "metric_senders_by_month": model_sql(f"""SELECT coalesce(a.m, n.m) AS metric_time__month,
+       n.new_senders, a.active_senders,
+       CAST(coalesce(a.active_senders, 0) - coalesce(n.new_senders, 0) AS BIGINT) AS returning_senders
+FROM (SELECT {t_month} AS m,
+             CAST(count(DISTINCT CASE WHEN {ok} THEN user_id END) AS BIGINT) AS active_senders
+      FROM fct_transfers GROUP BY ALL) a
+FULL JOIN (SELECT CAST(date_trunc('month', first_successful_payment_date) AS DATE) AS m,
+                  CAST(count(DISTINCT CASE WHEN has_successful_payment THEN user_id END) AS BIGINT)
+                      AS new_senders
+           FROM dim_user GROUP BY ALL) n ON a.m IS NOT DISTINCT FROM n.m"""),
+    }
+    return out
+
+
+METRIC_QUERY_SQL = _metric_sql()
