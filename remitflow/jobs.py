@@ -327,8 +327,12 @@ def staging_check_report(spark, folder):
 
 
 def data_check_report(spark, folder):
-    """Pass, warn or error for every declared test over raw, staged and modeled tables."""
-    m = _model(spark, folder)
+    """Pass, warn or error for every declared test over raw, staged and modeled tables.
+
+    The model is checkpointed table by table first, so the tests scan stored
+    tables rather than recomputing each one's lineage.
+    """
+    m = _model(spark, folder).checkpointed()
     e = m.extracts
     tables = {"payments": e.payments, "receipts": e.receipts, "disbursements": e.disbursements}
     tables.update({f"stg_{k}": v for k, v in _staged(m).items()})

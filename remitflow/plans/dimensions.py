@@ -150,7 +150,7 @@ def sql_date_key(col: str) -> str:
 CALENDAR_CTE = f"""calendar AS (
     SELECT make_date(CAST(year(max({sql_utc_date('created_at')})) AS INT), 1, 1) AS first_day,
            make_date(CAST(year(max({sql_utc_date('created_at')})) AS INT), 12, 31) AS last_day
-    FROM stg_payments
+    FROM payments
 )"""
 
 DIM_DATE_CTE = """dim_date AS (

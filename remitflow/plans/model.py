@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.plans import dimensions, facts, marts, staging, transforms
-from remitflow.session import ensure_utc
+from remitflow.session import checkpoint_dir, ensure_utc
 from remitflow.sources.extracts import Extracts, load_extracts
 
 
@@ -66,9 +66,13 @@ class RemittanceModel:
     # calendar
     @property
     def calendar(self) -> tuple[dt.date, dt.date]:
-        """The calendar range; the default costs one aggregate over payments."""
+        """The calendar range; by default the UTC year of the latest payment.
+
+        The default costs one scan of a single raw column; no dedup is needed
+        to find the latest creation time.
+        """
         if self._calendar is None:
-            latest = self.stg_payments.agg(F.max("created_at").alias("m")).first()["m"]
+            latest = self.extracts.payments.agg(F.max("created_at").alias("m")).first()["m"]
             year = (latest or dt.datetime.now(dt.timezone.utc)).year
             self._calendar = (dt.date(year, 1, 1), dt.date(year, 12, 31))
         return self._calendar
@@ -150,6 +154,17 @@ class RemittanceModel:
         return marts.mart_data_quality(self.fct_transfers, self.fct_payments,
                                        self.stg_disbursements)
 
+    def checkpointed(self, names=None) -> "RemittanceModel":
+        """Materialize tables in dependency order as reliable checkpoints.
+
+        Later tables are then computed from the checkpointed ones, which suits
+        jobs that read many tables of the model, such as the data tests.
+        """
+        checkpoint_dir(self.spark)
+        for name in names or MODEL_TABLES:
+            self.__dict__[name] = self.table(name).checkpoint()
+        return self
+
     def table(self, name: str) -> DataFrame:
         """Any table of the model by name."""
         if name not in MODEL_TABLES:

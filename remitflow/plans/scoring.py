@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.session import checkpoint_dir
+
 CATEGORICAL = ["payment_method", "payment_status", "country_code", "hour_band"]
 NUMERIC = ["log_amount", "attempts", "has_receipt_num", "prior_payments_log", "state_reported"]
 
@@ -46,7 +48,7 @@ def dispute_pipeline(reg_param: float = 0.01) -> Pipeline:
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=reg_param, maxIter=50)
+                            regParam=reg_param, maxIter=25)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
@@ -60,7 +62,13 @@ def with_class_weights(features: DataFrame) -> DataFrame:
 
 
 def dispute_risk_scores(features: DataFrame) -> DataFrame:
-    """Fit on every payment and score each one: payment_id, dispute_score, is_disputed."""
+    """Fit on every payment and score each one: payment_id, dispute_score, is_disputed.
+
+    The features are checkpointed once, so fitting the indexers and the
+    iterations of the regression read them instead of recomputing the model.
+    """
+    checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     train = with_class_weights(features)
     model = dispute_pipeline().fit(train)
     scored = model.transform(features.withColumn("weight", F.lit(1.0)))
