@@ -307,3 +307,197 @@ def growth_drivers(user_daily: DataFrame) -> DataFrame:
         F.col("per_sender").alias("per_sender_usd"),
         ((F.col("senders") - F.col("prev_senders")) * F.col("prev_per_sender")).alias("sender_effect_usd"),
         ((F.col("per_sender") - F.col("prev_per_sender")) * F.col("senders")).alias("per_sender_effect_usd"))
+
+
+# Reference SQL (DuckDB) for the analyses, over the marts' reference queries.
+def _analysis_sql():
+    from remitflow.plans.marts import (MART_DATA_QUALITY_SQL, MART_FINANCE_DAILY_SQL,
+                                       MART_PAYMENT_CONVERSION_SQL, MART_PAYOUT_PERFORMANCE_SQL,
+                                       MART_RISK_SQL, MART_USER_COHORTS_SQL, MART_USER_DAILY_SQL)
+    from remitflow.plans.facts import model_sql
+
+    def r(a: str, b: str) -> str:
+        return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+    def x(c: str) -> str:
+        return f"sum(CAST({c} AS DECIMAL(38,9)))"
+
+    fin = f"fin AS ({MART_FINANCE_DAILY_SQL})"
+    conv = f"conv AS ({MART_PAYMENT_CONVERSION_SQL})"
+    pay = f"pay AS ({MART_PAYOUT_PERFORMANCE_SQL})"
+    coh = f"coh AS ({MART_USER_COHORTS_SQL})"
+    ud = f"ud AS ({MART_USER_DAILY_SQL})"
+    risk = f"risk AS ({MART_RISK_SQL})"
+    dq = f"dq AS ({MART_DATA_QUALITY_SQL})"
+    month = "CAST(date_trunc('month', date_day) AS DATE)"
+    cats = lookups.CONVERSION_FAILURE_COLUMNS
+    return {
+        "finance_monthly_rollup": f"""WITH {fin}
+SELECT {month} AS month, corridor_name, CAST(sum(transfers_count) AS BIGINT) AS transfers_count,
+       CAST({x('tpv_usd')} AS DOUBLE) AS tpv_usd, CAST({x('fee_revenue_usd')} AS DOUBLE) AS fee_revenue_usd,
+       CAST({x('promotion_cost_usd')} AS DOUBLE) AS promotion_cost_usd,
+       CAST({x('net_revenue_usd')} AS DOUBLE) AS net_revenue_usd,
+       {r(x('fee_revenue_usd'), x('tpv_usd'))} AS take_rate,
+       {r(x('tpv_usd'), 'sum(transfers_count)')} AS avg_ticket_usd
+FROM fin GROUP BY ALL""",
+        "tpv_growth": f"""WITH {fin},
+per AS (SELECT {month} AS period_start, {x('tpv_usd')} AS tpv,
+               CAST(sum(transfers_count) AS BIGINT) AS transfers_count FROM fin GROUP BY ALL)
+SELECT a.period_start, CAST(a.tpv AS DOUBLE) AS tpv_usd, a.transfers_count,
+       CAST(b.tpv AS DOUBLE) AS prev_tpv_usd, b.transfers_count AS prev_transfers_count,
+       {r('a.tpv', 'b.tpv')} - 1 AS tpv_growth,
+       {r('a.transfers_count', 'b.transfers_count')} - 1 AS transfers_growth
+FROM per a LEFT JOIN per b ON b.period_start = CAST(a.period_start - INTERVAL 1 MONTH AS DATE)""",
+        "cumulative_tpv": f"""WITH {fin},
+daily AS (SELECT date_day, {x('tpv_usd')} AS tpv FROM fin GROUP BY ALL)
+SELECT date_day, CAST(tpv AS DOUBLE) AS daily_tpv_usd,
+       CAST(sum(tpv) OVER (ORDER BY date_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           AS cumulative_tpv_usd
+FROM daily""",
+        "tpv_share": f"""WITH {fin},
+total AS (SELECT {x('tpv_usd')} AS total FROM fin)
+SELECT 'CORRIDOR' AS dimension, corridor_name AS value, CAST({x('tpv_usd')} AS DOUBLE) AS tpv_usd,
+       {r(x('tpv_usd'), 'any_value(total)')} AS tpv_share
+FROM fin, total GROUP BY corridor_name
+UNION ALL
+SELECT 'METHOD', payment_method, CAST({x('tpv_usd')} AS DOUBLE), {r(x('tpv_usd'), 'any_value(total)')}
+FROM fin, total GROUP BY payment_method""",
+        "revenue_concentration": f"""WITH {fin},
+per AS (SELECT corridor_name, {x('net_revenue_usd')} AS net FROM fin GROUP BY ALL),
+total AS (SELECT sum(net) AS total FROM per),
+ranked AS (SELECT *, row_number() OVER (ORDER BY net DESC, corridor_name ASC NULLS FIRST) AS rank FROM per)
+SELECT CAST(rank AS INT) AS rank, corridor_name, CAST(net AS DOUBLE) AS net_revenue_usd,
+       {r('net', 'total')} AS share,
+       {r('sum(net) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)', 'total')}
+           AS cumulative_share
+FROM ranked, total WHERE rank <= 5""",
+        "seasonality": f"""WITH {fin}
+SELECT 'WEEKDAY' AS period_type, CAST(isodow(date_day) AS INT) AS period,
+       CAST(sum(transfers_count) AS BIGINT) AS transfers_count, CAST({x('tpv_usd')} AS DOUBLE) AS tpv_usd,
+       CAST(count(DISTINCT date_day) AS BIGINT) AS days,
+       {r(x('tpv_usd'), 'count(DISTINCT date_day)')} AS avg_daily_tpv_usd
+FROM fin GROUP BY ALL
+UNION ALL
+SELECT 'MONTH', CAST(month(date_day) AS INT), CAST(sum(transfers_count) AS BIGINT),
+       CAST({x('tpv_usd')} AS DOUBLE), CAST(count(DISTINCT date_day) AS BIGINT),
+       {r(x('tpv_usd'), 'count(DISTINCT date_day)')}
+FROM fin GROUP BY ALL""",
+        "failure_mix": f"""WITH {conv},
+m AS (SELECT {month} AS month, {', '.join(f'CAST(sum(failed_{c.lower()}_count) AS BIGINT) AS "{c}"' for c in cats)}
+      FROM conv GROUP BY ALL)
+SELECT month, failure_category, failed,
+       {r('failed', 'sum(failed) OVER (PARTITION BY month)')} AS share
+FROM (UNPIVOT m ON {', '.join(f'"{c}"' for c in cats)} INTO NAME failure_category VALUE failed)""",
+        "provider_ranking": f"""WITH {pay},
+per AS (SELECT provider, CAST(sum(attempts_count) AS BIGINT) AS attempts_count,
+               CAST(sum(failed_count) AS BIGINT) AS failed_count FROM pay GROUP BY ALL)
+SELECT provider, attempts_count, failed_count,
+       {r('attempts_count', 'sum(attempts_count) OVER ()')} AS attempt_share,
+       {r('failed_count', 'attempts_count')} AS failure_rate,
+       CAST(rank() OVER (ORDER BY failed_count DESC) AS INT) AS failure_rank
+FROM per""",
+        "cancellations_vs_refunds": f"""WITH {pay}, {conv},
+c AS (SELECT {month} AS month, {r('sum(cancelled_count)', 'sum(attempts_count)')} AS cancelled_share
+      FROM pay GROUP BY ALL),
+f AS (SELECT {month} AS month, {r('sum(refunded_count)', 'sum(payments_count)')} AS refund_rate
+      FROM conv GROUP BY ALL)
+SELECT coalesce(c.month, f.month) AS month, c.cancelled_share, f.refund_rate
+FROM c FULL JOIN f ON c.month IS NOT DISTINCT FROM f.month""",
+        "revenue_at_risk": f"""WITH {conv}, {risk}, {dq},
+f AS (SELECT {month} AS month,
+             CAST({x('attempted_amount_usd')} - {x('successful_amount_usd')} AS DOUBLE) AS failed_amount_usd
+      FROM conv GROUP BY ALL),
+d AS (SELECT payment_month AS month, CAST({x('disputed_amount_usd')} AS DOUBLE) AS disputed_amount_usd
+      FROM risk GROUP BY ALL),
+q AS (SELECT month, CAST({x('abs_diff_usd')} AS DOUBLE) AS mismatch_abs_usd
+      FROM dq WHERE check_name = 'AMOUNT_MISMATCH' GROUP BY ALL),
+fd AS (SELECT coalesce(f.month, d.month) AS month, f.failed_amount_usd, d.disputed_amount_usd
+       FROM f FULL JOIN d ON f.month IS NOT DISTINCT FROM d.month)
+SELECT coalesce(fd.month, q.month) AS month, fd.failed_amount_usd, fd.disputed_amount_usd, q.mismatch_abs_usd
+FROM fd FULL JOIN q ON fd.month IS NOT DISTINCT FROM q.month""",
+        "quality_trend": f"""WITH {dq},
+m AS (SELECT month, check_name, CAST(sum(affected_records) AS BIGINT) AS affected_records,
+             max(total_records) AS total_records, {x('abs_diff_usd')} AS abs_diff
+      FROM dq GROUP BY ALL),
+p AS (SELECT *, {r('affected_records', 'total_records')} AS affected_pct FROM m)
+SELECT a.month, a.check_name, a.affected_records, a.total_records, a.affected_pct,
+       CAST(a.abs_diff AS DOUBLE) AS abs_diff_usd, b.affected_pct AS prev_affected_pct,
+       CAST(b.abs_diff AS DOUBLE) AS prev_abs_diff_usd,
+       CAST(rank() OVER (PARTITION BY a.check_name ORDER BY a.affected_pct DESC NULLS LAST) AS INT) AS worst_rank
+FROM p a LEFT JOIN p b ON b.check_name = a.check_name
+                      AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)""",
+        "retention_at": f"""WITH {coh}
+SELECT cohort_month, max(cohort_users) AS cohort_users,
+       max(CASE WHEN months_since_cohort = 1 THEN retention_rate END) AS retention_m1,
+       max(CASE WHEN months_since_cohort = 3 THEN retention_rate END) AS retention_m3,
+       max(CASE WHEN months_since_cohort = 6 THEN retention_rate END) AS retention_m6
+FROM coh GROUP BY ALL""",
+        "cohort_lifetime_value": f"""WITH {coh}
+SELECT cohort_month, months_since_cohort, cohort_users,
+       CAST(sum(CAST(tpv_usd AS DECIMAL(38,9))) OVER w AS DOUBLE) AS cumulative_tpv_usd,
+       {r('sum(CAST(tpv_usd AS DECIMAL(38,9))) OVER w', 'cohort_users')} AS ltv_per_user_usd
+FROM coh
+WINDOW w AS (PARTITION BY cohort_month ORDER BY months_since_cohort
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+        "new_vs_returning": f"""WITH {ud}
+SELECT is_first_payment_day, CAST(count(*) AS BIGINT) AS user_days,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(sum(transfers_count) AS BIGINT) AS transfers_count, CAST({x('tpv_usd')} AS DOUBLE) AS tpv_usd,
+       CAST(sum(disputed_count) AS BIGINT) AS disputed_count,
+       {r(x('tpv_usd'), 'sum(transfers_count)')} AS avg_ticket_usd
+FROM ud GROUP BY ALL""",
+        "time_to_second_payment": f"""WITH {ud},
+ranked AS (SELECT user_id, date_day, row_number() OVER (PARTITION BY user_id ORDER BY date_day) AS k
+           FROM ud WHERE user_id IS NOT NULL)
+SELECT a.user_id, a.date_day AS first_day, b.date_day AS second_day,
+       CAST(datediff('day', a.date_day, b.date_day) AS INT) AS days_to_second
+FROM ranked a JOIN ranked b ON a.user_id = b.user_id AND a.k = 1 AND b.k = 2""",
+        "purchase_frequency": f"""WITH {ud}
+SELECT user_id, {month} AS month, CAST(count(*) AS BIGINT) AS active_days,
+       CAST(sum(transfers_count) AS BIGINT) AS transfers_count, CAST({x('tpv_usd')} AS DOUBLE) AS tpv_usd
+FROM ud GROUP BY ALL""",
+        "multi_route_users": f"""WITH {ud}
+SELECT user_id,
+       CAST(count(*) FILTER (WHERE payment_methods_used > 1 OR corridors_used > 1) AS BIGINT) AS multi_route_days,
+       max(payment_methods_used) AS max_methods, max(corridors_used) AS max_corridors
+FROM ud GROUP BY user_id
+HAVING count(*) FILTER (WHERE payment_methods_used > 1 OR corridors_used > 1) > 0""",
+        "top_users": model_sql(f"""SELECT CAST(row_number() OVER (ORDER BY t.lifetime_tpv_usd DESC NULLS LAST,
+                                            t.user_id ASC NULLS FIRST) AS INT) AS rank,
+       t.user_id, t.lifetime_tpv_usd, t.successful_payments_count,
+       CAST(coalesce(f.fees, 0) AS DOUBLE) AS fee_revenue_usd
+FROM (SELECT user_id, lifetime_tpv_usd, successful_payments_count FROM dim_user
+      ORDER BY lifetime_tpv_usd DESC NULLS LAST, user_id ASC NULLS FIRST LIMIT 100) t
+LEFT JOIN (SELECT user_id, {x('fee_revenue_usd')} AS fees FROM ud GROUP BY user_id) f
+  ON t.user_id = f.user_id""", ud),
+        "dormant_users": f"""WITH {ud}
+SELECT user_id, max(date_day) AS last_active_day,
+       CAST(datediff('day', max(date_day), DATE '2026-09-30') AS INT) AS days_idle,
+       datediff('day', max(date_day), DATE '2026-09-30') > 60 AS is_dormant
+FROM ud WHERE date_day <= DATE '2026-09-30' GROUP BY user_id""",
+        "acquisition_corridors": model_sql("""SELECT corridor_name, CAST(count(*) AS BIGINT) AS new_senders
+FROM (SELECT user_id, country_code || '-' || currency_code AS corridor_name FROM fct_transfers
+      WHERE coalesce(is_successful_payment, false) AND user_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY user_id
+                                 ORDER BY payment_created_at ASC NULLS LAST, payment_id ASC) = 1)
+GROUP BY ALL"""),
+        "disputes_per_user": f"""WITH {ud}
+SELECT user_id, CAST(sum(transfers_count) AS BIGINT) AS transfers_count,
+       CAST(sum(disputed_count) AS BIGINT) AS disputed_count,
+       CAST({x('promotion_cost_usd')} AS DOUBLE) AS promotion_cost_usd,
+       {r('sum(disputed_count)', 'sum(transfers_count)')} AS dispute_rate,
+       {x('promotion_cost_usd')} > 0 AS has_promotion
+FROM ud GROUP BY user_id""",
+        "growth_drivers": f"""WITH {ud},
+m AS (SELECT {month} AS month, CAST(count(DISTINCT user_id) AS BIGINT) AS senders,
+             {x('fee_revenue_usd')} - {x('promotion_cost_usd')} AS net
+      FROM ud GROUP BY ALL),
+p AS (SELECT *, {r('net', 'senders')} AS per_sender FROM m)
+SELECT a.month, a.senders, CAST(a.net AS DOUBLE) AS net_revenue_usd, a.per_sender AS per_sender_usd,
+       (a.senders - b.senders) * b.per_sender AS sender_effect_usd,
+       (a.per_sender - b.per_sender) * a.senders AS per_sender_effect_usd
+FROM p a LEFT JOIN p b ON b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)""",
+    }
+
+
+ANALYSIS_SQL = _analysis_sql()

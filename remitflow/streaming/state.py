@@ -1,6 +1,6 @@
 """Latest version per key, maintained by a streaming aggregation.
 
-The newest version of each key is a ``max`` over a struct ordered like the
+The newest version of each key is a ``min`` over a struct ordered like the
 staging rule (``updated_at``, then ``created_at``, NULLs lowest), so late or
 repeated rows never move a key backwards. Spark keeps that aggregate in its
 checkpointed state store; each micro-batch writes the keys it changed into
@@ -24,12 +24,19 @@ BATCH_COLUMN = "batch_id"
 
 
 def latest_versions_stream(stream: DataFrame, key: str, newest_first: Sequence[str]) -> DataFrame:
-    """Streaming aggregate: the newest row per ``key`` by ``newest_first`` columns."""
+    """Streaming aggregate: the newest row per ``key`` by ``newest_first`` timestamps.
+
+    The kept row is the one staging keeps: latest by each ordering column
+    (NULLs lowest), then the smallest remaining columns in order, NULLs first.
+    That is a ``min`` over a struct whose leading fields are the negated
+    timestamps, with NULL mapped above every value.
+    """
     rest = [c for c in stream.columns if c != key and c not in newest_first]
-    order = [*newest_first, *rest]
-    best = F.max(F.struct(*[F.col(c) for c in order])).alias("__best")
+    lead = [F.coalesce(-F.unix_micros(F.col(c)), F.lit(2 ** 62)).alias(f"__neg_{c}")
+            for c in newest_first]
+    best = F.min(F.struct(*lead, *[F.col(c) for c in [*newest_first, *rest]])).alias("__best")
     return (stream.filter(F.col(key).isNotNull()).groupBy(key).agg(best)
-            .select(key, *[F.col(f"__best.{c}").alias(c) for c in order]))
+            .select(key, *[F.col(f"__best.{c}").alias(c) for c in [*newest_first, *rest]]))
 
 
 def write_batches(latest: DataFrame, output: str, checkpoint: str,
