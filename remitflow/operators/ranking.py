@@ -3,7 +3,8 @@
 Rows are range-partitioned on the sort order, each partition computes its
 own ranks and running sums, and a table with one row per partition supplies
 the offsets of all earlier partitions. Only that table, whose size is the
-number of partitions, meets in one place.
+number of partitions, meets in one place. The partitioned rows are
+checkpointed once, so the ranks stay consistent if a task is recomputed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitflow.session import checkpoint_dir
+
 
 def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
                          partitions: int | None = None) -> DataFrame:
@@ -21,10 +24,14 @@ def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
     ``order`` must be a total order (add a unique tie-breaker) for ranks to be
     deterministic. ``value`` is summed as decimal(38, 9).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     v = F.col(value).cast("decimal(38,9)")
+    # Range bounds come from sampling, which may differ between evaluations;
+    # the partition id is therefore stored with the rows before it is used twice.
     parts = (df.withColumn("__v", v).repartitionByRange(n, *order)
-             .withColumn("__pid", F.spark_partition_id()))
+             .withColumn("__pid", F.spark_partition_id())).checkpoint()
     local = Window.partitionBy("__pid").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = (parts.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))

@@ -194,8 +194,11 @@ def retention_at(cohorts: DataFrame, offsets: tuple[int, ...] = (1, 3, 6)) -> Da
 
 
 def cohort_lifetime_value(cohorts: DataFrame) -> DataFrame:
-    """Cumulative volume per cohort user by months since acquisition."""
-    w = (Window.partitionBy("cohort_month").orderBy("months_since_cohort")
+    """Cumulative volume per cohort user by months since acquisition.
+
+    Payments without a creation month sort after every month of their cohort.
+    """
+    w = (Window.partitionBy("cohort_month").orderBy(F.col("months_since_cohort").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = F.sum(F.col("tpv_usd").cast("decimal(38,9)")).over(w)
     return cohorts.select("cohort_month", "months_since_cohort", "cohort_users",
@@ -437,7 +440,7 @@ SELECT cohort_month, months_since_cohort, cohort_users,
        CAST(sum(CAST(tpv_usd AS DECIMAL(38,9))) OVER w AS DOUBLE) AS cumulative_tpv_usd,
        {r('sum(CAST(tpv_usd AS DECIMAL(38,9))) OVER w', 'cohort_users')} AS ltv_per_user_usd
 FROM coh
-WINDOW w AS (PARTITION BY cohort_month ORDER BY months_since_cohort
+WINDOW w AS (PARTITION BY cohort_month ORDER BY months_since_cohort ASC NULLS LAST
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
         "new_vs_returning": f"""WITH {ud}
 SELECT is_first_payment_day, CAST(count(*) AS BIGINT) AS user_days,

@@ -64,3 +64,16 @@ def merge_staged_payments(staged: DataFrame, new_raw_payments: DataFrame) -> Dat
     contested = staged.join(keys.distinct(), "payment_id", "left_semi").unionByName(batch)
     winners = latest_by_key(contested, ["payment_id"], ["updated_at", "created_at"])
     return untouched.unionByName(winners)
+
+
+# Reference SQL (DuckDB) for the status history.
+PAYMENT_STATUS_HISTORY_SQL = """SELECT payment_id, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY payment_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY payment_id ORDER BY valid_from) IS NULL AS is_current
+FROM (SELECT id AS payment_id, upper(status) AS status, updated_at AS valid_from
+      FROM payments WHERE id IS NOT NULL AND updated_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY created_at DESC NULLS LAST,
+          amount ASC NULLS FIRST, currency ASC NULLS FIRST, user_id ASC NULLS FIRST,
+          status ASC NULLS FIRST, detailed_status ASC NULLS FIRST, error_code ASC NULLS FIRST,
+          reason ASC NULLS FIRST, type ASC NULLS FIRST, total_intents ASC NULLS FIRST,
+          location_of_request_state_code ASC NULLS FIRST, has_dispute_chargeback ASC NULLS FIRST) = 1)"""

@@ -151,3 +151,87 @@ def shared_beneficiary_groups(receipts: DataFrame) -> DataFrame:
     senders = nodes.filter(F.col("kind") == "0").select(
         F.substring("node", 2, 1 << 30).alias("user_id"), "group_id")
     return senders.join(sizes, "group_id").select("user_id", "group_id", "senders", "beneficiaries")
+
+
+# Reference SQL (DuckDB) for the further questions and the streamed results.
+def _insight_sql():
+    from remitflow.plans.dimensions import sql_utc_date
+    from remitflow.plans.facts import model_sql
+    from remitflow.plans.transforms import MINUTES
+
+    def r(a: str, b: str) -> str:
+        return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+    month = f"CAST(date_trunc('month', {sql_utc_date('created_at')}) AS DATE)"
+    ok = "coalesce(is_successful_payment, false)"
+    freshness = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, max(created_at) AS max_created_at, "
+        + ("max(updated_at)" if t != "receipts" else "CAST(NULL AS TIMESTAMPTZ)")
+        + f" AS max_updated_at FROM {t}" for t in ("payments", "receipts", "disbursements"))
+    return {
+        "tpv_pareto_senders": model_sql("""SELECT rank, user_id, lifetime_tpv_usd, cumulative_share
+FROM (SELECT *, min(CASE WHEN cumulative_share >= 0.5 THEN rank END) OVER () AS cut
+      FROM (SELECT user_id, lifetime_tpv_usd,
+                   CAST(row_number() OVER w AS BIGINT) AS rank,
+                   CAST(sum(CAST(lifetime_tpv_usd AS DECIMAL(38,9))) OVER w AS DOUBLE)
+                       / CAST(sum(CAST(lifetime_tpv_usd AS DECIMAL(38,9))) OVER () AS DOUBLE)
+                       AS cumulative_share
+            FROM dim_user WHERE lifetime_tpv_usd > 0
+            WINDOW w AS (ORDER BY lifetime_tpv_usd DESC, user_id ASC
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)))
+WHERE rank <= cut"""),
+        "churn_reactivation": model_sql(f"""SELECT m.month,
+       CAST(count(a.user_id) AS BIGINT) AS active,
+       CAST(count(a.user_id) FILTER (WHERE a.month = f.first_month) AS BIGINT) AS new,
+       CAST(count(a.user_id) FILTER (WHERE p.user_id IS NOT NULL) AS BIGINT) AS retained,
+       CAST(count(a.user_id) FILTER (WHERE p.user_id IS NULL AND a.month > f.first_month) AS BIGINT) AS reactivated,
+       CAST((SELECT count(*) FROM um prev WHERE prev.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+             AND NOT EXISTS (SELECT 1 FROM um cur WHERE cur.user_id = prev.user_id AND cur.month = m.month))
+            AS BIGINT) AS churned
+FROM (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM um) m
+LEFT JOIN um a ON a.month = m.month
+LEFT JOIN (SELECT user_id, min(month) AS first_month FROM um GROUP BY user_id) f ON f.user_id = a.user_id
+LEFT JOIN um p ON p.user_id = a.user_id AND p.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+GROUP BY m.month""", f"""um AS (SELECT DISTINCT user_id, {month} AS month FROM fct_payments
+        WHERE is_successful AND user_id IS NOT NULL)"""),
+        "milestone_funnel": model_sql(f"""SELECT {month.replace('created_at', 'p.created_at')} AS month,
+       CAST(count(*) AS BIGINT) AS created,
+       CAST(count(*) FILTER (WHERE p.is_successful) AS BIGINT) AS successful,
+       CAST(count(*) FILTER (WHERE p.is_successful AND p.has_receipt) AS BIGINT) AS with_receipt,
+       CAST(count(*) FILTER (WHERE p.is_successful AND p.has_receipt AND coalesce(t.has_disbursement, false))
+            AS BIGINT) AS with_payout,
+       CAST(count(*) FILTER (WHERE p.is_successful AND p.has_receipt AND coalesce(t.has_disbursement, false)
+                              AND t.payout_status_group = 'COMPLETED') AS BIGINT) AS completed
+FROM fct_payments p LEFT JOIN transfers t ON p.payment_id = t.payment_id
+GROUP BY ALL"""),
+        "fraud_by_corridor": model_sql(f"""SELECT country_code || '-' || currency_code AS corridor_name,
+       CAST(count(*) AS BIGINT) AS transfers,
+       CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) AS successful,
+       CAST(count(*) FILTER (WHERE coalesce(has_dispute_chargeback, false)) AS BIGINT) AS disputed,
+       CAST(coalesce(sum(payment_amount_usd) FILTER (WHERE coalesce(has_dispute_chargeback, false)), 0)
+            AS DOUBLE) AS disputed_amount_usd,
+       {r('count(*) FILTER (WHERE coalesce(has_dispute_chargeback, false))', f'count(*) FILTER (WHERE {ok})')}
+           AS dispute_rate,
+       {r('coalesce(sum(payment_amount_usd) FILTER (WHERE coalesce(has_dispute_chargeback, false)), 0)',
+          f'sum(payment_amount_usd) FILTER (WHERE {ok})')} AS exposure_share
+FROM fct_transfers GROUP BY ALL"""),
+        "data_freshness": f"""WITH f AS ({freshness})
+SELECT table_name, max_created_at, max_updated_at,
+       {MINUTES.format(start='max_created_at', end='(SELECT max(max_created_at) FROM f)')} AS lag_minutes
+FROM f""",
+        "streaming_payment_state": model_sql(
+            "SELECT payment_id, status, amount_usd, user_id, updated_at FROM stg_payments"),
+        "streaming_stuck_payouts": model_sql(f"""SELECT disbursement_id, status_group, provider, created_at,
+       CAST(trunc((epoch_us((SELECT max(created_at) FROM stg_disbursements)) - epoch_us(created_at))
+                  / 3600000000.0) AS BIGINT) AS hours_open
+FROM stg_disbursements
+WHERE status_group IN ('IN_PROGRESS', 'ON_HOLD')
+  AND created_at < (SELECT max(created_at) FROM stg_disbursements) - INTERVAL 24 HOUR"""),
+        "streaming_daily_volume": model_sql(f"""SELECT {sql_utc_date('payment_created_at')} AS date_day,
+       country_code || '-' || currency_code AS corridor_name, CAST(count(*) AS BIGINT) AS transfers_count,
+       CAST(sum(payment_amount_usd) AS DOUBLE) AS tpv_usd
+FROM fct_transfers WHERE {ok} GROUP BY ALL"""),
+    }
+
+
+INSIGHT_SQL = _insight_sql()

@@ -6,7 +6,8 @@ import pytest
 
 from oracle import compare
 from remitflow import jobs
-from remitflow.plans import checks, facts, marts, metrics, staging
+from remitflow.plans import (analyses, checks, facts, history, insights, marts, metrics,
+                             profiling, staging)
 
 CASES = {
     jobs.stage_payments: staging.STAGE_PAYMENTS_SQL,
@@ -35,8 +36,11 @@ CASES = {
 }
 for name, sql in metrics.METRIC_QUERY_SQL.items():
     CASES[getattr(jobs, name)] = sql
-for name, sql in checks.CHECK_SQL.items():
-    CASES[getattr(jobs, name)] = sql
+for catalogue in (checks.CHECK_SQL, profiling.PROFILE_SQL, analyses.ANALYSIS_SQL,
+                  insights.INSIGHT_SQL):
+    for name, sql in catalogue.items():
+        CASES[getattr(jobs, name)] = sql
+CASES[jobs.payment_status_history] = history.PAYMENT_STATUS_HISTORY_SQL
 
 
 def folders(data_dir):
