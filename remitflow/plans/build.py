@@ -37,7 +37,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "dim_disbursement_status": ("stg_disbursements",),
     "dim_payout_provider": ("stg_disbursements",),
     "dim_user": ("user_activity",),
-    "fct_payments": ("stg_payments", "transfers"),
+    "fct_payments": ("stg_payments", "payment_attempts"),
     "fct_disbursements": ("stg_disbursements", "payment_attempts"),
     "fct_transfers": ("transfers",),
     "mart_finance_daily": ("fct_transfers", "dim_date", "dim_corridor", "dim_payment_method"),

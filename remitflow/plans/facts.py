@@ -18,10 +18,16 @@ def _flag(cond):
     return F.coalesce(cond, F.lit(False))
 
 
-def fct_payments(payments: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Every staged payment with status flags, receipt presence and attempt count."""
-    receipts = transfers.select("payment_id", F.lit(True).alias("has_receipt"),
-                                F.col("attempts_count").alias("payout_attempts_count"))
+def fct_payments(payments: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Every staged payment with status flags, receipt presence and attempt count.
+
+    A payment has a receipt exactly when it has a last attempt, so the fact
+    joins the last attempts directly instead of the transfers table, which
+    would join payments to themselves.
+    """
+    receipts = attempts.filter(F.col("is_last_attempt")).select(
+        "payment_id", F.lit(True).alias("has_receipt"),
+        F.col("attempts_count").alias("payout_attempts_count"))
     p = payments.join(receipts, "payment_id", "left")
     status = F.col("status")
     method = lookups.method_or_unknown(F.col("payment_method"))

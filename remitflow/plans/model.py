@@ -114,7 +114,7 @@ class RemittanceModel:
     # facts
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return facts.fct_payments(self.stg_payments, self.transfers)
+        return facts.fct_payments(self.stg_payments, self.payment_attempts)
 
     @cached_property
     def fct_disbursements(self) -> DataFrame:
