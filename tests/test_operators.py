@@ -146,3 +146,19 @@ def test_week_53(spark):
     assert last["week_of_year"] == 53 and last["day_name"] == "Thursday" and last["is_month_end"]
     assert last["week_start_date"] == dt.date(2026, 12, 28) and last["day_of_week"] == 4
     assert days[dt.date(2026, 1, 3)]["is_weekend"] and days[dt.date(2026, 1, 3)]["month_name"] == "January"
+
+
+def test_number_attempts_splits_hot_payments(spark):
+    schema = StructType([StructField("receipt_id", StringType()), StructField("payment_id", StringType()),
+                         StructField("created_at", TimestampType())])
+    rows = [(f"h{i:03d}", "hot", t(i % 5, i % 7)) for i in range(60)]
+    rows += [("a1", "p", t(2)), ("a0", "p", t(1)), ("n1", None, t(3)), ("n2", None, None)]
+    df = spark.createDataFrame(rows, schema)
+    split = {r["receipt_id"]: (r["attempt_number"], r["attempts_count"], r["is_last_attempt"])
+             for r in number_attempts(df, hot_threshold=10).collect()}
+    plain = {r["receipt_id"]: (r["attempt_number"], r["attempts_count"], r["is_last_attempt"])
+             for r in number_attempts(df).collect()}
+    assert split == plain
+    hot = sorted((r for r in rows if r[1] == "hot"), key=lambda r: (r[2], r[0]))
+    assert [split[r[0]][0] for r in hot] == list(range(1, 61))
+    assert split["a0"] == (1, 2, False) and split["n2"] == (1, 2, False)
