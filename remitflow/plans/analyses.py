@@ -20,19 +20,88 @@ def _d(c: Column) -> Column:
     return c.cast("double")
 
 
+# How each mart coarsens: additive columns are summed, ratios are recomputed
+# from summed parts (a denominator may be a sum of columns), and the rest
+# (distinct counts, means, medians, per-row flags) cannot be rolled up.
+ROLLUPS: dict[str, dict] = {
+    "mart_finance_daily": {
+        "additive": ["transfers_count", "tpv_usd", "principal_usd", "fee_revenue_usd",
+                     "promotion_cost_usd", "net_revenue_usd"],
+        "ratios": {"take_rate": ("fee_revenue_usd", ["tpv_usd"]),
+                   "avg_ticket_usd": ("tpv_usd", ["transfers_count"])},
+        "not_additive": ["active_senders"]},
+    "mart_payment_conversion": {
+        "additive": ["payments_count", "successful_count", "failed_count", "refunded_count",
+                     "attempted_amount_usd", "successful_amount_usd",
+                     *[f"failed_{c.lower()}_count" for c in lookups.CONVERSION_FAILURE_COLUMNS]],
+        "ratios": {"success_rate": ("successful_count", ["payments_count"]),
+                   "refund_rate": ("refunded_count", ["payments_count"])},
+        "not_additive": []},
+    "mart_payout_performance": {
+        "additive": ["attempts_count", "completed_count", "failed_count", "cancelled_count",
+                     "in_progress_count", "on_hold_count", "retry_attempts_count"],
+        "ratios": {"completion_rate": ("completed_count", ["attempts_count"]),
+                   "retry_rate": ("retry_attempts_count", ["attempts_count"])},
+        "not_additive": ["avg_minutes_to_complete", "median_minutes_to_complete"]},
+    "mart_risk": {
+        "additive": ["payments_count", "successful_count", "disputed_count", "disputed_amount_usd",
+                     "refunded_count", "fraud_failed_count"],
+        "ratios": {"dispute_rate": ("disputed_count", ["successful_count"]),
+                   "refund_rate": ("refunded_count", ["successful_count", "refunded_count"]),
+                   "fraud_failure_rate": ("fraud_failed_count", ["payments_count"])},
+        "not_additive": []},
+    "mart_user_daily": {
+        "additive": ["transfers_count", "tpv_usd", "fee_revenue_usd", "promotion_cost_usd",
+                     "retried_count", "disputed_count"],
+        "ratios": {"avg_ticket_usd": ("tpv_usd", ["transfers_count"])},
+        "not_additive": ["payment_methods_used", "corridors_used", "days_since_first_payment",
+                         "is_first_payment_day"]},
+}
+
+COUNT_COLUMNS = {"transfers_count", "payments_count", "attempts_count"}
+
+
+def rollup_mart(mart: DataFrame, mart_name: str, by: list, columns: list[str] | None = None) -> DataFrame:
+    """Coarsen a mart to the ``by`` grain: sum additive columns, re-divide ratios.
+
+    Distinct counts, means and medians cannot be rolled up and are refused.
+    """
+    spec = ROLLUPS[mart_name]
+    wanted = columns or [*spec["additive"], *spec["ratios"]]
+    refused = [c for c in wanted if c in spec["not_additive"]]
+    if refused:
+        raise ValueError(f"{mart_name}: {refused} cannot be rolled up")
+    unknown = [c for c in wanted if c not in spec["additive"] and c not in spec["ratios"]]
+    if unknown:
+        raise ValueError(f"{mart_name}: unknown columns {unknown}")
+    parts = set(c for c in wanted if c in spec["additive"])
+    for c in wanted:
+        if c in spec["ratios"]:
+            num, dens = spec["ratios"][c]
+            parts.update([num, *dens])
+    money = {c for c in parts if c.endswith("_usd")}
+    aggs = [(exact_sum(c) if c in money else F.sum(c)).alias(f"__{c}") for c in sorted(parts)]
+    g = mart.groupBy(*by).agg(*aggs)
+    keys = [c for c in g.columns if not c.startswith("__")]
+    out = []
+    for c in wanted:
+        if c in spec["ratios"]:
+            num, dens = spec["ratios"][c]
+            den = sum((F.col(f"__{d}") for d in dens[1:]), F.col(f"__{dens[0]}"))
+            out.append(ratio(f"__{num}", den).alias(c))
+        elif c in money:
+            out.append(_d(F.col(f"__{c}")).alias(c))
+        else:
+            out.append(F.col(f"__{c}").cast("long").alias(c))
+    return g.select(*keys, *out)
+
+
 def finance_monthly_rollup(finance: DataFrame) -> DataFrame:
     """The daily finance mart coarsened to month and corridor; ratios recomputed."""
-    g = (finance.groupBy(F.trunc("date_day", "month").alias("month"), "corridor_name")
-         .agg(F.sum("transfers_count").cast("long").alias("transfers_count"),
-              exact_sum("tpv_usd").alias("tpv"), exact_sum("fee_revenue_usd").alias("fees"),
-              exact_sum("promotion_cost_usd").alias("promos"),
-              exact_sum("net_revenue_usd").alias("net")))
-    return g.select("month", "corridor_name", "transfers_count",
-                    _d(F.col("tpv")).alias("tpv_usd"), _d(F.col("fees")).alias("fee_revenue_usd"),
-                    _d(F.col("promos")).alias("promotion_cost_usd"),
-                    _d(F.col("net")).alias("net_revenue_usd"),
-                    ratio("fees", "tpv").alias("take_rate"),
-                    ratio("tpv", "transfers_count").alias("avg_ticket_usd"))
+    return rollup_mart(finance, "mart_finance_daily",
+                       [F.trunc("date_day", "month").alias("month"), "corridor_name"],
+                       ["transfers_count", "tpv_usd", "fee_revenue_usd", "promotion_cost_usd",
+                        "net_revenue_usd", "take_rate", "avg_ticket_usd"])
 
 
 def period_start(date: Column, grain: str) -> Column:

@@ -227,15 +227,21 @@ def _issue(check: str, issue: str, population: str, affected: str, total: str,
         (F.col(absolute).cast("double") if absolute else none).alias("abs_diff_usd"))
 
 
-def mart_data_quality(fct_transfers: DataFrame, fct_payments: DataFrame,
-                      disbursements: DataFrame) -> DataFrame:
-    """Five reconciliation checks by month and issue type, with population shares.
+def _unpivot(frame: DataFrame, issues: list[Column]) -> DataFrame:
+    return (frame.select("month", F.explode(F.array(*issues)).alias("i"))
+            .select("month", "i.*")
+            .filter(F.col("affected_records") > 0)
+            .select("month", "check_name", "issue_type", "population", "affected_records",
+                    "total_records", ratio("affected_records", "total_records").alias("affected_pct"),
+                    "net_diff_usd", "abs_diff_usd"))
 
-    Each population is scanned once: one conditional aggregate per month gives
-    both the issue counts and the population size, and the issues are then
-    unpivoted into rows. Months without an issue have no row.
+
+def transfer_issues(fct_transfers: DataFrame) -> DataFrame:
+    """Amount mismatches, missing payouts and failed payments with a receipt, by month.
+
+    One conditional aggregate per month yields the issue counts and the
+    month's number of transfers together; the issues are then unpivoted.
     """
-    t = fct_transfers
     mismatch = F.coalesce(F.col("has_amount_mismatch"), F.lit(False))
     amount = F.col("payment_amount_usd")
     aggs = [F.count(F.lit(1)).alias("total")]
@@ -249,43 +255,67 @@ def mart_data_quality(fct_transfers: DataFrame, fct_payments: DataFrame,
     aggs += [count_when(no_payout).alias("n_fk"), F.sum(F.when(no_payout, amount)).alias("s_fk"),
              count_when(conflict).alias("n_conflict"),
              F.sum(F.when(conflict, amount)).alias("s_conflict")]
-    tm = t.groupBy(month_of("payment_created_at").alias("month")).agg(*aggs)
-    t_issues = [_issue("AMOUNT_MISMATCH", m, "TRANSFERS", f"n_{m}", "total", f"net_{m}", f"abs_{m}")
-                for m in MISMATCH_TYPES]
-    t_issues += [_issue("RECEIPT_WITHOUT_DISBURSEMENT", "MISSING_FK", "TRANSFERS",
-                        "n_fk", "total", "s_fk", "s_fk"),
-                 _issue("FAILED_PAYMENT_WITH_RECEIPT", "STATUS_CONFLICT", "TRANSFERS",
-                        "n_conflict", "total", "s_conflict", "s_conflict")]
-
-    p = fct_payments
+    tm = fct_transfers.groupBy(month_of("payment_created_at").alias("month")).agg(*aggs)
+    issues = [_issue("AMOUNT_MISMATCH", m, "TRANSFERS", f"n_{m}", "total", f"net_{m}", f"abs_{m}")
+              for m in MISMATCH_TYPES]
+    issues += [_issue("RECEIPT_WITHOUT_DISBURSEMENT", "MISSING_FK", "TRANSFERS",
+                      "n_fk", "total", "s_fk", "s_fk"),
+               _issue("FAILED_PAYMENT_WITH_RECEIPT", "STATUS_CONFLICT", "TRANSFERS",
+                      "n_conflict", "total", "s_conflict", "s_conflict")]
+    return _unpivot(tm, issues)
+
+
+def payment_issues(fct_payments: DataFrame) -> DataFrame:
+    """Successful payments without a receipt, against the month's successful payments."""
     not_created = F.col("is_payout_not_created")
-    pm = (p.groupBy(month_of("created_at").alias("month"))
+    pm = (fct_payments.groupBy(month_of("created_at").alias("month"))
           .agg(F.count_if("is_successful").alias("total"),
                F.count_if(not_created).alias("n_pnc"),
                F.sum(F.when(not_created, F.col("amount_usd"))).alias("s_pnc")))
-    p_issues = [_issue("SUCCESSFUL_PAYMENT_WITHOUT_RECEIPT", "PAYOUT_NOT_CREATED",
-                       "SUCCESSFUL_PAYMENTS", "n_pnc", "total", "s_pnc", "s_pnc")]
+    return _unpivot(pm, [_issue("SUCCESSFUL_PAYMENT_WITHOUT_RECEIPT", "PAYOUT_NOT_CREATED",
+                                "SUCCESSFUL_PAYMENTS", "n_pnc", "total", "s_pnc", "s_pnc")])
+
 
-    d = disbursements
-    dm = (d.groupBy(month_of("created_at").alias("month"))
+def disbursement_issues(disbursements: DataFrame) -> DataFrame:
+    """Payouts with a NULL update time or one before creation, by creation month."""
+    dm = (disbursements.groupBy(month_of("created_at").alias("month"))
           .agg(F.count(F.lit(1)).alias("total"),
                F.count_if(F.col("updated_at").isNull()).alias("n_null"),
                count_when(F.col("updated_at") < F.col("created_at")).alias("n_before")))
-    d_issues = [_issue("DISBURSEMENT_TIMESTAMPS", "UPDATED_AT_NULL", "DISBURSEMENTS",
-                       "n_null", "total", None, None),
-                _issue("DISBURSEMENT_TIMESTAMPS", "UPDATED_BEFORE_CREATED", "DISBURSEMENTS",
-                       "n_before", "total", None, None)]
-
-    def unpivot(frame: DataFrame, issues: list[Column]) -> DataFrame:
-        return (frame.select("month", F.explode(F.array(*issues)).alias("i"))
-                .select("month", "i.*")
-                .filter(F.col("affected_records") > 0))
-
-    out = unpivot(tm, t_issues).unionByName(unpivot(pm, p_issues)).unionByName(unpivot(dm, d_issues))
-    return out.select(
-        "month", "check_name", "issue_type", "population", "affected_records", "total_records",
-        ratio("affected_records", "total_records").alias("affected_pct"),
-        "net_diff_usd", "abs_diff_usd")
+    return _unpivot(dm, [_issue("DISBURSEMENT_TIMESTAMPS", "UPDATED_AT_NULL", "DISBURSEMENTS",
+                                "n_null", "total", None, None),
+                         _issue("DISBURSEMENT_TIMESTAMPS", "UPDATED_BEFORE_CREATED", "DISBURSEMENTS",
+                                "n_before", "total", None, None)])
+
+
+def dq_amount_mismatch(fct_transfers: DataFrame) -> DataFrame:
+    return transfer_issues(fct_transfers).filter(F.col("check_name") == "AMOUNT_MISMATCH")
+
+
+def dq_missing_disbursement(fct_transfers: DataFrame) -> DataFrame:
+    return transfer_issues(fct_transfers).filter(F.col("check_name") == "RECEIPT_WITHOUT_DISBURSEMENT")
+
+
+def dq_failed_with_receipt(fct_transfers: DataFrame) -> DataFrame:
+    return transfer_issues(fct_transfers).filter(F.col("check_name") == "FAILED_PAYMENT_WITH_RECEIPT")
+
+
+def dq_payout_not_created(fct_payments: DataFrame) -> DataFrame:
+    return payment_issues(fct_payments)
+
+
+def dq_disbursement_timestamps(disbursements: DataFrame) -> DataFrame:
+    return disbursement_issues(disbursements)
+
+
+def mart_data_quality(fct_transfers: DataFrame, fct_payments: DataFrame,
+                      disbursements: DataFrame) -> DataFrame:
+    """Five reconciliation checks by month and issue type, with population shares.
+
+    Each population is scanned once; months without an issue have no row.
+    """
+    return (transfer_issues(fct_transfers).unionByName(payment_issues(fct_payments))
+            .unionByName(disbursement_issues(disbursements)))
 
 
 # Reference SQL (DuckDB) for the marts, over the model's CTE chain.

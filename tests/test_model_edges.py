@@ -108,3 +108,15 @@ def test_checks_catch_injected_defects(spark):
     bad_rate = model.mart_risk.withColumn("refund_rate", F.lit(1.5))
     marts["mart_risk"] = bad_rate
     assert checks.check_rates_in_range(marts).filter("model = 'mart_risk'").count() == bad_rate.count()
+
+
+def test_rollup_refuses_non_additive_columns(spark):
+    from remitflow.plans.analyses import rollup_mart
+
+    model = RemittanceModel(spark, hand_case(spark))
+    with pytest.raises(ValueError):
+        rollup_mart(model.mart_finance_daily, "mart_finance_daily", ["corridor_name"], ["active_senders"])
+    risk = rollup_mart(model.mart_risk, "mart_risk", ["payment_method"]).collect()
+    card = [r for r in risk if r["payment_method"] == "CARD"][0]
+    assert card["refund_rate"] == pytest.approx(1 / 4)       # 1 refunded of 3 successful + 1 refunded
+    assert card["payments_count"] == 5
