@@ -554,3 +554,11 @@ def full_build(spark, folder, output: str | None = None):
     out = output or os.path.join(output_root(spark), "build")
     result = build.full_build(_model(spark, folder), out)
     return build.build_summary(result)
+
+
+def payout_retry_outcomes(spark, folder):
+    return insights.payout_retry_outcomes(_model(spark, folder).fct_disbursements)
+
+
+def corridor_fx_drift(spark, folder):
+    return insights.corridor_fx_drift(_model(spark, folder).stg_receipts)

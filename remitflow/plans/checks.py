@@ -329,7 +329,7 @@ def check_receipt_amounts(receipts: DataFrame) -> DataFrame:
     return receipts.filter(bad).select("receipt_id")
 
 
-# ---- contract-shaped views of the declared tests ---------------------------
+# ---- violations of the declared tests, one row per offending value ------------
 
 def duplicate_ids(raw: dict[str, DataFrame]) -> DataFrame:
     frames = [check_unique(df, "id").select(F.lit(name).alias("table_name"), "id", "occurrences")

@@ -235,3 +235,67 @@ FROM fct_transfers WHERE {ok} GROUP BY ALL"""),
 
 
 INSIGHT_SQL = _insight_sql()
+
+
+def payout_retry_outcomes(fct_disbursements: DataFrame) -> DataFrame:
+    """How payout attempts end by attempt number and provider.
+
+    Shows whether a second or third attempt tends to complete where the first
+    failed: attempts, completed, failed and cancelled counts and the
+    completion rate per (attempt_number, provider).
+    """
+    grp = F.col("disbursement_status_group")
+    g = (fct_disbursements.groupBy("attempt_number", "provider")
+         .agg(F.count(F.lit(1)).alias("attempts"),
+              count_when(grp == F.lit("COMPLETED")).alias("completed"),
+              count_when(grp == F.lit("FAILED")).alias("failed"),
+              count_when(grp == F.lit("CANCELLED")).alias("cancelled")))
+    return g.select("attempt_number", "provider", "attempts", "completed", "failed", "cancelled",
+                    ratio("completed", "attempts").alias("completion_rate"))
+
+
+def corridor_fx_drift(receipts: DataFrame) -> DataFrame:
+    """Daily average exchange rate per corridor against the previous day with receipts.
+
+    The series has one row per corridor and receipt day, so the per-corridor
+    window runs over days, not receipts.
+    """
+    corridor = lookups.corridor_name(F.col("destination_country_code"), F.col("destination_currency"))
+    daily = (receipts.filter(F.col("exchange_rate").isNotNull() & F.col("created_at").isNotNull())
+             .groupBy(corridor.alias("corridor_name"), F.to_date("created_at").alias("date_day"))
+             .agg(F.count(F.lit(1)).alias("receipts"),
+                  F.avg(F.col("exchange_rate").cast("double")).alias("avg_rate"),
+                  F.min(F.col("exchange_rate").cast("double")).alias("min_rate"),
+                  F.max(F.col("exchange_rate").cast("double")).alias("max_rate")))
+    w = Window.partitionBy("corridor_name").orderBy("date_day")
+    prev = F.lag("avg_rate").over(w)
+    return daily.select("corridor_name", "date_day", "receipts", "avg_rate", "min_rate", "max_rate",
+                        prev.alias("prev_avg_rate"), (ratio("avg_rate", prev) - 1).alias("rate_change"))
+
+
+def _extra_sql():
+    from remitflow.plans.dimensions import sql_utc_date
+    from remitflow.plans.facts import model_sql
+
+    def r(a: str, b: str) -> str:
+        return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+    return {
+        "payout_retry_outcomes": model_sql(f"""SELECT attempt_number, provider, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE disbursement_status_group = 'COMPLETED') AS BIGINT) AS completed,
+       CAST(count(*) FILTER (WHERE disbursement_status_group = 'FAILED') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE disbursement_status_group = 'CANCELLED') AS BIGINT) AS cancelled,
+       {r("count(*) FILTER (WHERE disbursement_status_group = 'COMPLETED')", 'count(*)')} AS completion_rate
+FROM fct_disbursements GROUP BY ALL"""),
+        "corridor_fx_drift": model_sql(f"""SELECT corridor_name, date_day, receipts, avg_rate, min_rate, max_rate,
+       lag(avg_rate) OVER w AS prev_avg_rate, {r('avg_rate', 'lag(avg_rate) OVER w')} - 1 AS rate_change
+FROM (SELECT destination_country_code || '-' || destination_currency AS corridor_name,
+             {sql_utc_date('created_at')} AS date_day, CAST(count(*) AS BIGINT) AS receipts,
+             avg(CAST(exchange_rate AS DOUBLE)) AS avg_rate, min(CAST(exchange_rate AS DOUBLE)) AS min_rate,
+             max(CAST(exchange_rate AS DOUBLE)) AS max_rate
+      FROM stg_receipts WHERE exchange_rate IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY corridor_name ORDER BY date_day)"""),
+    }
+
+
+INSIGHT_SQL.update(_extra_sql())
