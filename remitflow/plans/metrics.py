@@ -41,9 +41,19 @@ def _filtered_count(filter_: Column, counted: Column) -> Column:
 
 @dataclass(frozen=True)
 class Measure:
+    """An aggregate over one base fact.
+
+    ``distinct_when`` marks a distinct count of senders under a condition;
+    such a measure, like every sum or count, can be computed per sender first
+    and combined afterwards. ``combinable=False`` marks one that cannot (the
+    median).
+    """
+
     base: str
     agg: Callable[[], Column]
     money: bool = False
+    distinct_when: Callable[[], Column] | None = None
+    combinable: bool = True
 
 
 OK = "is_successful_payment"
@@ -55,7 +65,8 @@ MEASURES: dict[str, Measure] = {
     "fee_revenue_usd": Measure("transfers", lambda: _sum_if(_true(OK), "fee_usd"), True),
     "promotion_cost_usd": Measure("transfers", lambda: _sum_if(_true(OK), "promotion_amount_usd"), True),
     "principal_usd": Measure("transfers", lambda: _sum_if(_true(OK), "amount_charged_usd"), True),
-    "active_senders": Measure("transfers", lambda: F.count_distinct(F.when(_true(OK), F.col("user_id")))),
+    "active_senders": Measure("transfers", lambda: F.count_distinct(F.when(_true(OK), F.col("user_id"))),
+                              distinct_when=lambda: _true(OK)),
     "retried_transfers": Measure("transfers", lambda: _count_if(_true(OK) & F.col("is_retried"))),
     "minutes_to_complete_sum": Measure("transfers", lambda: _sum_if(
         _true(OK) & F.col("is_payout_completed"), "minutes_to_complete")),
@@ -87,7 +98,7 @@ MEASURES: dict[str, Measure] = {
     "minutes_completed_count": Measure("disbursements", lambda: _count_if(
         F.col("is_completed") & F.col("minutes_since_creation").isNotNull())),
     "median_minutes_to_complete": Measure("disbursements", lambda: F.percentile_approx(
-        F.when(F.col("is_completed"), F.col("minutes_since_creation")), 0.5, 10000)),
+        F.when(F.col("is_completed"), F.col("minutes_since_creation")), 0.5, 10000), combinable=False),
     # users: one row per sender
     "new_senders": Measure("users", lambda: F.count_distinct(
         F.when(F.col("has_successful_payment"), F.col("user_id")))),
@@ -276,6 +287,35 @@ def _aliases(names: Sequence[str]) -> dict[str, str]:
     return {n: f"__g{i}" for i, n in enumerate(names)}
 
 
+def _per_sender_first(fact: DataFrame, users: DataFrame, by: Sequence[str], dims, measures,
+                      alias: dict[str, str]) -> DataFrame:
+    """Aggregate per sender and fact-side keys, join senders, then combine.
+
+    The sender join then moves at most one row per sender and group instead
+    of every fact row, so a sender with a large share of the rows costs no
+    more than any other.
+    """
+    fact_keys = [expr.alias(alias[d]) for d, (expr, needs_user) in zip(by, dims) if not needs_user]
+    partial = []
+    for m in measures:
+        spec = MEASURES[m]
+        if spec.distinct_when is not None:
+            partial.append(F.max(spec.distinct_when()).alias(m))
+        else:
+            partial.append(spec.agg().alias(m))
+    per_sender = fact.groupBy("user_id", *fact_keys).agg(*partial)
+    joined = per_sender.join(users, "user_id", "left")
+    keys = [F.col(alias[d]) if not needs_user else expr.alias(alias[d])
+            for d, (expr, needs_user) in zip(by, dims)]
+    final = []
+    for m in measures:
+        if MEASURES[m].distinct_when is not None:
+            final.append(F.count_distinct(F.when(F.col(m), F.col("user_id"))).alias(m))
+        else:
+            final.append(F.sum(m).alias(m))
+    return joined.groupBy(*keys).agg(*final)
+
+
 def metrics(tables: dict[str, DataFrame], names: Sequence[str], by: Sequence[str] = (),
             order: Sequence[str] = ()) -> DataFrame:
     """Evaluate named metrics grouped by dimensions.
@@ -298,6 +338,9 @@ def metrics(tables: dict[str, DataFrame], names: Sequence[str], by: Sequence[str
         if any(needs_user for _, needs_user in dims):
             users = tables["users"].select(
                 "user_id", *[F.col(a).alias(f"__user_{a}") for a in USER_DIMENSIONS])
+            if all(MEASURES[m].combinable for m in measures):
+                parts.append(_per_sender_first(fact, users, by, dims, measures, alias))
+                continue
             fact = fact.join(users, "user_id", "left")
         keys = [expr.alias(alias[d]) for d, (expr, _) in zip(by, dims)]
         aggs = [MEASURES[m].agg().alias(m) for m in measures]

@@ -120,3 +120,29 @@ def test_rollup_refuses_non_additive_columns(spark):
     card = [r for r in risk if r["payment_method"] == "CARD"][0]
     assert card["refund_rate"] == pytest.approx(1 / 4)       # 1 refunded of 3 successful + 1 refunded
     assert card["payments_count"] == 5
+
+
+def test_sender_metrics_match_row_level_join(spark, data_dir):
+    import os
+
+    from remitflow.plans import metrics as layer
+
+    model = RemittanceModel.from_folder(spark, os.path.join(data_dir, "odd"))
+    tables = model_tables(model)
+    users = tables["users"].select("user_id", F.col("cohort_month").alias("cohort"),
+                                   F.col("is_repeat_user").alias("repeat"))
+    cases = {"transfers": ["tpv_usd", "active_senders", "transfers_count", "retried_transfers"],
+             "payments": ["payments_count", "fraud_failed_payments", "disputed_amount_usd"]}
+    for base, names in cases.items():
+        got = metrics(tables, names, ["user__cohort_month__month", "user__is_repeat_user"])
+        rows = tables[base].join(users, "user_id", "left").groupBy(
+            F.trunc("cohort", "month").alias("user__cohort_month__month"),
+            F.col("repeat").alias("user__is_repeat_user")).agg(
+            *[layer.MEASURES[n].agg().alias(n) for n in names])
+        key = ["user__cohort_month__month", "user__is_repeat_user"]
+        mine = {tuple(r[k] for k in key): [r[n] for n in names] for r in got.collect()}
+        brute = {tuple(r[k] for k in key): [r[n] for n in names] for r in rows.collect()}
+        assert mine.keys() == brute.keys()
+        for k in mine:
+            for a, b in zip(mine[k], brute[k]):
+                assert (a is None and b is None) or float(a) == pytest.approx(float(b))
