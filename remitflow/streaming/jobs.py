@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from remitflow.functions import lookups
+from remitflow.operators import latest_by_key
 from remitflow.plans.model import RemittanceModel
+from remitflow.session import checkpoint_dir
 from remitflow.sources.extracts import Extracts
 from remitflow.sources.schemas import SCHEMAS
 from remitflow.streaming.state import latest_versions_stream, read_current, write_batches
@@ -65,47 +68,102 @@ def stream_stuck_payouts(spark: SparkSession, folder: str, output: str,
                     open_hours.cast("long").alias("hours_open")))
 
 
-def daily_volume(model: RemittanceModel) -> DataFrame:
-    """Successful transfers and volume per payment day and corridor."""
-    t = model.fct_transfers.filter(F.coalesce(F.col("is_successful_payment"), F.lit(False)))
+def _transfer_contributions(model: RemittanceModel) -> DataFrame:
+    """Each transfer's day, corridor, amount and whether it counts (successful)."""
+    t = model.fct_transfers
     corridor = lookups.corridor_name(F.col("country_code"), F.col("currency_code"))
-    return (t.groupBy(F.to_date("payment_created_at").alias("date_day"), corridor.alias("corridor_name"))
+    return t.select("payment_id", F.to_date("payment_created_at").alias("date_day"),
+                    corridor.alias("corridor_name"), "payment_amount_usd",
+                    F.coalesce(F.col("is_successful_payment"), F.lit(False)).alias("counts"))
+
+
+def _totals(contributions: DataFrame) -> DataFrame:
+    return (contributions.filter(F.col("counts"))
+            .groupBy("date_day", "corridor_name")
             .agg(F.count(F.lit(1)).alias("transfers_count"),
                  F.sum("payment_amount_usd").cast("double").alias("tpv_usd")))
 
 
+def daily_volume(model: RemittanceModel) -> DataFrame:
+    """Successful transfers and volume per payment day and corridor."""
+    return _totals(_transfer_contributions(model))
+
+
 def stream_daily_volume(spark: SparkSession, folder: str, output: str,
                         checkpoint: str) -> DataFrame:
     """Running daily successful volume per corridor from the three extracts as streams.
 
-    Each micro-batch of any extract lands in that extract's raw table (one
-    folder per batch, so replays are idempotent); the totals are then rebuilt
-    from the landed rows, so late rows and later versions move transfers
-    between groups. The latest totals are written to ``output/totals``. The
-    three streams run one after another, each until its available input is
-    consumed.
+    Each micro-batch lands in its extract's raw table, one folder per batch,
+    so a replayed batch rewrites its own folder. The batch names the payments
+    it can change: its payments, the payments of its receipts, or the
+    payments whose receipts name its payouts. Only those payments are
+    re-modeled from everything landed so far, and their transfer rows (day,
+    corridor, amount, successful or not; a payment without a transfer gets a
+    row that does not count) are appended to a contributions table under a
+    new sequence number. The totals are the latest contribution of
+    every payment, summed by day and corridor; a payment whose status or last
+    attempt changes later moves between groups, and late rows are never
+    dropped. The three streams run one after another, each until its available
+    input is consumed, and the latest totals are written to ``output/totals``.
     """
+    checkpoint_dir(spark)
     names = ("payments", "receipts", "disbursements")
     landed = {name: os.path.join(output, "landed", name) for name in names}
+    contributions = os.path.join(output, "contributions")
     totals = os.path.join(output, "totals")
 
-    def refresh() -> None:
+    def read_landed(name: str) -> DataFrame:
+        try:
+            return spark.read.parquet(landed[name]).select(*SCHEMAS[name].fieldNames())
+        except AnalysisException:
+            return spark.createDataFrame([], SCHEMAS[name])
+
+    def touched(name: str, batch: DataFrame) -> DataFrame:
+        if name == "payments":
+            ids = batch.select(F.col("id").alias("payment_id"))
+        elif name == "receipts":
+            # A newer version of a receipt may name another payment; the
+            # payment it named before must be re-modeled too.
+            earlier = read_landed("receipts").join(batch.select("id"), "id", "left_semi")
+            ids = batch.select("payment_id").unionByName(earlier.select("payment_id"))
+        else:
+            payouts = batch.select(F.col("id").alias("disbursement_id"))
+            ids = read_landed("receipts").join(payouts, "disbursement_id", "left_semi").select("payment_id")
+        return ids.filter(F.col("payment_id").isNotNull()).distinct()
+
+    def refresh_totals() -> None:
         try:
-            frames = {n: spark.read.parquet(p).select(*SCHEMAS[n].fieldNames())
-                      for n, p in landed.items()}
+            changes = spark.read.parquet(contributions)
         except AnalysisException:
             return
-        model = RemittanceModel(spark, Extracts(**frames))
-        daily_volume(model).write.mode("overwrite").parquet(totals)
+        latest = latest_by_key(changes, ["payment_id"], ["seq"])
+        _totals(latest).write.mode("overwrite").parquet(totals)
 
     for name in names:
         def sink(batch: DataFrame, batch_id: int, name: str = name) -> None:
             batch.write.mode("overwrite").parquet(os.path.join(landed[name], f"batch={batch_id}"))
-            refresh()
+            ids = touched(name, spark.read.parquet(os.path.join(landed[name], f"batch={batch_id}")))
+            ids = ids.checkpoint()
+            pay = read_landed("payments").join(ids.withColumnRenamed("payment_id", "id"), "id", "left_semi")
+            # Every version of every receipt that ever named a touched payment,
+            # so staging sees the newest version even if it names another one.
+            named = read_landed("receipts").join(ids, "payment_id", "left_semi").select("id")
+            rec = read_landed("receipts").join(named, "id", "left_semi")
+            dis = read_landed("disbursements").join(
+                rec.select(F.col("disbursement_id").alias("id")).filter(F.col("id").isNotNull()),
+                "id", "left_semi")
+            model = RemittanceModel(spark, Extracts(pay, rec, dis))
+            # Payments that no longer form a transfer get a row that does not count.
+            rows = ids.join(_transfer_contributions(model), "payment_id", "left").select(
+                "payment_id", "date_day", "corridor_name", "payment_amount_usd",
+                F.coalesce(F.col("counts"), F.lit(False)).alias("counts"))
+            seq = os.path.join(contributions, f"seq={time.time_ns()}")
+            rows.write.mode("overwrite").parquet(seq)
+            refresh_totals()
 
         stream = extract_stream(spark, name, folder)
         (stream.writeStream.foreachBatch(sink).trigger(availableNow=True)
          .option("checkpointLocation", os.path.join(checkpoint, name)).start()
          .awaitTermination())
-    refresh()
+    refresh_totals()
     return spark.read.parquet(totals)
