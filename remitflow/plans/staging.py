@@ -60,7 +60,8 @@ def normalize_country(country):
 
 def stage_disbursements(raw: DataFrame) -> DataFrame:
     """Newest payout version; codes upper-cased and provider statuses folded into groups."""
-    latest = latest_by_key(raw.filter(F.col("id").isNotNull()), ["id"], ["updated_at", "created_at"])
+    latest = latest_by_key(raw.filter(F.col("id").isNotNull()), ["id"], ["updated_at", "created_at"],
+                           unordered=["provider_status"])
     status = F.upper("status")
     return latest.select(
         F.col("id").alias("disbursement_id"),
@@ -140,7 +141,7 @@ STAGED_DISBURSEMENTS_CTE = """stg_disbursements AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY
         updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
         user_id ASC NULLS FIRST, type ASC NULLS FIRST, status ASC NULLS FIRST,
-        raw_status ASC NULLS FIRST, provider_status ASC NULLS FIRST, amount ASC NULLS FIRST,
+        raw_status ASC NULLS FIRST, amount ASC NULLS FIRST,
         disbursement_provider ASC NULLS FIRST, payer_destination_name ASC NULLS FIRST,
         destination_country ASC NULLS FIRST, destination_currency ASC NULLS FIRST) = 1
 )"""

@@ -69,3 +69,9 @@ def test_marts_do_not_join_dimensions(model):
                  "mart_risk"):
         plan = model.table(name)._jdf.queryExecution().optimizedPlan().toString()
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_payout_marts_skip_free_text(model):
+    plan = model.mart_payout_performance._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "disbursements" in line]
+    assert scans and all("provider_status" not in line.split("ReadSchema")[1] for line in scans)
