@@ -1,0 +1,148 @@
+"""How likely a spelling is: bit predictors mixed online by gated weights.
+
+A word is written as its UTF-8 bytes and a closing space, each byte in a prefix
+code that gives common bytes few bits. For each bit several predictors look up
+how often it was 0 and 1 after the same last 2, 3 or 4 bytes, and after the
+same whole beginning of the word. Counts lie in tables of fixed size, addressed
+by a hash of context and code bits so far. Predictions are added on the logistic
+scale, with weights from a set that a gate picks by how often the longest
+context was seen. Every batch of words is predicted before it is learned from,
+and the weights follow the errors. A last table corrects the mixed prediction
+by what really followed predictions like it.
+
+Tables and weights learned on different parts of a vocabulary are combined by
+adding counts and averaging weights.
+"""
+
+from __future__ import annotations
+
+import heapq
+from typing import NamedTuple
+
+import numpy as np
+
+END = b"\n"  # closes a document; no word holds it
+ORDERS = (2, 3, 4, 0)  # bytes of context; 0: the whole beginning of the word
+TABLE_BITS = (16, 19, 20, 20)
+STARTS = np.concatenate([[0], np.cumsum([1 << b for b in TABLE_BITS])]).astype(np.int64)
+SLOTS = int(STARTS[-1])
+GATES = 8
+LEVELS = 33  # of the last table, from -12 to 12 on the logistic scale
+BATCH = 4096
+PRIOR = 0.1
+MIX, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def byte_code(counts: np.ndarray) -> list[str]:
+    """A prefix code for all 256 bytes in which common bytes are short."""
+    heap = [(int(n) + 1, b, (b,)) for b, n in enumerate(counts)]
+    heapq.heapify(heap)
+    code = [""] * 256
+    while len(heap) > 1:
+        (n, _, a), (m, tie, b) = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, side in (("0", a), ("1", b)):
+            for x in side:
+                code[x] = bit + code[x]
+        heapq.heappush(heap, (n + m, tie, a + b))
+    return code
+
+
+class SpellingModel(NamedTuple):
+    """Counts of zeros and ones by slot, mixing weights, and the last table."""
+
+    code: list[str]
+    zeros: np.ndarray
+    ones: np.ndarray
+    weights: np.ndarray
+    hits: np.ndarray
+    total: np.ndarray
+
+
+def new_model(code: list[str]) -> SpellingModel:
+    """A model that has seen nothing: equal weights, and no correction."""
+    centre = 1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS)))
+    return SpellingModel(code, np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32),
+                         np.full((GATES, len(ORDERS)), 0.35), np.tile(centre * 50, (GATES, 1)),
+                         np.full((GATES, LEVELS), 50.0))
+
+
+def _bits(words: list[bytes], code: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every code bit of all words: table slots by predictor, the bit, its word."""
+    coded = [w if w == END else w + b" " for w in words]
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+    raw = np.frombuffer(b"".join(coded), np.uint8)
+    data = raw.astype(np.uint64) + np.uint64(1)
+    first = np.cumsum(sizes) - sizes
+    word = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
+    place = np.arange(len(data)) - np.repeat(first, sizes)
+    contexts = np.zeros((len(ORDERS), len(data)), np.uint64)
+    for k, order in enumerate(ORDERS[:-1]):
+        for back in range(order, 0, -1):
+            contexts[k] *= MIX
+            contexts[k, back:] += np.where(place[back:] >= back, data[:-back], np.uint64(0))
+    # Earlier bytes, each scaled by its place, add up to a hash of the beginning.
+    powers = np.multiply.accumulate(np.full(int(sizes.max(initial=1)) + 1, MIX))
+    scaled = data * powers[place]
+    summed = np.cumsum(scaled) - scaled
+    contexts[-1] = summed - np.repeat(summed[first], sizes)
+    contexts ^= contexts >> np.uint64(29)
+    length = np.array([len(x) for x in code])
+    value = np.array([[int(x[j]) if j < len(x) else 0 for j in range(length.max())] for x in code],
+                     np.uint8)
+    slots, bits, of = [], [], []
+    node = np.ones(len(raw), np.uint64)
+    alive = np.arange(len(raw))
+    for j in range(length.max()):
+        alive = alive[length[raw[alive]] > j]
+        if not len(alive):
+            break
+        here = node[alive] * TURN
+        slots.append(np.stack([
+            (((contexts[k, alive] + here) * MIX) >> np.uint64(64 - size)).astype(np.int64) + start
+            for k, (size, start) in enumerate(zip(TABLE_BITS, STARTS))]))
+        bits.append(value[raw[alive], j])
+        of.append(word[alive])
+        node[alive] = node[alive] * np.uint64(2) + bits[-1]
+    return np.concatenate(slots, axis=1), np.concatenate(bits), np.concatenate(of)
+
+
+def _predict(model: SpellingModel, slots: np.ndarray):
+    """Inputs, gates, levels and the mixed and corrected chance of a one, by bit."""
+    n0, n1 = model.zeros[slots], model.ones[slots]
+    inputs = np.log((n1 + PRIOR) / (n0 + PRIOR))
+    gate = np.minimum(np.log2(1 + n0[-1] + n1[-1]).astype(np.int64), GATES - 1)
+    mixed = np.clip((inputs * model.weights.T[:, gate]).sum(axis=0), -12, 12)
+    level = np.rint((mixed + 12) * ((LEVELS - 1) / 24)).astype(np.int64)
+    chance = 1 / (1 + np.exp(-mixed))
+    return inputs, gate, level, chance, (chance + model.hits[gate, level] / model.total[gate, level]) / 2
+
+
+def learn(model: SpellingModel, words: list[bytes]) -> None:
+    """Predict each batch of words, then learn from it, changing the model."""
+    curve = np.tile(np.eye(len(ORDERS)) * 10.0, (GATES, 1, 1))
+    for i in range(0, len(words), BATCH):
+        slots, bits, _ = _bits(words[i:i + BATCH], model.code)
+        inputs, gate, level, chance, _ = _predict(model, slots)
+        error, heat = bits - chance, chance * (1 - chance)
+        for g in range(GATES):
+            of = np.flatnonzero(gate == g)
+            if len(of):
+                x = inputs[:, of]
+                curve[g] += (x * heat[of]) @ x.T
+                model.weights[g] += np.clip(np.linalg.solve(curve[g], x @ error[of]), -0.2, 0.2)
+        flat = gate * LEVELS + level
+        model.hits.ravel()[:] += np.bincount(flat, bits, GATES * LEVELS)
+        model.total.ravel()[:] += np.bincount(flat, minlength=GATES * LEVELS)
+        for table, value in ((model.zeros, 0), (model.ones, 1)):
+            np.add.at(table, slots[:, bits == value].ravel(), np.float32(1))
+
+
+def spelling_scores(model: SpellingModel, words: list[bytes]) -> np.ndarray:
+    """The log10 probability of each word; all words together have one at most."""
+    scores = [np.zeros(0)]
+    for i in range(0, len(words), BATCH):
+        slots, bits, word = _bits(words[i:i + BATCH], model.code)
+        one = _predict(model, slots)[-1]
+        chance = np.clip(np.where(bits == 1, one, 1 - one), 1e-7, 1)
+        scores.append(np.bincount(word, np.log10(chance), len(words[i:i + BATCH])))
+    return np.concatenate(scores)
