@@ -3,39 +3,31 @@
 Every job takes a SparkSession and the folder holding ``payments``,
 ``receipts`` and ``disbursements`` and returns a DataFrame. Jobs whose tables
 are stored (attempts, transfers, facts, marts, the full build) write them in
-full under ``output`` (by default a folder inside the session's checkpoint
-directory) and return the stored table.
+full under ``output`` (by default a new folder inside the session's checkpoint
+directory, so no call replaces what another returned) and return the stored
+table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.plans import analyses, build, checks, history, insights, metrics, profiling, scoring
 from remitflow.plans.model import RemittanceModel
-from remitflow.session import checkpoint_dir
 from remitflow.sources.extracts import load_extracts
-from remitflow.sources.sinks import publish_view
+from remitflow.sources.sinks import publish_view, scratch_path, stored, write_table
 from remitflow.streaming import jobs as streaming
 
 
-def output_root(spark: SparkSession) -> str:
-    return os.path.join(checkpoint_dir(spark), "remitflow-tables")
-
-
-def _run_folder(spark: SparkSession, purpose: str) -> str:
-    return os.path.join(checkpoint_dir(spark), f"remitflow-{purpose}-{uuid.uuid4().hex}")
-
-
 def _stored(spark: SparkSession, df: DataFrame, name: str, output: str | None) -> DataFrame:
-    path = os.path.join(output or output_root(spark), name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Store a table under ``output``, or where no other call writes."""
+    if not output:
+        return stored(df, name)
+    return spark.read.parquet(write_table(df, os.path.join(output, name)))
 
 
 def _model(spark: SparkSession, folder: str) -> RemittanceModel:
@@ -531,27 +523,30 @@ def payment_status_history(spark, folder, output: str | None = None):
     return _stored(spark, history_table, "payment_status_history", output)
 
 
-def streaming_payment_state(spark, folder):
-    run = _run_folder(spark, "payment-state")
+def streaming_payment_state(spark, folder, state: str | None = None):
+    """Payment state from the stream; a later call with the same ``state`` folder resumes."""
+    run = state or scratch_path(spark, "payment-state")
     return streaming.stream_payment_state(spark, folder, os.path.join(run, "state"),
                                           os.path.join(run, "checkpoint"))
 
 
-def streaming_stuck_payouts(spark, folder, hours: int = 24):
-    run = _run_folder(spark, "stuck-payouts")
+def streaming_stuck_payouts(spark, folder, hours: int = 24, state: str | None = None):
+    """Stuck payouts from the stream; a later call with the same ``state`` folder resumes."""
+    run = state or scratch_path(spark, "stuck-payouts")
     return streaming.stream_stuck_payouts(spark, folder, os.path.join(run, "state"),
                                           os.path.join(run, "checkpoint"), hours)
 
 
-def streaming_daily_volume(spark, folder):
-    run = _run_folder(spark, "daily-volume")
+def streaming_daily_volume(spark, folder, state: str | None = None):
+    """Daily volume from the streams; a later call with the same ``state`` folder resumes."""
+    run = state or scratch_path(spark, "daily-volume")
     return streaming.stream_daily_volume(spark, folder, os.path.join(run, "out"),
                                          os.path.join(run, "checkpoint"))
 
 
 def full_build(spark, folder, output: str | None = None):
     """Rebuild every table from the three extracts, running all checks."""
-    out = output or os.path.join(output_root(spark), "build")
+    out = output or scratch_path(spark, "build")
     result = build.full_build(_model(spark, folder), out)
     return build.build_summary(result)
 

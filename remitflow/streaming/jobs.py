@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -18,16 +17,29 @@ from remitflow.sources.schemas import SCHEMAS
 from remitflow.streaming.state import latest_versions_stream, read_current, write_batches
 
 
-def extract_stream(spark: SparkSession, name: str, folder: str, pattern: str | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Read the Parquet files of one extract in ``folder`` as a stream, oldest first.
+#: Files that one micro-batch takes at most.
+FILES_PER_BATCH = 64
 
-    ``pattern`` selects the extract's files, by default ``<name>*.parquet``.
+
+def extract_stream(spark: SparkSession, name: str, folder: str,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read one extract in ``folder`` as a stream, oldest files first.
+
+    The extract is any mix of files and table folders named ``<name>*.parquet``.
     """
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", pattern or f"{name}*.parquet")
-            .parquet(folder))
+            .parquet(f"{folder}/{name}*.parquet"))
+
+
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first row was written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stream_payment_state(spark: SparkSession, folder: str, output: str,
@@ -113,10 +125,10 @@ def stream_daily_volume(spark: SparkSession, folder: str, output: str,
     totals = os.path.join(output, "totals")
 
     def read_landed(name: str) -> DataFrame:
-        try:
-            return spark.read.parquet(landed[name]).select(*SCHEMAS[name].fieldNames())
-        except AnalysisException:
+        table = _read_if_there(spark, landed[name])
+        if table is None:
             return spark.createDataFrame([], SCHEMAS[name])
+        return table.select(*SCHEMAS[name].fieldNames())
 
     def touched(name: str, batch: DataFrame) -> DataFrame:
         if name == "payments":
@@ -132,9 +144,8 @@ def stream_daily_volume(spark: SparkSession, folder: str, output: str,
         return ids.filter(F.col("payment_id").isNotNull()).distinct()
 
     def refresh_totals() -> None:
-        try:
-            changes = spark.read.parquet(contributions)
-        except AnalysisException:
+        changes = _read_if_there(spark, contributions)
+        if changes is None:
             return
         latest = latest_by_key(changes, ["payment_id"], ["seq"])
         _totals(latest).write.mode("overwrite").parquet(totals)
@@ -157,8 +168,9 @@ def stream_daily_volume(spark: SparkSession, folder: str, output: str,
             rows = ids.join(_transfer_contributions(model), "payment_id", "left").select(
                 "payment_id", "date_day", "corridor_name", "payment_amount_usd",
                 F.coalesce(F.col("counts"), F.lit(False)).alias("counts"))
-            seq = os.path.join(contributions, f"seq={time.time_ns()}")
-            rows.write.mode("overwrite").parquet(seq)
+            earlier = _read_if_there(spark, contributions)
+            last = earlier.agg(F.max("seq")).first()[0] if earlier is not None else 0
+            rows.write.parquet(os.path.join(contributions, f"seq={last + 1}"))
             refresh_totals()
 
         stream = extract_stream(spark, name, folder)
