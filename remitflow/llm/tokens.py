@@ -21,6 +21,8 @@ OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
 UNIT_WITH_SPACE = re.compile(rb"\s*\S+|\s+")
 
 
+#: Marks that may follow a word; they are a word of their own to the tokenizer.
+MARKS = ".,;:!?)*#$%&"
 #: Letters below this one are unchanged by Unicode composition.
 BEYOND_LATIN = "\u0250"
 
@@ -51,9 +53,11 @@ class UnitEncoder:
         mixed = []
         for unit in missing:
             text = unit.decode()
-            letters = text[1:] if self.keeps_space and text[0] == " " else text
-            if letters.isalpha() and max(letters) < BEYOND_LATIN:
-                cache[unit] = self._one_word(text)
+            word = text.rstrip(MARKS)
+            letters = word[1:] if self.keeps_space and word[:1] == " " else word
+            if letters.isalpha() and (letters.isascii() or max(letters) < BEYOND_LATIN):
+                ids = cache.get(word.encode()) or self._merged(word)
+                cache[unit] = ids + self._merged(text[len(word):]) if word != text else ids
             else:
                 mixed.append(unit)
         found = self.tokenizer.encode_batch_fast([x.decode() for x in mixed],
@@ -61,11 +65,14 @@ class UnitEncoder:
         cache.update((unit, array("I", x.ids).tobytes()) for unit, x in zip(mixed, found))
         return [b"".join(map(cache.__getitem__, x)) for x in units]
 
-    def _one_word(self, text: str) -> bytes:
-        """Letters alone are a single word to the tokenizer: merge them directly."""
-        word = (text.lower() if self.lowers else text).encode().decode("latin-1")
-        return array("I", [x.id for x in self.model.tokenize(word.translate(self.byte_names))]
-                     ).tobytes()
+    def _merged(self, text: str) -> bytes:
+        """Letters alone, or marks alone, are a single word to the tokenizer: merge them directly."""
+        word = text.lower() if self.lowers else text
+        if word.isascii():  # only the space has another name
+            word = word.replace(" ", self.byte_names[32])
+        else:
+            word = word.encode().decode("latin-1").translate(self.byte_names)
+        return array("I", [x.id for x in self.model.tokenize(word)]).tobytes()
 
     def _units(self, text: str) -> list[bytes]:
         if not self.keeps_space:
