@@ -10,15 +10,16 @@ longer by one, and a second common shingle is asked for, then a third. The more
 a document's prefix would cost, the more it must share before it is compared.
 
 Groups of near copies would still bring every pair of their members together.
-So each document is first compared with its neighbour in size under every
-shingle; what that links is one component, and afterwards only documents of
-different components are compared. Equal sets are one class from the start.
+So each document is first compared with one hub under every shingle; what that
+links is one component, and afterwards only documents of different components
+are compared. Equal sets are one class from the start.
 No link between different components is lost on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from remitflow.operators.graph import connected_components
 #: only save candidates; any number gives the same links.
 COMMON_SHINGLES = 1 << 16
 #: Components that may meet under one key before a further common shingle is asked for.
-CROWD = 24
+CROWD = 64
 #: Common shingles asked for at most.
 MOST_SHARED = 3
 #: Bits of the sketch that rules out pairs with too many different shingles.
@@ -145,43 +146,66 @@ def _links(rows: DataFrame, classes: DataFrame, common: np.ndarray, words: int,
     met = stored(classes.select("mark", F.explode("prefix").alias("key"))
                  .withColumns({"hub": F.min("mark").over(together), "times": F.count("*").over(together)})
                  .where("times > 1").drop("times"), "met")
-    near = _side(traits, "a").join(
-        met.where("hub <> mark").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct(), "a")
-    first = stored(_overlapping(near.join(_side(traits, "b"), "b").where(_may_overlap(percent)).select("a", "b"),
-                                rows, classes, common, words, percent), "links")
+    near = (met.where("hub <> mark").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct()
+            .join(_side(traits, "a"), "a").join(_side(traits, "b"), "b").where(_may_overlap(percent)))
+
+    def overlapping(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.select("a", "b"), "pairs")
+        return stored(_overlapping(pairs, _whole_sets(rows, classes, pairs, common, words), percent), "links")
+
+    first = overlapping(near)
     groups = connected_components(first, "a", "b").withColumnRenamed("node", "mark")
-    placed = stored(met.select("mark", "key").join(groups, "mark", "left")
-                    .withColumn("component", F.coalesce("component", "mark")), "placed")
-    others = _across(placed, traits, percent)
-    return first.unionByName(_overlapping(others, rows, classes, common, words, percent))
+    placed = stored(_mixed(met.select("mark", "key").join(groups, "mark", "left")
+                           .withColumn("component", F.coalesce("component", "mark"))).drop("crowd"), "placed")
+    return first.unionByName(overlapping(_across(placed, traits, percent)))
+
+
+def _all(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The rows under keys where several components meet, and their number as ``crowd``."""
+    crowds = placed.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("crowd"))
+    return placed.join(crowds.where("crowd > 1"), "key")
 
 
 def _across(placed: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share enough of their prefixes.
 
     ``placed`` has the ``mark`` and ``component`` under each ``key``. Where many
-    components meet, keys are combined with a further shingle of the document.
+    components meet, it is estimated how many pairs would be left if a further
+    common shingle were asked for; if that is fewer, keys are combined with each
+    further shingle of the document.
     """
     tokens = placed.select("mark", F.col("key").alias("more"))
-    held = placed.withColumn("last", F.col("key"))
-    found = []
+    prefixes = stored(tokens.groupBy("mark").agg(F.collect_list("more").alias("prefix")), "prefixes")
+    held, found = _mixed(placed.withColumn("last", F.col("key"))), []
     for shared in range(1, MOST_SHARED + 1):
-        crowds = (held.groupBy("key", "component").agg(F.lit(1)).groupBy("key").agg(F.count("*").alias("crowd"))
-                  .where("crowd > 1"))
-        held = stored(held.join(crowds, "key"), "crowds")
-        if held.isEmpty():
-            break
-        calm = held if shared == MOST_SHARED else held.where(F.col("crowd") <= CROWD)
-        known = calm.select("mark", "key", "component").join(traits, "mark")
+        held = stored(held, "held")
+        deeper = None
+        if shared < MOST_SHARED:
+            longer = stored(_mixed(
+                held.where(F.col("crowd") > CROWD).select("mark", "component", "last", F.col("key").alias("above"))
+                .join(tokens, "mark").where("more > last")
+                .select("mark", "component", F.xxhash64("above", "more").alias("key"), F.col("more").alias("last"),
+                        "above")), "longer")
+            left = (longer.select("above", "key", "crowd").distinct().groupBy("above")
+                    .agg(F.sum(F.col("crowd") * F.col("crowd")).alias("left")))
+            crowds = held.where(F.col("crowd") > CROWD).select("key", "crowd").distinct()
+            deeper = stored(crowds.join(left, F.col("key") == F.col("above"), "left")
+                            .where(F.coalesce("left", F.lit(0)) < F.col("crowd") * F.col("crowd")).select("key"), "deeper")
+        now = held if deeper is None else held.join(deeper, "key", "left_anti")
+        known = now.select("mark", "key", "component", "last").join(traits, "mark").join(prefixes, "mark")
         a, b = (known.toDF(*(x if x == "key" else f"{x}_{side}" for x in known.columns)) for side in "ab")
-        found.append(a.join(b, "key").where(F.col("component_a") < F.col("component_b"))
-                     .where(_may_overlap(percent)).select(F.col("mark_a").alias("a"), F.col("mark_b").alias("b")))
-        held = (held.where(F.col("crowd") > CROWD).drop("crowd").join(tokens, "mark").where("more > last")
-                .select("mark", "component", F.xxhash64("key", "more").alias("key"), F.col("more").alias("last")))
-    pairs = found[0] if found else tokens.select(F.col("mark").alias("a"), F.col("mark").alias("b")).limit(0)
-    for x in found[1:]:
-        pairs = pairs.unionByName(x)
-    return pairs.distinct()
+        # A pair is taken only under the first shingles that it has in common.
+        both = F.array_sort(F.array_intersect("prefix_a", "prefix_b"))
+        found.append(a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & _may_overlap(percent)
+                                            & (F.get(both, F.lit(shared - 1)) == F.col("last_a"))).select(F.col("mark_a").alias("a"), F.col("mark_b").alias("b")))
+        if deeper is None or deeper.isEmpty():
+            break
+        held = longer.join(deeper.select(F.col("key").alias("above")), "above", "left_semi").drop("above")
+    return _all(found).distinct()
 
 
 def _side(traits: DataFrame, side: str) -> DataFrame:
@@ -197,33 +221,37 @@ def _may_overlap(percent: int) -> Column:
         different * (100 + percent) <= (100 - percent) * (a + b))
 
 
-def _overlapping(pairs: DataFrame, rows: DataFrame, classes: DataFrame, common: np.ndarray, words: int,
-                 percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets overlap by ``percent``.
+def _whole_sets(rows: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray,
+                words: int) -> DataFrame:
+    """The whole shingle sets of the classes in ``pairs``, built again from one text each.
 
-    The sets are built again from the texts, for the documents that stand for a
-    class in some pair. A bit map of fixed size leaves out most other texts.
+    A bit map of fixed size leaves out most other texts before they are read.
     """
-    pairs = stored(pairs, "pairs")
-    needed = (pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
-              .join(classes.select("mark", "row_key"), "mark").select((F.pmod("row_key", F.lit(FILTER_BITS)) + 1).alias("bit")))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+                    .join(classes.select("mark", "row_key"), "mark"), "wanted")
+    places = wanted.select((F.pmod("row_key", F.lit(FILTER_BITS)) + 1).alias("bit"))
     bits = np.zeros(FILTER_BITS, bool)
-    for x in (needed.groupBy(F.bitmap_bucket_number("bit").alias("part"))
+    for x in (places.groupBy(F.bitmap_bucket_number("bit").alias("part"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()):
         part = np.unpackbits(np.frombuffer(x.bits, np.uint8), bitorder="little")
         bits[(x.part - 1) * len(part):x.part * len(part)] |= part > 0
     packed = np.packbits(bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed).astype(bool)
+        known = np.unpackbits(packed).astype(bool)
         for batch in batches:
-            keys = batch.column("row_key").to_numpy()
-            some = batch.filter(pa.array(wanted[keys % FILTER_BITS]))
+            some = batch.filter(pa.array(known[batch.column("row_key").to_numpy() % FILTER_BITS]))
             sets = [_in_order(shingles(x, words), common) for x in texts(some)]
             yield pa.RecordBatch.from_arrays(
                 [some.column("row_key"), pa.array(list(map(_mark, sets)), pa.int64()),
                  pa.array([x.tobytes() for x in sets], pa.binary())], ["row_key", "mark", "shingles"])
 
+    return (rows.select("text", "row_key").mapInArrow(build, "row_key bigint, mark bigint, shingles binary")
+            .join(wanted, ["mark", "row_key"], "left_semi").drop("row_key"))
+
+
+def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets overlap by ``percent``."""
     @F.pandas_udf("boolean")
     def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
         def one(x: bytes, y: bytes) -> bool:
@@ -233,7 +261,5 @@ def _overlapping(pairs: DataFrame, rows: DataFrame, classes: DataFrame, common:
 
         return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    built = rows.mapInArrow(build, "row_key bigint, mark bigint, shingles binary")
-    sets = built.join(classes.select("mark", "row_key"), ["mark", "row_key"], "left_semi").drop("row_key")
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(overlap("set_a", "set_b")).select("a", "b").distinct())
