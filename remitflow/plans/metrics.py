@@ -130,6 +130,9 @@ RATIOS: dict[str, tuple[str, str]] = {
     "fraud_failure_rate": ("fraud_failed_payments", "payments_count"),
 }
 
+# Counts under a metric filter, which are NULL for a group without any match.
+FILTERED_COUNTS = ("recoverable_failed_payments", "fraud_failed_payments")
+
 # Derived metrics: a op b after aggregation. ``fill`` treats a missing side as 0.
 DERIVED: dict[str, tuple[str, str, str, bool]] = {
     "net_revenue_usd": ("fee_revenue_usd", "-", "promotion_cost_usd", False),
@@ -264,7 +267,10 @@ def _metric_column(metric: str) -> Column:
         return F.col(metric)
     if metric in RATIOS:
         num, den = RATIOS[metric]
-        return ratio(_metric_column(num), _metric_column(den))
+        top = _metric_column(num)
+        if num in FILTERED_COUNTS:  # no such payment is a share of 0, not an unknown one
+            top = F.coalesce(top, F.lit(0))
+        return ratio(top, _metric_column(den))
     a, op, b, fill = DERIVED[metric]
     left, right = _metric_column(a), _metric_column(b)
     if fill:
@@ -384,9 +390,10 @@ def _metric_sql():
     promo = f"sum(CASE WHEN {ok} THEN promotion_amount_usd ELSE 0 END)"
     t_month = f"CAST(date_trunc('month', {sql_utc_date('payment_created_at')}) AS DATE)"
     country = lookups.sql_country_name("country_code")
-    failed_recoverable = ("sum(CASE WHEN failure_category IN ('INSUFFICIENT_FUNDS', 'AUTHENTICATION', "
-                          "'PROVIDER_OR_BANK') THEN CASE WHEN is_failed THEN 1 ELSE 0 END END)")
-    fraud = "sum(CASE WHEN failure_category = 'FRAUD_RISK' THEN CASE WHEN is_failed THEN 1 ELSE 0 END END)"
+    failed_recoverable = ("coalesce(sum(CASE WHEN failure_category IN ('INSUFFICIENT_FUNDS', 'AUTHENTICATION', "
+                          "'PROVIDER_OR_BANK') THEN CASE WHEN is_failed THEN 1 ELSE 0 END END), 0)")
+    fraud = ("coalesce(sum(CASE WHEN failure_category = 'FRAUD_RISK' "
+             "THEN CASE WHEN is_failed THEN 1 ELSE 0 END END), 0)")
     ok_count = "count(*) FILTER (WHERE is_successful)"
     out = {
         "monthly_tpv_take_rate_by_country": model_sql(f"""SELECT {t_month} AS metric_time__month,

@@ -87,6 +87,13 @@ def test_connected_components_match_union_find(spark):
     assert got == _components_by_brute_force(edges)
 
 
+def test_long_chain_is_one_component(spark):
+    inner = [f"m{i:04d}" for i in range(60)]
+    chain = ["a0", *inner, "a1"]  # the smallest ids sit at both ends
+    df = spark.createDataFrame(list(zip(chain, chain[1:])), "s string, t string")
+    assert {r["component"] for r in connected_components(df, "s", "t").collect()} == {"a0"}
+
+
 def test_country_and_status_rules(spark):
     df = spark.createDataFrame([(" costa rica ",), ("Costa Rica",), ("mx ",), (None,)], "c string")
     got = [r[0] for r in df.select(normalize_country(F.col("c"))).collect()]
