@@ -121,9 +121,10 @@ def tpv_growth(finance: DataFrame, grain: str = "month") -> DataFrame:
     per = (finance.groupBy(period_start(F.col("date_day"), grain).alias("period_start"))
            .agg(exact_sum("tpv_usd").alias("tpv"),
                 F.sum("transfers_count").cast("long").alias("transfers_count")))
-    prev = per.select(F.col("period_start").alias("prev_start"), F.col("tpv").alias("prev_tpv"),
-                      F.col("transfers_count").alias("prev_transfers_count"))
-    j = per.join(prev, previous_period(per["period_start"], grain) == prev["prev_start"], "left")
+    before = Window.orderBy("period_start")
+    adjacent = F.lag("period_start").over(before) == previous_period(F.col("period_start"), grain)
+    j = per.withColumns({"prev_tpv": F.when(adjacent, F.lag("tpv").over(before)),
+                         "prev_transfers_count": F.when(adjacent, F.lag("transfers_count").over(before))})
     return j.select(
         "period_start", _d(F.col("tpv")).alias("tpv_usd"), "transfers_count",
         _d(F.col("prev_tpv")).alias("prev_tpv_usd"), "prev_transfers_count",
@@ -141,23 +142,21 @@ def cumulative_tpv(finance: DataFrame) -> DataFrame:
 
 def tpv_share(finance: DataFrame) -> DataFrame:
     """Each corridor's and each payment method's share of total TPV."""
-    total = finance.agg(exact_sum("tpv_usd").alias("total"))
-    parts = []
-    for dim, col in (("CORRIDOR", "corridor_name"), ("METHOD", "payment_method")):
-        parts.append(finance.groupBy(F.col(col).alias("value")).agg(exact_sum("tpv_usd").alias("tpv"))
-                     .select(F.lit(dim).alias("dimension"), "value", "tpv"))
-    both = parts[0].unionByName(parts[1]).crossJoin(total)
+    parts = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(col).alias("value"))
+                      for dim, col in (("CORRIDOR", "corridor_name"), ("METHOD", "payment_method"))])
+    both = (finance.select("tpv_usd", F.inline(parts)).groupBy("dimension", "value")
+            .agg(exact_sum("tpv_usd").alias("tpv"))
+            .withColumn("total", F.sum("tpv").over(Window.partitionBy("dimension"))))
     return both.select("dimension", "value", _d(F.col("tpv")).alias("tpv_usd"),
                        ratio("tpv", "total").alias("tpv_share"))
 
 
 def revenue_concentration(finance: DataFrame, n: int = 5) -> DataFrame:
-    """Net revenue share of the top ``n`` corridors; the top-n is taken without a full sort."""
+    """Net revenue share of the top ``n`` corridors; the windows run over one row per corridor."""
     per = finance.groupBy("corridor_name").agg(exact_sum("net_revenue_usd").alias("net"))
-    total = per.agg(F.sum("net").alias("total"))
-    top = per.orderBy(F.col("net").desc(), F.col("corridor_name").asc_nulls_first()).limit(n)
     w = Window.orderBy(F.col("net").desc(), F.col("corridor_name").asc_nulls_first())
-    ranked = top.crossJoin(total).withColumn("rank", F.row_number().over(w))
+    ranked = (per.withColumns({"total": F.sum("net").over(Window.partitionBy()), "rank": F.row_number().over(w)})
+              .filter(F.col("rank") <= n))
     cum = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranked.select(
         F.col("rank").cast("int"), "corridor_name", _d(F.col("net")).alias("net_revenue_usd"),
@@ -167,16 +166,15 @@ def revenue_concentration(finance: DataFrame, n: int = 5) -> DataFrame:
 
 def seasonality(finance: DataFrame) -> DataFrame:
     """Volume by weekday (1 = Monday) and by calendar month."""
-    out = []
-    for kind, period in (("WEEKDAY", F.weekday("date_day") + 1), ("MONTH", F.month("date_day"))):
-        out.append(finance.groupBy(period.cast("int").alias("period"))
-                   .agg(F.sum("transfers_count").cast("long").alias("transfers_count"),
-                        exact_sum("tpv_usd").alias("tpv"),
-                        F.count_distinct("date_day").alias("days"))
-                   .select(F.lit(kind).alias("period_type"), "period", "transfers_count",
-                           _d(F.col("tpv")).alias("tpv_usd"), "days",
-                           ratio("tpv", "days").alias("avg_daily_tpv_usd")))
-    return out[0].unionByName(out[1])
+    daily = finance.groupBy("date_day").agg(F.sum("transfers_count").alias("transfers"),
+                                            exact_sum("tpv_usd").alias("day_tpv"))
+    periods = F.array(*[F.struct(F.lit(kind).alias("period_type"), period.cast("int").alias("period"))
+                        for kind, period in (("WEEKDAY", F.weekday("date_day") + 1), ("MONTH", F.month("date_day")))])
+    return (daily.select("transfers", "day_tpv", F.inline(periods)).groupBy("period_type", "period")
+            .agg(F.sum("transfers").cast("long").alias("transfers_count"), F.sum("day_tpv").alias("tpv"),
+                 F.count(F.lit(1)).alias("days"))
+            .select("period_type", "period", "transfers_count", _d(F.col("tpv")).alias("tpv_usd"), "days",
+                    ratio("tpv", "days").alias("avg_daily_tpv_usd")))
 
 
 def failure_mix(conversion: DataFrame) -> DataFrame:
@@ -197,9 +195,8 @@ def provider_ranking(payouts: DataFrame) -> DataFrame:
     per = (payouts.groupBy("provider")
            .agg(F.sum("attempts_count").cast("long").alias("attempts_count"),
                 F.sum("failed_count").cast("long").alias("failed_count")))
-    total = per.agg(F.sum("attempts_count").alias("__all"))
     w = Window.orderBy(F.col("failed_count").desc())
-    return per.crossJoin(total).select(
+    return per.withColumn("__all", F.sum("attempts_count").over(Window.partitionBy())).select(
         "provider", "attempts_count", "failed_count",
         ratio("attempts_count", "__all").alias("attempt_share"),
         ratio("failed_count", "attempts_count").alias("failure_rate"),
@@ -241,11 +238,10 @@ def quality_trend(quality: DataFrame) -> DataFrame:
               F.max("total_records").alias("total_records"),
               exact_sum("abs_diff_usd").alias("abs_diff")))
     m = m.withColumn("affected_pct", ratio("affected_records", "total_records"))
-    prev = m.select(F.col("month").alias("prev_month"), F.col("check_name").alias("prev_check"),
-                    F.col("affected_pct").alias("prev_affected_pct"),
-                    F.col("abs_diff").alias("prev_abs_diff"))
-    j = m.join(prev, (F.add_months(m["month"], -1) == prev["prev_month"])
-               & (m["check_name"] == prev["prev_check"]), "left")
+    before = Window.partitionBy("check_name").orderBy("month")
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    j = m.withColumns({"prev_affected_pct": F.when(adjacent, F.lag("affected_pct").over(before)),
+                       "prev_abs_diff": F.when(adjacent, F.lag("abs_diff").over(before))})
     w = Window.partitionBy("check_name").orderBy(F.col("affected_pct").desc_nulls_last())
     return j.select("month", "check_name", "affected_records", "total_records", "affected_pct",
                     _d(F.col("abs_diff")).alias("abs_diff_usd"), "prev_affected_pct",
