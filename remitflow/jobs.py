@@ -240,6 +240,11 @@ def _staged(m: RemittanceModel) -> dict[str, DataFrame]:
             "disbursements": m.stg_disbursements}
 
 
+#: What all marts are made of; stored once, so that a job over all marts reads each extract once.
+MART_INPUTS = ("stg_payments", "stg_receipts", "stg_disbursements", "fct_payments", "fct_disbursements",
+               "fct_transfers")
+
+
 def _marts(m: RemittanceModel) -> dict[str, DataFrame]:
     return {name: m.table(name) for name in checks.MART_GRAINS}
 
@@ -269,11 +274,11 @@ def check_tpv_reconciles(spark, folder):
 
 
 def check_mart_grains(spark, folder):
-    return checks.check_mart_grains(_marts(_model(spark, folder)))
+    return checks.check_mart_grains(_marts(_model(spark, folder).checkpointed(MART_INPUTS)))
 
 
 def check_rates_in_range(spark, folder):
-    return checks.check_rates_in_range(_marts(_model(spark, folder)))
+    return checks.check_rates_in_range(_marts(_model(spark, folder).checkpointed(MART_INPUTS)))
 
 
 def check_payment_matches_receipt(spark, folder):
@@ -511,9 +516,7 @@ def shared_beneficiary_groups(spark, folder):
 
 
 def dispute_risk_scores(spark, folder):
-    m = _model(spark, folder)
-    return scoring.dispute_risk_scores(
-        scoring.dispute_features(m.fct_payments, m.fct_transfers, m.dim_user))
+    return scoring.dispute_risk_scores(scoring.dispute_features(_model(spark, folder).fct_payments))
 
 
 # ---- history and streams ----------------------------------------------------------

@@ -3,65 +3,41 @@
 A retried payout creates one receipt per attempt and every receipt repeats
 the full amount, so only the last attempt may carry money.
 
-Receipts per payment are first counted with a map-side combined aggregate.
-Payments with at most ``hot_threshold`` receipts (all of them in normal data)
-are numbered with one window over the payment. The few payments above it,
-at most rows / threshold of them and therefore safe to broadcast, are
-numbered by a range-partitioned global rank instead, so no single payment's
-receipts ever have to meet in one task.
+Receipts are numbered within each hour of a payment. The hours are small
+counts, combined before they are shuffled, and their running total gives the
+number of attempts before each hour. So the receipts of one payment need not
+meet in one task, however many there are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from remitflow.operators.ranking import ranked_running_total
-
-HOT_THRESHOLD = 1_000_000
+#: Stands for the hour of a receipt without a time; such receipts come first.
+BEFORE_ALL_HOURS = -(1 << 62)
 
 
 def number_attempts(receipts: DataFrame, payment_col: str = "payment_id",
-                    time_col: str = "created_at", id_col: str = "receipt_id",
-                    hot_threshold: int = HOT_THRESHOLD) -> DataFrame:
+                    time_col: str = "created_at", id_col: str = "receipt_id") -> DataFrame:
     """Add ``attempt_number``, ``attempts_count`` and ``is_last_attempt``.
 
     Attempts are ordered by creation time (NULL first), then receipt id.
-    Finding the hot payments costs one aggregate over the payment column; the
-    list it returns holds at most rows / ``hot_threshold`` ids.
+    Receipts without a payment are numbered together.
     """
-    order = [F.col(time_col).asc_nulls_first(), F.col(id_col).asc_nulls_first()]
-    hot_rows = (receipts.groupBy(payment_col).agg(F.count(F.lit(1)).alias("__n"))
-                .filter(F.col("__n") > hot_threshold).collect())
-    ordered = Window.partitionBy(payment_col).orderBy(*order)
-    whole = Window.partitionBy(payment_col)
-
-    def by_window(df: DataFrame) -> DataFrame:
-        return (df.withColumn("attempt_number", F.row_number().over(ordered).cast("long"))
-                .withColumn("attempts_count", F.count(F.lit(1)).over(whole).cast("long")))
-
-    if not hot_rows:
-        numbered = by_window(receipts)
-    else:
-        spark = receipts.sparkSession
-        key_type = receipts.schema[payment_col].dataType
-        hot = spark.createDataFrame(
-            [(r[0], r[1]) for r in hot_rows],
-            StructType([StructField(payment_col, key_type), StructField("__n", LongType())]))
-        keys = F.broadcast(hot.select(F.col(payment_col).alias("__key")))
-        is_hot = F.col(payment_col).eqNullSafe(F.col("__key"))
-        normal = by_window(receipts.join(keys, is_hot, "left_anti"))
-        heavy = receipts.join(keys, is_hot, "left_semi")
-        ranked = ranked_running_total(heavy.withColumn("__one", F.lit(1)),
-                                      [F.col(payment_col).asc_nulls_first(), *order], "__one")
-        first = (ranked.groupBy(payment_col).agg(F.min("rank").alias("__first"))
-                 .withColumnRenamed(payment_col, "__fk"))
-        sizes = hot.withColumnRenamed(payment_col, "__hk")
-        heavy_numbered = (ranked.join(F.broadcast(first), F.col(payment_col).eqNullSafe(F.col("__fk")))
-                          .join(F.broadcast(sizes), F.col(payment_col).eqNullSafe(F.col("__hk")))
-                          .withColumn("attempt_number", (F.col("rank") - F.col("__first") + 1).cast("long"))
-                          .withColumn("attempts_count", F.col("__n").cast("long"))
-                          .select(*receipts.columns, "attempt_number", "attempts_count"))
-        numbered = normal.unionByName(heavy_numbered)
-    return numbered.withColumn("is_last_attempt", F.col("attempt_number") == F.col("attempts_count"))
+    payment, hour = ["__payment", "__none"], "__hour"
+    timed = receipts.withColumns({
+        "__payment": F.coalesce(F.col(payment_col).cast("string"), F.lit("")),
+        "__none": F.col(payment_col).isNull(),
+        hour: F.coalesce(F.unix_seconds(F.date_trunc("hour", time_col)), F.lit(BEFORE_ALL_HOURS))})
+    whole = Window.partitionBy(*payment)
+    earlier = whole.orderBy(hour).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (timed.groupBy(*payment, hour).agg(F.count(F.lit(1)).alias("__n"))
+             .withColumns({"__before": F.coalesce(F.sum("__n").over(earlier), F.lit(0)),
+                           "attempts_count": F.sum("__n").over(whole)}).drop("__n"))
+    within = Window.partitionBy(*payment, hour).orderBy(
+        F.col(time_col).asc_nulls_first(), F.col(id_col).asc_nulls_first())
+    numbered = (timed.withColumn("__place", F.row_number().over(within)).join(hours, [*payment, hour])
+                .withColumn("attempt_number", F.col("__before") + F.col("__place")))
+    return numbered.select(*receipts.columns, "attempt_number", "attempts_count",
+                           (F.col("attempt_number") == F.col("attempts_count")).alias("is_last_attempt"))

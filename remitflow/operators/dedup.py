@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[str],
-                  unordered: Sequence[str] = ()) -> DataFrame:
+                  ties: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the greatest by ``newest_first`` columns, NULLs lowest.
 
-    The remaining columns break ties, so the kept row is deterministic even
-    when differing rows agree on every ordering column; exact copies collapse.
-    Columns in ``unordered`` (long free text) take no part in the tie-break,
-    so scans that do not need them can skip reading them.
+    Rows that agree on all of these are told apart by the columns in ``ties``,
+    by default all remaining ones. A short list spares scans the columns that
+    nothing else needs. Exact copies collapse.
     """
     order: list[Column] = [F.col(c).desc_nulls_last() for c in newest_first]
-    rest = [c for c in df.columns
-            if c not in keys and c not in newest_first and c not in unordered]
-    order += [F.col(c).asc_nulls_first() for c in rest]
+    if ties is None:
+        ties = [c for c in df.columns if c not in keys and c not in newest_first]
+    order += [F.col(c).asc_nulls_first() for c in ties]
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "__latest_rn"
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)

@@ -28,7 +28,7 @@ STAGED = {"stg_payments": "payments", "stg_receipts": "receipts",
 # Built tables and the tables each one reads.
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "payment_attempts": ("stg_receipts", "stg_disbursements"),
-    "transfers": ("stg_payments", "payment_attempts"),
+    "transfers": ("stg_payments", "stg_receipts", "stg_disbursements"),
     "user_activity": ("stg_payments",),
     "dim_date": (),
     "dim_corridor": ("stg_receipts",),
@@ -37,7 +37,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "dim_disbursement_status": ("stg_disbursements",),
     "dim_payout_provider": ("stg_disbursements",),
     "dim_user": ("user_activity",),
-    "fct_payments": ("stg_payments", "payment_attempts"),
+    "fct_payments": ("stg_payments", "stg_receipts"),
     "fct_disbursements": ("stg_disbursements", "payment_attempts"),
     "fct_transfers": ("transfers",),
     "mart_finance_daily": ("fct_transfers", "dim_date", "dim_corridor", "dim_payment_method"),
@@ -86,10 +86,8 @@ def full_build(model: RemittanceModel, output: str, stop_on_error: bool = True)
         if any(r["status"] == "error" for r in rows):
             failed.add(owner)
 
-    record(_run(model, tables, [t for t in checks.SOURCE_TESTS]), "__source")
-    for t in RAW:
-        if "__source" in failed:
-            failed.add(t)
+    for raw in RAW:
+        record(_run(model, tables, [t for t in checks.SOURCE_TESTS if t.table == raw]), raw)
     for stg, raw in STAGED.items():
         staged = model.table(stg).checkpoint()
         model.__dict__[stg] = staged

@@ -12,28 +12,26 @@ from pyspark.sql import functions as F
 
 from remitflow.functions import date_key, lookups, surrogate_key
 from remitflow.plans.dimensions import detail_or_none, payout_route
+from remitflow.plans.transforms import attempt_counts
 
 
 def _flag(cond):
     return F.coalesce(cond, F.lit(False))
 
 
-def fct_payments(payments: DataFrame, attempts: DataFrame) -> DataFrame:
+def fct_payments(payments: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every staged payment with status flags, receipt presence and attempt count.
 
-    A payment has a receipt exactly when it has a last attempt, so the fact
-    joins the last attempts directly instead of the transfers table, which
-    would join payments to themselves.
+    Receipts are counted per payment first. The counts are unique by payment,
+    so Spark drops the join, and the receipts with it, from every query that
+    reads none of the three columns made from them.
     """
-    receipts = attempts.filter(F.col("is_last_attempt")).select(
-        "payment_id", F.lit(True).alias("has_receipt"),
-        F.col("attempts_count").alias("payout_attempts_count"))
-    p = payments.join(receipts, "payment_id", "left")
+    p = payments.join(attempt_counts(receipts), "payment_id", "left")
     status = F.col("status")
     method = lookups.method_or_unknown(F.col("payment_method"))
     detail = detail_or_none(F.col("status_detail"))
     is_ok = _flag(status == F.lit("SUCCESSFUL"))
-    has_receipt = _flag(F.col("has_receipt"))
+    has_receipt = F.col("attempts_count").isNotNull()
     return p.select(
         "payment_id", "user_id",
         date_key("created_at").alias("payment_created_date_key"),
@@ -47,7 +45,7 @@ def fct_payments(payments: DataFrame, attempts: DataFrame) -> DataFrame:
         _flag(F.col("has_dispute_chargeback")).alias("has_dispute_chargeback"),
         "request_state_code", "total_intents",
         has_receipt.alias("has_receipt"),
-        F.coalesce(F.col("payout_attempts_count"), F.lit(0).cast("long")).alias("payout_attempts_count"),
+        F.coalesce(F.col("attempts_count"), F.lit(0).cast("long")).alias("payout_attempts_count"),
         (is_ok & ~has_receipt).alias("is_payout_not_created"),
         "created_at", "updated_at",
         method.alias("payment_method"),

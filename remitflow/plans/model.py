@@ -55,9 +55,13 @@ class RemittanceModel:
     def payment_attempts(self) -> DataFrame:
         return transforms.payment_attempts(self.stg_receipts, self.stg_disbursements)
 
+    @cached_property
+    def last_attempts(self) -> DataFrame:
+        return transforms.last_attempts(self.stg_receipts, self.stg_disbursements)
+
     @cached_property
     def transfers(self) -> DataFrame:
-        return transforms.transfers(self.stg_payments, self.payment_attempts)
+        return transforms.transfers(self.stg_payments, self.last_attempts)
 
     @cached_property
     def user_activity(self) -> DataFrame:
@@ -114,7 +118,7 @@ class RemittanceModel:
     # facts
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return facts.fct_payments(self.stg_payments, self.payment_attempts)
+        return facts.fct_payments(self.stg_payments, self.stg_receipts)
 
     @cached_property
     def fct_disbursements(self) -> DataFrame:

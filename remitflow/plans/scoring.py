@@ -1,12 +1,17 @@
 """Dispute risk: a logistic regression learned from the payments' own dispute flag.
 
-Features are known when a payment is made: method, status, amount, payout
-corridor, retries and the sender's history. Training and scoring are
-distributed Spark ML stages; the model sees every payment.
+Features are known when a payment is made: method, amount, hour, weekday and
+whether the sender's state is on record. What becomes of the payment later
+(its final status, its payouts) is no feature. No payment is scored by a model
+that has seen its own flag: the payments are dealt into two halves, and each
+half is scored by the model of the other. The classes are not reweighted, so
+a score is a chance: on average it equals the share of disputed payments.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -16,62 +21,49 @@ from pyspark.sql import functions as F
 
 from remitflow.session import checkpoint_dir
 
-CATEGORICAL = ["payment_method", "payment_status", "country_code", "hour_band"]
-NUMERIC = ["log_amount", "attempts", "has_receipt_num", "prior_payments_log", "state_reported"]
+CATEGORICAL = ["payment_method", "hour_band", "weekday"]
+NUMERIC = ["log_amount", "state_reported"]
 
 
-def dispute_features(fct_payments: DataFrame, fct_transfers: DataFrame,
-                     users: DataFrame) -> DataFrame:
+def dispute_features(fct_payments: DataFrame) -> DataFrame:
     """One row per payment with model features and the dispute label."""
-    corridor = fct_transfers.select("payment_id", "country_code")
-    senders = users.select("user_id", F.col("payments_count").alias("__sender_payments"))
-    p = (fct_payments.join(corridor, "payment_id", "left").join(senders, "user_id", "left"))
     amount = F.coalesce(F.col("amount_usd").cast("double"), F.lit(0.0))
-    return p.select(
+    return fct_payments.select(
         "payment_id",
         F.coalesce("payment_method", F.lit("UNKNOWN")).alias("payment_method"),
-        F.coalesce("payment_status", F.lit("UNKNOWN")).alias("payment_status"),
-        F.coalesce("country_code", F.lit("NONE")).alias("country_code"),
-        (F.hour("created_at") / 6).cast("int").cast("string").alias("hour_band"),
+        F.coalesce((F.hour("created_at") / 6).cast("int").cast("string"), F.lit("NONE")).alias("hour_band"),
+        F.coalesce(F.weekday("created_at").cast("string"), F.lit("NONE")).alias("weekday"),
         F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
-        F.col("payout_attempts_count").cast("double").alias("attempts"),
-        F.col("has_receipt").cast("double").alias("has_receipt_num"),
-        F.log1p(F.coalesce(F.col("__sender_payments"), F.lit(0)).cast("double")).alias("prior_payments_log"),
         F.col("request_state_code").isNotNull().cast("double").alias("state_reported"),
         F.col("has_dispute_chargeback").cast("double").alias("label"),
     )
 
 
-def dispute_pipeline(reg_param: float = 0.01) -> Pipeline:
+def dispute_pipeline(reg_param: float = 0.001) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=reg_param, maxIter=25)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
-def with_class_weights(features: DataFrame) -> DataFrame:
-    """Weight each class by the other's share so rare disputes are not ignored."""
-    share = features.agg(F.avg("label").alias("__p"))
-    balanced = F.when(F.col("label") == 1, 1 - F.col("__p")).otherwise(F.col("__p"))
-    one_class = (F.col("__p") <= 0) | (F.col("__p") >= 1)
-    return features.crossJoin(share).withColumn(
-        "weight", F.when(one_class, F.lit(1.0)).otherwise(balanced)).drop("__p")
-
-
 def dispute_risk_scores(features: DataFrame) -> DataFrame:
-    """Fit on every payment and score each one: payment_id, dispute_score, is_disputed.
+    """Score every payment: payment_id, dispute_score, is_disputed.
 
     The features are checkpointed once, so fitting the indexers and the
     iterations of the regression read them instead of recomputing the model.
+    With too few payments for two halves, all scores are the share of disputes.
     """
     checkpoint_dir(features.sparkSession)
-    features = features.checkpoint()
-    train = with_class_weights(features)
-    model = dispute_pipeline().fit(train)
-    scored = model.transform(features.withColumn("weight", F.lit(1.0)))
-    return scored.select("payment_id",
-                         vector_to_array("probability")[1].alias("dispute_score"),
-                         (F.col("label") == 1).alias("is_disputed"))
+    half = F.crc32(F.col("payment_id").cast("binary")) % 2
+    features = features.withColumn("half", half).checkpoint()
+    sizes = {r["half"]: r["count"] for r in features.groupBy("half").count().collect()}
+    disputed = (F.col("label") == 1).alias("is_disputed")
+    if len(sizes) < 2:
+        share = features.agg(F.avg("label").alias("dispute_score"))
+        return features.crossJoin(share).select("payment_id", "dispute_score", disputed)
+    scored = [dispute_pipeline().fit(features.filter(F.col("half") != side))
+              .transform(features.filter(F.col("half") == side)) for side in sizes]
+    return reduce(DataFrame.unionByName, scored).select(
+        "payment_id", vector_to_array("probability")[1].alias("dispute_score"), disputed)

@@ -14,8 +14,13 @@ from remitflow.operators import latest_by_key
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:
-    """Newest payment version by ``updated_at`` then ``created_at`` (NULLs lowest)."""
-    latest = latest_by_key(raw.filter(F.col("id").isNotNull()), ["id"], ["updated_at", "created_at"])
+    """Newest payment version by ``updated_at`` then ``created_at`` (NULLs lowest).
+
+    Versions of equal age are told apart by the columns that staging keeps, so
+    every run keeps the same one; the others are never read.
+    """
+    kept = raw.drop("error_code", "reason").filter(F.col("id").isNotNull())
+    latest = latest_by_key(kept, ["id"], ["updated_at", "created_at"])
     return latest.select(
         F.col("id").alias("payment_id"),
         F.col("amount").alias("amount_usd"),
@@ -58,10 +63,15 @@ def normalize_country(country):
     return F.when(c == F.lit("COSTA RICA"), F.lit("CR")).otherwise(c)
 
 
+#: What tells payout versions of equal age apart: all columns but the long free text.
+PAYOUT_TIES = ["user_id", "type", "status", "raw_status", "amount", "disbursement_provider",
+               "payer_destination_name", "destination_country", "destination_currency"]
+
+
 def stage_disbursements(raw: DataFrame) -> DataFrame:
     """Newest payout version; codes upper-cased and provider statuses folded into groups."""
     latest = latest_by_key(raw.filter(F.col("id").isNotNull()), ["id"], ["updated_at", "created_at"],
-                           unordered=["provider_status"])
+                           ties=PAYOUT_TIES)
     status = F.upper("status")
     return latest.select(
         F.col("id").alias("disbursement_id"),
@@ -82,7 +92,7 @@ def stage_disbursements(raw: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw extracts, stating what staging returns.
-# Ties between differing versions break on the remaining columns in file
+# Ties between differing versions break on the remaining staged columns in file
 # order, ascending with NULLs first, as in ``latest_by_key``.
 STAGED_PAYMENTS_CTE = """stg_payments AS (
     SELECT id AS payment_id, amount AS amount_usd, upper(currency) AS currency, user_id,
@@ -95,8 +105,8 @@ STAGED_PAYMENTS_CTE = """stg_payments AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY
         updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
         amount ASC NULLS FIRST, currency ASC NULLS FIRST, user_id ASC NULLS FIRST,
-        status ASC NULLS FIRST, detailed_status ASC NULLS FIRST, error_code ASC NULLS FIRST,
-        reason ASC NULLS FIRST, type ASC NULLS FIRST, total_intents ASC NULLS FIRST,
+        status ASC NULLS FIRST, detailed_status ASC NULLS FIRST,
+        type ASC NULLS FIRST, total_intents ASC NULLS FIRST,
         location_of_request_state_code ASC NULLS FIRST,
         has_dispute_chargeback ASC NULLS FIRST) = 1
 )"""

@@ -162,10 +162,19 @@ def test_number_attempts_splits_hot_payments(spark):
     rows += [("a1", "p", t(2)), ("a0", "p", t(1)), ("n1", None, t(3)), ("n2", None, None)]
     df = spark.createDataFrame(rows, schema)
     split = {r["receipt_id"]: (r["attempt_number"], r["attempts_count"], r["is_last_attempt"])
-             for r in number_attempts(df, hot_threshold=10).collect()}
-    plain = {r["receipt_id"]: (r["attempt_number"], r["attempts_count"], r["is_last_attempt"])
              for r in number_attempts(df).collect()}
-    assert split == plain
+    assert len(split) == len(rows)
     hot = sorted((r for r in rows if r[1] == "hot"), key=lambda r: (r[2], r[0]))
     assert [split[r[0]][0] for r in hot] == list(range(1, 61))
     assert split["a0"] == (1, 2, False) and split["n2"] == (1, 2, False)
+    assert [split[r[0]][1:] for r in hot] == [(60, False)] * 59 + [(60, True)]
+    assert split["n1"] == (2, 2, True)
+
+
+def test_number_attempts_starts_no_job(spark):
+    receipts = spark.range(10).selectExpr("string(id) AS receipt_id", "string(id % 3) AS payment_id",
+                                          "timestamp '2026-01-01' AS created_at")
+    spark.sparkContext.setJobGroup("planning", "number attempts")
+    number_attempts(receipts)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

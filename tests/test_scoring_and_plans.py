@@ -2,39 +2,48 @@
 
 import os
 import random
+import re
 
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from remitflow.plans import scoring
+from remitflow.plans import analyses, metrics, scoring
 from remitflow.plans.model import RemittanceModel
 
 
-def test_dispute_model_ranks_held_out_rows(spark):
-    # Made-up payments: disputes are far more likely for one method and large amounts.
+def test_dispute_scores_are_chances_on_unseen_rows(spark):
+    # Made-up payments: disputes are far more likely for cards.
     rng = random.Random(11)
     rows = []
-    for i in range(3000):
+    for i in range(4000):
         method = rng.choice(["CARD", "CASH", "ACH", "APPLE_PAY"])
-        amount = rng.uniform(5, 900)
-        p = 0.02 + (0.5 if method == "CARD" and amount > 400 else 0.0)
-        rows.append((f"p{i}", method, "SUCCESSFUL", "MX", str(i % 4), float(amount), 1.0, 1.0, 0.5, 0.0,
-                     float(rng.random() < p)))
-    cols = ["payment_id", "payment_method", "payment_status", "country_code", "hour_band",
-            "log_amount", "attempts", "has_receipt_num", "prior_payments_log", "state_reported", "label"]
-    df = spark.createDataFrame(rows, cols).withColumn("log_amount", F.log1p("log_amount"))
-    train, test = df.randomSplit([0.7, 0.3], seed=5)
-    model = scoring.dispute_pipeline().fit(scoring.with_class_weights(train))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc > 0.8
+        rows.append((f"p{i}", method, str(i % 4), str(i % 7), rng.uniform(2, 7), 0.0,
+                     float(rng.random() < (0.2 if method == "CARD" else 0.01))))
+    df = spark.createDataFrame(rows, "payment_id string, payment_method string, hour_band string, "
+                                     "weekday string, log_amount double, state_reported double, label double")
+    scores = scoring.dispute_risk_scores(df).join(df.select("payment_id", "payment_method"), "payment_id")
+    got = {r["card"]: r for r in scores.groupBy((F.col("payment_method") == "CARD").alias("card")).agg(
+        F.avg("dispute_score").alias("score"), F.avg(F.col("is_disputed").cast("int")).alias("rate")).collect()}
+    assert got[True]["score"] == pytest.approx(got[True]["rate"], abs=0.03)
+    assert got[False]["score"] == pytest.approx(got[False]["rate"], abs=0.01)
+
+
+def test_dispute_scores_of_one_payment(spark):
+    one = spark.createDataFrame([("p", "CARD", "1", "1", 3.0, 0.0, 1.0)], (
+        "payment_id string, payment_method string, hour_band string, weekday string, log_amount double, "
+        "state_reported double, label double"))
+    assert [tuple(r) for r in scoring.dispute_risk_scores(one).collect()] == [("p", 1.0, True)]
 
 
 def test_dispute_scores_cover_every_payment(spark, data_dir):
-    m = RemittanceModel.from_folder(spark, os.path.join(data_dir, "sf0.001"))
-    scores = scoring.dispute_risk_scores(scoring.dispute_features(m.fct_payments, m.fct_transfers, m.dim_user))
-    assert scores.count() == m.stg_payments.count()
-    assert scores.filter((F.col("dispute_score") < 0) | (F.col("dispute_score") > 1)).count() == 0
+    m = RemittanceModel.from_folder(spark, os.path.join(data_dir, "sf0.1"))
+    scores = scoring.dispute_risk_scores(scoring.dispute_features(m.fct_payments)).agg(
+        F.count("dispute_score").alias("n"), F.min("dispute_score").alias("least"),
+        F.max("dispute_score").alias("most"), F.avg("dispute_score").alias("mean"),
+        F.avg(F.col("is_disputed").cast("int")).alias("rate")).first()
+    assert scores["n"] == m.stg_payments.count()
+    assert 0 <= scores["least"] <= scores["most"] <= 1
+    assert scores["mean"] == pytest.approx(scores["rate"], rel=0.2)
 
 
 def _plan(df):
@@ -59,9 +68,26 @@ def test_dedup_limits_each_key_before_the_shuffle(model):
     assert "WindowGroupLimit" in plan
 
 
-def test_scans_read_only_needed_columns(model):
-    plan = model.mart_risk._jdf.queryExecution().executedPlan().toString()
-    assert "location_of_request_state_code" not in plan.split("ReadSchema")[-1]
+def _scans(df):
+    """Number of scans of each extract in the plan."""
+    found = re.findall(r"FileScan parquet .*?(payments|receipts|disbursements)\.parquet", _plan(df))
+    return {name: found.count(name) for name in set(found)}
+
+
+def test_payment_questions_read_payments_only(model):
+    tables = metrics.model_tables(model)
+    by_method = metrics.metrics(tables, ["success_rate", "fraud_failure_rate"], ["payment_method__method"])
+    for df in (model.mart_risk, model.mart_payment_conversion, by_method):
+        assert _scans(df) == {"payments": 1}
+        assert "error_code" not in _plan(df) and "reason:" not in _plan(df)
+
+
+def test_analyses_read_their_mart_once(model):
+    for df in (analyses.tpv_share(model.mart_finance_daily), analyses.seasonality(model.mart_finance_daily),
+               analyses.revenue_concentration(model.mart_finance_daily)):
+        assert _scans(df) == _scans(model.mart_finance_daily)
+        assert _scans(df)["payments"] == _scans(df)["receipts"] == 1
+    assert _scans(analyses.quality_trend(model.mart_data_quality)) == _scans(model.mart_data_quality)
 
 
 def test_marts_do_not_join_dimensions(model):
