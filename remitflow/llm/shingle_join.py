@@ -102,9 +102,43 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     rows are returned as often as they occur. A row without an id is linked like
     any other; only a group that has no id at all gets a null ``component_id``.
     """
+    grouped = _grouped(documents, words, percent)
+    smallest = (grouped.where("n_shingles > 0").groupBy("component")
+                .agg(F.min("doc_id").alias("component_id")))
+    return grouped.join(smallest, "component", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def without_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group that :func:`link_documents` finds.
+
+    That is the row with the smallest id; a row without an id stays only if no
+    other of its group has one. Rows are told apart by id and text together, so
+    different texts may share an id. Of rows equal in both, one stays. Null texts
+    and texts without words are copies of nothing and all stay.
+    """
+    grouped = _grouped(documents, words, percent).where("n_shingles > 0").select(
+        "component", "row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("place"))
+    first = grouped.groupBy("component").agg(F.min("place").alias("first"))
+    copies = grouped.join(first, "component").where("place <> first").select(F.col("row_key").alias("_row")).distinct()
+    # A row without words gets a key of its own, so that it equals no other row.
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = documents.withColumn("_row", F.when(has_words, _row_key()).otherwise(F.monotonically_increasing_id()))
+    equal = W.partitionBy("_row").orderBy(F.xxhash64(*documents.columns))
+    return (keyed.withColumn("_number", F.row_number().over(equal)).where("_number = 1")
+            .join(copies, "_row", "left_anti").select(*documents.columns))
+
+
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles`` and the ``component`` of every row."""
     if percent < 75:
         raise ValueError("below 75 percent, sets that overlap may share fewer shingles than are asked for")
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text", _row_key().alias("row_key"))
     common = _common(rows, words)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +157,9 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     classes = stored(measured.where("n_shingles > 0").groupBy("mark").agg(F.min(F.struct(
         "row_key", F.col("n_shingles").alias("n"), "sketch", "prefix")).alias("one")).select("mark", "one.*"), "classes")
     same = connected_components(_links(rows, classes, common, words, percent), "a", "b")
-    grouped = (measured.select("doc_id", "n_shingles", "mark")
-               .join(same.withColumnRenamed("node", "mark"), "mark", "left")
-               .withColumn("component", F.coalesce("component", "mark")))
-    smallest = (grouped.where("n_shingles > 0").groupBy("component")
-                .agg(F.min("doc_id").alias("component_id")))
-    return grouped.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-        .otherwise(F.col("doc_id")).alias("component_id"))
+    return (measured.select("doc_id", "row_key", "n_shingles", "mark")
+            .join(same.withColumnRenamed("node", "mark"), "mark", "left")
+            .withColumn("component", F.coalesce("component", "mark")))
 
 
 def _mark(found: np.ndarray) -> int:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from remitflow.llm import (chat, fingerprints, language_model, mixing, packing, quality_rules, shingle_join,
                            token_counts, token_files, toxicity)
 
@@ -159,6 +160,22 @@ def test_shingle_groups_match_all_pairs(spark, empty, monkeypatch, crowd):
         assert shingle_join.link_documents(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, empty):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    table = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a + " more", "x"),  # a source loaded twice
+             (2, b, "x"), (3, b, "x"),  # id 2 has a copy of text 1 and a text of its own
+             (None, c, "x"), (None, c, "x"), (9, c, "x"), (None, d, "x"), (None, d + " more", "x"),
+             (4, None, "x"), (4, None, "x"), (None, " ", "x"), (None, " ", "x")]
+    frame = spark.createDataFrame(table, "doc_id bigint, text string, source string").repartition(4)
+    kept = [(x.doc_id, x.text) for x in corpus_pipeline.drop_near_copies(spark, frame, "").collect()]
+    no_id = [text for doc, text in kept if doc is None and text != " "]
+    assert len(no_id) == 1 and no_id[0].startswith(d)
+    assert sorted((x for x in kept if x[0] is not None), key=str) == sorted(
+        [(1, a), (2, b), (9, c), (4, None), (4, None)], key=str)
+    assert kept.count((None, " ")) == 2
+    assert corpus_pipeline.drop_near_copies(spark, empty, "").count() == 0
+
+
 def test_fingerprints_tell_alike_texts(spark, documents, rows, empty):
     marked = fingerprints.add_fingerprints(documents.select("doc_id", "text"), {"text": "fingerprint"}).collect()
     assert len(marked) == len(rows) and len({len(x.fingerprint) for x in marked}) == 1
