@@ -59,11 +59,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text's log10 probability; a tenth of the ids is never learned from."""
+    """Each text's log10 probability and bits per byte; a tenth of the ids is never learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out, "lang")
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
-                         "train_tokens", "base_score", "score")
+                         "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

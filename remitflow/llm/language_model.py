@@ -1,11 +1,11 @@
 """Score texts with a language model learned from the corpus itself.
 
-Every distinct word gets a probability: its share of all training words, joined
-to the spelling model of :mod:`remitflow.llm.word_mixing` for words never seen,
-and to its share in each of a few groups of documents (languages). A text's
-probability is the mean over the groups of the product over its words, so the
-model adapts to each text without being told its group.
+The bit predictors of :mod:`remitflow.llm.text_mixing` read whole texts, from all
+training texts at once: parts of the corpus are learned side by side and their
+tables added. A text's score is what the model gives all its bytes, white space
+and capitals included, so the order of words counts.
 
+For comparison each text also gets the score of its words by their shares alone.
 The vocabulary grows with the corpus and stays a distributed table. Only the
 most frequent words, a fixed number, travel to the tasks that read texts; the
 other words of each text are joined to the table.
@@ -21,114 +21,97 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.llm import word_mixing as spelling
-from remitflow.llm.common import hash_words, stored, texts
+from remitflow.llm import text_mixing as mixing
+from remitflow.llm.common import stored, texts
 
-#: Words whose scores every task holds.
+#: Words whose counts every task holds.
 FREQUENT_WORDS = 250_000
-#: Groups of documents with word shares of their own; the largest ones.
-GROUPS = 6
-#: Distinct words that one task learns spelling from.
-LEARNED_AT_ONCE = 250_000
+#: Bytes of text that one task learns from.
+LEARNED_AT_ONCE = 24_000_000
 #: Words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 400_000
-CHUNK = 1 << 16
+CHUNK = 1 << 17
 
 
-def score_texts(documents: DataFrame, training: Column, group: str) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Learn from the ``training`` rows and score ``text`` of all rows.
 
-    ``group`` names a column that tells languages or the like apart; it only
-    serves to learn. A text's tokens are its words, with A to Z in lower case,
-    and one end; a null text has only the end. Returns ``doc_id``,
-    ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (smoothed word shares alone) and ``score``,
-    both as log10 probabilities. Repeated rows are returned as often as they
-    occur. Without training rows every word is new.
+    Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in
+    training), ``train_tokens``, ``base_score`` (smoothed word shares alone),
+    ``score``, both as log10 probabilities, ``n_bytes`` and ``bits_per_byte``,
+    which is ``score`` in bits by the bytes of the text, null for a text without
+    any. Tokens are words, with A to Z in lower case, and one end; a null text
+    has only the end. Repeated rows are returned as often as they occur. Without
+    training rows every word is new and every bit as likely as not.
     """
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.col(group).alias("group"),
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text",
                             F.coalesce(training, F.lit(False)).alias("training"))
-    largest = (rows.where("training and group is not null").groupBy("group").count()
-               .orderBy(F.desc("count"), "group").limit(GROUPS))
-    groups = [x.group for x in largest.collect()]
-    words = stored(_vocabulary(rows, groups), "words")
-    sizes = words.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct"), *(
-        x for i in range(len(groups) + 1) for x in (
-            F.sum(F.col("counts")[i]).alias(f"n_{i}"),
-            F.count(F.when(F.col("counts")[i] == 1, 1)).alias(f"once_{i}")))).first()
-    n, distinct = sizes.n or 0, sizes.distinct
-    frequent = F.desc("n"), "word"
-    common = [x.word for x in words.orderBy(*frequent).limit(FREQUENT_WORDS).select("word")
-              .toLocalIterator()] if n else []
-    model = _spelling(words.where("n > 0").select("word"), distinct,
-                      spelling.byte_code(np.bincount(np.frombuffer(b" ".join(common), np.uint8),
-                                                     minlength=256)))
-    shares = [(sizes[f"n_{i}"] or 0, max(1, sizes[f"once_{i}"])) for i in range(len(groups) + 1)]
-    scored = stored(_word_scores(words, model, shares, n, distinct), "word-scores")
-    head = scored.orderBy(*frequent).limit(FREQUENT_WORDS).drop("hash").toArrow()
-    return _text_scores(rows, scored, head, len(shares)).select(
-        "doc_id", "training", "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
-        "base_score", "score")
+    learned = rows.where("training").select("text")
+    words = stored(_vocabulary(learned), "words")
+    sizes = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
+    n = sizes.n or 0
+    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    return _text_scores(rows, words, frequent, _model(learned), n, n + 0.1 * (sizes.distinct + 1))
 
 
 def tokens(text: str) -> list[bytes]:
     """The words of a text in order, and its end."""
     words = text.encode().lower().split()
-    words.append(spelling.END)
+    words.append(b"\n")  # no word holds it
     return words
 
 
-def _vocabulary(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """``word``, its count ``n`` in training texts, and ``counts``: all, then by group."""
-    width = len(groups) + 1
-
+def _vocabulary(learned: DataFrame) -> DataFrame:
+    """Every ``word`` of the texts and its count ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [Counter() for _ in range(width)]
-        new: set[bytes] = set()
+        held = Counter()
 
         def passed_on() -> pa.RecordBatch:
-            seen = Counter()
-            for x in held:
-                seen.update(x)
-            names = [*seen, *new.difference(seen)]
-            by_group = [pa.array([x[w] for w in names], pa.int64()) for x in held]
-            out = pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), *by_group], columns)
-            new.clear()
-            for x in held:
-                x.clear()
+            out = pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()),
+                                              pa.array(list(held.values()), pa.int64())], ["word", "n"])
+            held.clear()
             return out
 
         for batch in batches:
-            for text, group, training in zip(texts(batch), batch.column("group").to_pylist(),
-                                             batch.column("training").to_pylist()):
-                if training:
-                    held[groups.index(group) + 1 if group in groups else 0].update(tokens(text))
-                else:
-                    new.update(tokens(text))
-                if len(new) + sum(map(len, held)) > COUNTED_AT_ONCE:
+            for text in texts(batch):
+                held.update(tokens(text))
+                if len(held) > COUNTED_AT_ONCE:
                     yield passed_on()
         yield passed_on()
 
-    columns = ["word", *(f"g{i}" for i in range(width))]
-    counted = (rows.select("text", "group", "training")
-               .mapInArrow(count, "word binary, " + ", ".join(f"{x} bigint" for x in columns[1:]))
-               .groupBy("word").agg(*(F.sum(x).alias(x) for x in columns[1:])))
-    total = sum((F.col(x) for x in columns[2:]), F.col("g0"))
-    return counted.select("word", total.alias("n"), F.array(total, *columns[2:]).alias("counts"))
+    return learned.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _byte_counts(learned: DataFrame) -> np.ndarray:
+    """How often each byte occurs; every text has one end."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(256, np.int64)
+        for batch in batches:
+            for text in texts(batch):
+                found += np.bincount(np.frombuffer(text.encode() + mixing.END, np.uint8), minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(found)], ["byte", "n"])
+
+    counts = np.zeros(256, np.int64)
+    for byte, n in learned.mapInArrow(count, "byte bigint, n bigint").groupBy("byte").agg(F.sum("n")).collect():
+        counts[byte] = n
+    return counts
 
 
-def _spelling(words: DataFrame, distinct: int, code: list[str]) -> spelling.SpellingModel:
-    """Learn spelling from all words, in parts whose tables are added up."""
+def _model(learned: DataFrame) -> mixing.TextModel:
+    """Learn from all texts, in parts whose tables are added up."""
+    counts = _byte_counts(learned)
+    code = mixing.byte_code(counts)
+
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, n = spelling.new_model(code), 0
+        model, curve, n = mixing.new_model(code), mixing.new_curve(), 0
         for batch in batches:
-            spelling.learn(model, batch.column("word").to_pylist())
+            mixing.learn(model, texts(batch), curve)
             n += batch.num_rows
         if n:
-            yield _chunks({-1: np.concatenate([(model.weights * n).ravel(), (model.hits * 1.0).ravel(),
-                                               model.total.ravel(), [n]]).astype(np.float64)}
-                          | {i: np.concatenate([model.zeros[i:i + CHUNK], model.ones[i:i + CHUNK]])
-                             for i in range(0, spelling.SLOTS, CHUNK)})
+            flat = model.counts.ravel()
+            yield _chunks({-1: np.concatenate([(model.weights * n).ravel(), model.hits.ravel(),
+                                               model.total.ravel(), [n]])}
+                          | {i: flat[i:i + CHUNK] for i in range(0, len(flat), CHUNK)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -140,13 +123,12 @@ def _spelling(words: DataFrame, distinct: int, code: list[str]) -> spelling.Spel
             yield _chunks(sums)
 
     schema = "chunk int, data binary"
-    parts = words.coalesce(max(1, distinct // LEARNED_AT_ONCE)).mapInArrow(part, schema)
-    model = spelling.new_model(code)
-    # The tables have a fixed size, however large the vocabulary is.
-    for i, data in parts.repartition("chunk").mapInArrow(add, schema).collect():
+    parts = learned.coalesce(max(1, round(int(counts.sum()) / LEARNED_AT_ONCE))).mapInArrow(part, schema)
+    model = mixing.new_model(code)
+    # The tables have a fixed size, however large the corpus is.
+    for i, data in parts.repartition("chunk").mapInArrow(add, schema).toLocalIterator():
         if i >= 0:
-            zeros, ones = np.split(np.frombuffer(data, np.float32), 2)
-            model.zeros[i:i + CHUNK], model.ones[i:i + CHUNK] = zeros, ones
+            model.counts.ravel()[i:i + CHUNK] = np.frombuffer(data, np.float32)
         else:
             values = np.frombuffer(data, np.float64)
             w, h = model.weights.size, model.hits.size
@@ -162,77 +144,53 @@ def _chunks(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
         ["chunk", "data"])
 
 
-def _word_scores(words: DataFrame, model: spelling.SpellingModel, shares: list[tuple[int, int]],
-                 n: int, distinct: int) -> DataFrame:
-    """``hash``, ``word``, ``n`` and ``scores``: known, base, then log10 by group.
+def _text_scores(rows: DataFrame, words: DataFrame, frequent: pa.Table, model: mixing.TextModel,
+                 n: int, room: float) -> DataFrame:
+    """Read each text with the model, and add up the shares of its words."""
+    names = frequent.column("word").to_pylist()
+    shares = np.log10((frequent.column("n").to_numpy() + 0.1) / room)
 
-    A group's shares leave room for words new to it, as many as it has words
-    that occur once; that room is filled by the shares over all texts, whose own
-    room is filled by the spelling model.
-    """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("word").to_pylist()
-            counts = np.array(batch.column("counts").to_pylist(), float).reshape(len(names), -1)
-            chance = 10 ** spelling.spelling_scores(model, names)
-            columns = [counts[:, 0] > 0, np.log10((counts[:, 0] + 0.1) / (n + 0.1 * (distinct + 1)))]
-            for i, (size, once) in enumerate(shares):
-                found = (counts[:, i] + once * chance) / (size + once)
-                chance = found if i == 0 else chance
-                columns.append(np.log10(found))
-            table = np.column_stack(columns).astype(np.float64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hash_words(names).view(np.int64)), batch.column("word"), batch.column("n"),
-                 pa.array(list(table), pa.list_(pa.float64()))], ["hash", "word", "n", "scores"])
-
-    return words.mapInArrow(score, "hash bigint, word binary, n bigint, scores array<double>")
-
-
-def _text_scores(rows: DataFrame, scored: DataFrame, head: pa.Table, groups: int) -> DataFrame:
-    """Add up the word scores of each text."""
-    width = groups + 2
-    names = head.column("word").to_pylist()
-    table = np.array(head.column("scores").to_pylist(), float).reshape(len(names), width)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {w: i for i, w in enumerate(names)}
         for batch in batches:
             sums, sizes, owners, rare, times = [], [], [], [], []
-            keys = batch.column("key").to_pylist()
-            for key, text in zip(keys, texts(batch)):
-                words = tokens(text)
-                found = list(map(place.get, words))
-                sizes.append(len(words))
-                sums.append(table[[i for i in found if i is not None]].sum(axis=0))
-                if None in found:
-                    other = Counter(w for w, i in zip(words, found) if i is None)
+            keys, found_texts = batch.column("key").to_pylist(), texts(batch)
+            for key, text, bits in zip(keys, found_texts, mixing.text_bits(model, found_texts).tolist()):
+                found = list(map(place.get, split := tokens(text)))
+                sizes.append(len(split))
+                known = [i for i in found if i is not None]
+                sums.append([len(known), shares[known].sum(), bits, len(text.encode())])
+                if len(known) < len(found):
+                    other = Counter(w for w, i in zip(split, found) if i is None)
                     owners += [key] * len(other)
                     rare += other
                     times += other.values()
             none = [None] * len(rare)
             yield pa.RecordBatch.from_arrays([
-                pa.array(keys + owners, pa.int64()),
-                pa.array(keys + hash_words(rare).view(np.int64).tolist(), pa.int64()),
+                pa.array(keys + owners, pa.int64()), pa.array([None] * len(keys) + rare, pa.binary()),
                 pa.array([0] * len(keys) + times, pa.int64()),
                 pa.array(batch.column("doc_id").to_pylist() + none, pa.int64()),
                 pa.array(batch.column("training").to_pylist() + none, pa.bool_()),
                 pa.array(sizes + none, pa.int64()), pa.array(sums + none, pa.list_(pa.float64()))],
-                ["key", "hash", "times", "doc_id", "training", "n_tokens", "sums"])
+                ["key", "word", "times", "doc_id", "training", "n_tokens", "sums"])
 
     keyed = rows.select("doc_id", "text", "training", F.xxhash64("doc_id", "text", "training").alias("key"))
-    parts = keyed.mapInArrow(add, "key bigint, hash bigint, times bigint, doc_id bigint, "
-                                  "training boolean, n_tokens bigint, sums array<double>")
-    # A row with the sums of a text has times 0 and is spread by its own key.
-    joined = parts.join(scored.select("hash", "scores"), "hash", "left")
+    parts = keyed.mapInArrow(read, "key bigint, word binary, times bigint, doc_id bigint, "
+                                   "training boolean, n_tokens bigint, sums array<double>")
+    # A row with the sums of a text has no word and is spread by its own key.
+    hashed = parts.withColumn("hash", F.when(F.col("word").isNull(), F.col("key")).otherwise(F.xxhash64("word")))
+    joined = hashed.drop("word").join(words.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
+    of_word = [F.col("n").isNotNull().cast("double"), F.log10((F.coalesce("n", F.lit(0)) + 0.1) / room),
+               F.lit(0.0), F.lit(0.0)]
     copies = F.count("n_tokens")
     summed = joined.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("training", True).alias("training"),
         F.min("n_tokens").alias("n_tokens"), copies.alias("copies"), *(
-            (F.sum(F.when(F.col("times") > 0, F.col("times") * F.col("scores")[i])
-                   .otherwise(F.col("sums")[i])) / copies).alias(f"s{i}") for i in range(width)))
-    best = F.greatest(*(F.col(f"s{i}") for i in range(2, width))) if groups > 1 else F.col("s2")
-    chance = sum((F.pow(F.lit(10.0), F.col(f"s{i}") - best) for i in range(2, width)), F.lit(0.0))
+            (F.sum(F.when(F.col("times") > 0, F.col("times") * x).otherwise(F.col("sums")[i])) / copies).alias(name)
+            for i, (name, x) in enumerate(zip(("known", "base_score", "bits", "bytes"), of_word))))
     return summed.select(
-        "doc_id", "training", "n_tokens", F.round("s0").cast("bigint").alias("n_known"),
-        F.col("s1").alias("base_score"), (best + F.log10(chance / groups)).alias("score"),
+        "doc_id", "training", "n_tokens", F.round("known").cast("bigint").alias("n_known"),
+        F.lit(n).cast("bigint").alias("train_tokens"), "base_score",
+        (F.col("bits") * -float(np.log10(2))).alias("score"), F.round("bytes").cast("bigint").alias("n_bytes"),
+        F.when(F.col("bytes") > 0, F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("col")

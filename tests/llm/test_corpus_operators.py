@@ -207,7 +207,7 @@ def test_conversations_are_rebuilt_and_read_back(spark):
 
 
 def test_language_model_counts_and_beats_word_shares(spark, documents, rows, empty):
-    got = language_model.score_texts(documents, F.col("doc_id") % 5 != 0, "lang").collect()
+    got = language_model.score_texts(documents, F.col("doc_id") % 5 != 0).collect()
     words = {r[0]: [*re.findall(rb"[^\x20\x09-\x0D]+", (r[1] or "").encode().lower()), b"\n"] for r in rows}
     seen = collections.Counter()
     for r in rows:
@@ -220,7 +220,22 @@ def test_language_model_counts_and_beats_word_shares(spark, documents, rows, emp
         base = sum(np.log10((seen[w] + 0.1) / (n + 0.1 * (distinct + 1))) for w in tokens)
         assert (x.n_tokens, x.n_known, x.train_tokens) == (len(tokens), sum(w in seen for w in tokens), n)
         assert x.base_score == pytest.approx(base) and x.score < 0
-    assert language_model.score_texts(empty, F.lit(True), "lang").count() == 0
+    assert language_model.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_reads_words_in_order(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEARNED_AT_ONCE", 20_000)  # several parts
+    rng = random.Random(3)
+    ring = [f"{rng.choice('bdgkmt')}{i}o" for i in range(40)]  # each word is followed by the next
+    table = [(i, " ".join(ring[(i + k) % 40] for k in range(60))) for i in range(300)]
+    mixed = rng.sample(table[7][1].split(), 60)
+    table += [(1000, table[7][1]), (1001, " ".join(mixed)), (1002, "")]
+    frame = spark.createDataFrame(table, "doc_id bigint, text string").repartition(4)
+    got = {x.doc_id: x for x in language_model.score_texts(frame, F.col("doc_id") < 300).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].bits_per_byte < 0.5 * got[1001].bits_per_byte
+    assert got[1000].n_bytes == len(table[7][1]) and got[1002].bits_per_byte is None
+    assert got[1000].bits_per_byte == pytest.approx(-got[1000].score / np.log10(2) / got[1000].n_bytes)
 
 
 def test_toxic_passages_are_learned_and_found(spark, empty):
