@@ -126,9 +126,9 @@ class Scorer:
         """How far the passages lie beyond those of a clean text of this length."""
         n, found = self.passages(text)
         expected = self.model.log_k + math.log(n + 1)
-        best = max((x.score for x in found), default=0.0)
-        return max(best - expected, -20.0) + sum(
-            max(0.0, x.score - expected) for x in found if x.score < best)
+        # Only the first is the best one; passages that tie with it count as further ones.
+        best, *further = sorted((x.score for x in found), reverse=True) or [0.0]
+        return max(best - expected, -20.0) + sum(max(0.0, x - expected) for x in further)
 
     def chance(self, text: str) -> float:
         """The calibrated probability that a text is toxic."""

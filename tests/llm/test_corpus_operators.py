@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import types
 
 import numpy as np
 import pytest
@@ -268,6 +269,15 @@ def test_passages_are_maximal():
         assert all(x.end <= y.start for x, y in zip(found, found[1:]))
 
 
+def test_passages_that_tie_all_count(monkeypatch):
+    scorer = toxicity.Scorer(types.SimpleNamespace(log_k=0.0))
+    found = [toxicity.Passage(0, 2, 9.0), toxicity.Passage(50, 52, 9.0), toxicity.Passage(70, 71, 1.0)]
+    monkeypatch.setattr(scorer, "passages", lambda text: (99, found))
+    assert scorer.evidence("") == pytest.approx(2 * (9 - np.log(100)))
+    monkeypatch.setattr(scorer, "passages", lambda text: (99, []))
+    assert scorer.evidence("") == pytest.approx(-np.log(100))
+
+
 def test_quality_traits_and_verdicts(spark, documents, rows, empty):
     clean = " ".join(f"word{i}" for i in range(60))
     junk = " ".join(f"w{i}###" for i in range(60))
