@@ -1,7 +1,7 @@
 """Entry points of the corpus operators.
 
 Every job takes a SparkSession and a folder of Parquet tables (``documents``,
-``labels``) and returns a DataFrame over all documents. Vocabulary files lie in
+``labels``, ``pages``) and returns a DataFrame over all rows. Vocabulary files lie in
 the folder that TOKENIZER_DIR names, unless another is given.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.llm import (language_model, mixing, packing, quality_rules, shingle_join, token_counts,
-                           token_files, toxicity)
+from remitflow.llm import (collocations, language_model, main_text, mixing, packing, quality_rules, shingle_join,
+                           token_counts, token_files, toxicity)
 from remitflow.llm.common import read_table, scratch_path
 
 
@@ -79,3 +79,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "quality")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents")).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
