@@ -16,9 +16,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.plans import analyses, build, checks, history, insights, metrics, profiling, scoring
+from remitflow.plans import (analyses, build, checks, exchange, history, insights, marts, metrics, monitoring,
+                             profiling, retention, scoring)
 from remitflow.plans.model import RemittanceModel
-from remitflow.sources.extracts import load_extracts
+from remitflow.sources.extracts import load_extracts, read_market_rates
 from remitflow.sources.sinks import publish_view, scratch_path, stored, write_table
 from remitflow.streaming import jobs as streaming
 
@@ -547,10 +548,10 @@ def streaming_daily_volume(spark, folder, state: str | None = None):
                                          os.path.join(run, "checkpoint"))
 
 
-def full_build(spark, folder, output: str | None = None):
+def full_build(spark, folder, output: str | None = None, stop_on_error: bool = False):
     """Rebuild every table from the three extracts, running all checks."""
     out = output or scratch_path(spark, "build")
-    result = build.full_build(_model(spark, folder), out)
+    result = build.full_build(_model(spark, folder), out, stop_on_error)
     return build.build_summary(result)
 
 
@@ -560,3 +561,35 @@ def payout_retry_outcomes(spark, folder):
 
 def corridor_fx_drift(spark, folder):
     return insights.corridor_fx_drift(_model(spark, folder).stg_receipts)
+
+
+def fx_margin_by_corridor(spark, folder):
+    quotes = read_market_rates(spark, os.path.join(folder, "market_rates.parquet"))
+    return exchange.fx_margin_by_corridor(_model(spark, folder).transfers, quotes)
+
+
+def payout_time_in_status(spark, folder):
+    return monitoring.payout_time_in_status(load_extracts(spark, folder).disbursements)
+
+
+def daily_drop_alerts(spark, folder, days: int = 28, min_cases: int = 10, max_drop: float = 0.1):
+    m = _model(spark, folder)
+    return monitoring.daily_drop_alerts(m.fct_payments, m.fct_disbursements, days, min_cases, max_drop)
+
+
+def retention_curve(spark, folder):
+    return retention.retention_curve(_model(spark, folder).mart_user_cohorts)
+
+
+def corridor_speed_and_retention(spark, folder):
+    return retention.corridor_speed_and_retention(_model(spark, folder).transfers)
+
+
+def sender_segment_history(spark, folder, idle_days: int = 30, output: str | None = None):
+    segments = retention.sender_segments(_model(spark, folder).stg_payments, idle_days)
+    return _stored(spark, segments, "sender_segment_history", output)
+
+
+def data_quality_rollup(spark, folder, period: str = "quarter"):
+    m = _model(spark, folder)
+    return marts.data_quality_rollup(m.fct_transfers, m.fct_payments, m.stg_disbursements, period)

@@ -58,14 +58,25 @@ ROLLUPS: dict[str, dict] = {
                          "is_first_payment_day"]},
 }
 
+#: Marts whose rows do not add up, and what gives their coarser figures instead.
+NOT_ROLLED_UP = {
+    "mart_user_cohorts": "a sender can be active in several months; use retention.retention_curve",
+    "mart_data_quality": "months without an issue are missing; use marts.data_quality_rollup",
+}
+
 COUNT_COLUMNS = {"transfers_count", "payments_count", "attempts_count"}
 
 
 def rollup_mart(mart: DataFrame, mart_name: str, by: list, columns: list[str] | None = None) -> DataFrame:
     """Coarsen a mart to the ``by`` grain: sum additive columns, re-divide ratios.
 
-    Distinct counts, means and medians cannot be rolled up and are refused.
+    Distinct counts, means and medians cannot be rolled up and are refused, and
+    so are marts whose rows do not add up.
     """
+    if mart_name in NOT_ROLLED_UP:
+        raise ValueError(f"{mart_name} cannot be rolled up: {NOT_ROLLED_UP[mart_name]}")
+    if mart_name not in ROLLUPS:
+        raise ValueError(f"unknown mart {mart_name!r}")
     spec = ROLLUPS[mart_name]
     wanted = columns or [*spec["additive"], *spec["ratios"]]
     refused = [c for c in wanted if c in spec["not_additive"]]
@@ -284,13 +295,13 @@ def new_vs_returning(user_daily: DataFrame) -> DataFrame:
 
 
 def time_to_second_payment(user_daily: DataFrame) -> DataFrame:
-    """Days between each sender's first two active days (two aggregates, no window)."""
-    days = user_daily.select("user_id", "date_day").filter(F.col("user_id").isNotNull())
-    first = days.groupBy("user_id").agg(F.min("date_day").alias("first_day"))
-    second = (days.join(first, "user_id").filter(F.col("date_day") > F.col("first_day"))
-              .groupBy("user_id", "first_day").agg(F.min("date_day").alias("second_day")))
-    return second.select("user_id", "first_day", "second_day",
-                         F.datediff("second_day", "first_day").cast("int").alias("days_to_second"))
+    """Days between each sender's first two active days."""
+    by_day = Window.partitionBy("user_id").orderBy("date_day")
+    days = user_daily.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("date_day").alias("first_day"), F.lead("date_day").over(by_day).alias("second_day"),
+        F.row_number().over(by_day).alias("number"))
+    return days.filter("number = 1 AND second_day IS NOT NULL").select(
+        "user_id", "first_day", "second_day", F.datediff("second_day", "first_day").cast("int").alias("days_to_second"))
 
 
 def purchase_frequency(user_daily: DataFrame) -> DataFrame:
@@ -366,10 +377,11 @@ def growth_drivers(user_daily: DataFrame) -> DataFrame:
     m = (user_daily.groupBy(F.trunc("date_day", "month").alias("month"))
          .agg(F.count_distinct("user_id").alias("senders"),
               (exact_sum("fee_revenue_usd") - exact_sum("promotion_cost_usd")).alias("net")))
-    m = m.withColumn("per_sender", ratio("net", "senders"))
-    prev = m.select(F.col("month").alias("prev_month"), F.col("senders").alias("prev_senders"),
-                    F.col("per_sender").alias("prev_per_sender"))
-    j = m.join(prev, F.add_months(m["month"], -1) == prev["prev_month"], "left")
+    by_month = Window.orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    j = m.withColumn("per_sender", ratio("net", "senders")).withColumns({
+        "prev_senders": F.when(follows, F.lag("senders").over(by_month)),
+        "prev_per_sender": F.when(follows, F.lag("per_sender").over(by_month))})
     return j.select(
         "month", "senders", _d(F.col("net")).alias("net_revenue_usd"),
         F.col("per_sender").alias("per_sender_usd"),

@@ -3,9 +3,10 @@
 Tables are built in dependency order. Each derived table is written in full
 (replacing any earlier version) and read back, so later layers start from
 the stored table instead of recomputing its lineage; staged extracts are
-checkpointed, not stored. After a table is written its declared tests run;
-an error-level failure skips every table that depends on it, and those
-tables report a NULL row count. A rerun rebuilds every table from the raw
+checkpointed, not stored. After a table is written its declared tests run.
+Extracts hold copies, versions and NULLs by nature, so a failed test is only
+reported by default. With ``stop_on_error``, an error-level failure skips every
+table that depends on the failed one, and those tables report a NULL row count. A rerun rebuilds every table from the raw
 extracts and yields the same tables.
 """
 
@@ -75,7 +76,8 @@ def _run(model: RemittanceModel, tables: dict[str, DataFrame], tests: list[check
     return checks.evaluate_tests(tables, tests).collect()
 
 
-def full_build(model: RemittanceModel, output: str, stop_on_error: bool = True) -> BuildResult:
+def full_build(model: RemittanceModel, output: str, stop_on_error: bool = False) -> BuildResult:
+    """Build and test every table; see the module for what ``stop_on_error`` skips."""
     spark = model.spark
     tables: dict[str, DataFrame] = {n: model.extracts.table(n) for n in RAW}
     results: list[Row] = []

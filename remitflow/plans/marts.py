@@ -29,8 +29,13 @@ def in_calendar(ts: str, calendar: Calendar) -> Column:
 
 
 def month_of(ts: str | Column) -> Column:
+    return period_of(ts, "month")
+
+
+def period_of(ts: str | Column, period: str) -> Column:
+    """First day of the UTC week, month, quarter or year of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(F.to_date(c), "month")
+    return F.trunc(F.to_date(c), period)
 
 
 def mart_finance_daily(fct_transfers: DataFrame, calendar: Calendar) -> DataFrame:
@@ -228,19 +233,20 @@ def _issue(check: str, issue: str, population: str, affected: str, total: str,
 
 
 def _unpivot(frame: DataFrame, issues: list[Column]) -> DataFrame:
-    return (frame.select("month", F.explode(F.array(*issues)).alias("i"))
-            .select("month", "i.*")
+    period = frame.columns[0]
+    return (frame.select(period, F.explode(F.array(*issues)).alias("i"))
+            .select(period, "i.*")
             .filter(F.col("affected_records") > 0)
-            .select("month", "check_name", "issue_type", "population", "affected_records",
+            .select(period, "check_name", "issue_type", "population", "affected_records",
                     "total_records", ratio("affected_records", "total_records").alias("affected_pct"),
                     "net_diff_usd", "abs_diff_usd"))
 
 
-def transfer_issues(fct_transfers: DataFrame) -> DataFrame:
+def transfer_issues(fct_transfers: DataFrame, period: str = "month") -> DataFrame:
     """Amount mismatches, missing payouts and failed payments with a receipt, by month.
 
-    One conditional aggregate per month yields the issue counts and the
-    month's number of transfers together; the issues are then unpivoted.
+    One conditional aggregate per period yields the issue counts and the
+    period's number of transfers together; the issues are then unpivoted.
     """
     mismatch = F.coalesce(F.col("has_amount_mismatch"), F.lit(False))
     amount = F.col("payment_amount_usd")
@@ -255,7 +261,7 @@ def transfer_issues(fct_transfers: DataFrame) -> DataFrame:
     aggs += [count_when(no_payout).alias("n_fk"), F.sum(F.when(no_payout, amount)).alias("s_fk"),
              count_when(conflict).alias("n_conflict"),
              F.sum(F.when(conflict, amount)).alias("s_conflict")]
-    tm = fct_transfers.groupBy(month_of("payment_created_at").alias("month")).agg(*aggs)
+    tm = fct_transfers.groupBy(period_of("payment_created_at", period).alias(period)).agg(*aggs)
     issues = [_issue("AMOUNT_MISMATCH", m, "TRANSFERS", f"n_{m}", "total", f"net_{m}", f"abs_{m}")
               for m in MISMATCH_TYPES]
     issues += [_issue("RECEIPT_WITHOUT_DISBURSEMENT", "MISSING_FK", "TRANSFERS",
@@ -265,10 +271,10 @@ def transfer_issues(fct_transfers: DataFrame) -> DataFrame:
     return _unpivot(tm, issues)
 
 
-def payment_issues(fct_payments: DataFrame) -> DataFrame:
+def payment_issues(fct_payments: DataFrame, period: str = "month") -> DataFrame:
     """Successful payments without a receipt, against the month's successful payments."""
     not_created = F.col("is_payout_not_created")
-    pm = (fct_payments.groupBy(month_of("created_at").alias("month"))
+    pm = (fct_payments.groupBy(period_of("created_at", period).alias(period))
           .agg(F.count_if("is_successful").alias("total"),
                F.count_if(not_created).alias("n_pnc"),
                F.sum(F.when(not_created, F.col("amount_usd"))).alias("s_pnc")))
@@ -276,9 +282,9 @@ def payment_issues(fct_payments: DataFrame) -> DataFrame:
                                 "SUCCESSFUL_PAYMENTS", "n_pnc", "total", "s_pnc", "s_pnc")])
 
 
-def disbursement_issues(disbursements: DataFrame) -> DataFrame:
+def disbursement_issues(disbursements: DataFrame, period: str = "month") -> DataFrame:
     """Payouts with a NULL update time or one before creation, by creation month."""
-    dm = (disbursements.groupBy(month_of("created_at").alias("month"))
+    dm = (disbursements.groupBy(period_of("created_at", period).alias(period))
           .agg(F.count(F.lit(1)).alias("total"),
                F.count_if(F.col("updated_at").isNull()).alias("n_null"),
                count_when(F.col("updated_at") < F.col("created_at")).alias("n_before")))
@@ -309,13 +315,21 @@ def dq_disbursement_timestamps(disbursements: DataFrame) -> DataFrame:
 
 
 def mart_data_quality(fct_transfers: DataFrame, fct_payments: DataFrame,
-                      disbursements: DataFrame) -> DataFrame:
+                      disbursements: DataFrame, period: str = "month") -> DataFrame:
     """Five reconciliation checks by month and issue type, with population shares.
 
-    Each population is scanned once; months without an issue have no row.
+    Each population is scanned once; months without an issue have no row. With
+    another ``period`` (quarter, year) shares cover its whole population, which
+    the monthly rows cannot tell, as months without the issue are missing there.
     """
-    return (transfer_issues(fct_transfers).unionByName(payment_issues(fct_payments))
-            .unionByName(disbursement_issues(disbursements)))
+    return (transfer_issues(fct_transfers, period).unionByName(payment_issues(fct_payments, period))
+            .unionByName(disbursement_issues(disbursements, period)))
+
+
+def data_quality_rollup(fct_transfers: DataFrame, fct_payments: DataFrame, disbursements: DataFrame,
+                        period: str = "quarter") -> DataFrame:
+    """The data-quality mart by longer periods; records without a creation time are left out."""
+    return mart_data_quality(fct_transfers, fct_payments, disbursements, period).where(F.col(period).isNotNull())
 
 
 # Reference SQL (DuckDB) for the marts, over the model's CTE chain.
@@ -474,3 +488,7 @@ LEFT JOIN (
 
 (MART_FINANCE_DAILY_SQL, MART_PAYMENT_CONVERSION_SQL, MART_PAYOUT_PERFORMANCE_SQL,
  MART_USER_COHORTS_SQL, MART_USER_DAILY_SQL, MART_RISK_SQL, MART_DATA_QUALITY_SQL) = _mart_sql()
+
+#: The same checks by quarter, whose populations include months without an issue.
+DATA_QUALITY_ROLLUP_SQL = f"""SELECT month AS quarter, * EXCLUDE (month)
+FROM ({MART_DATA_QUALITY_SQL.replace("date_trunc('month'", "date_trunc('quarter'")}) WHERE month IS NOT NULL"""

@@ -76,8 +76,9 @@ class RemittanceModel:
         to find the latest creation time.
         """
         if self._calendar is None:
-            latest = self.extracts.payments.agg(F.max("created_at").alias("m")).first()["m"]
-            year = (latest or dt.datetime.now(dt.timezone.utc)).year
+            # Spark takes the year: a timestamp that reaches Python is in the machine's time zone.
+            latest = self.extracts.payments.agg(F.year(F.max("created_at")).alias("year")).first()["year"]
+            year = latest or dt.datetime.now(dt.timezone.utc).year
             self._calendar = (dt.date(year, 1, 1), dt.date(year, 12, 31))
         return self._calendar
 

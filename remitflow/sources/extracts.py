@@ -48,6 +48,11 @@ def read_disbursements(spark: SparkSession, path: str, fmt: str | None = None) -
     return read_extract(spark, "disbursements", path, fmt)
 
 
+def read_market_rates(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Market quotes: local units per USD. A feed of its own, not part of :class:`Extracts`."""
+    return read_extract(spark, "market_rates", path, fmt)
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The three raw extracts, as received."""

@@ -64,8 +64,16 @@ DISBURSEMENTS_SCHEMA = _schema(
     ("updated_at", TimestampType()),
 )
 
+MARKET_RATES_SCHEMA = _schema(
+    ("id", LongType()),
+    ("currency", StringType()),
+    ("rate", MONEY),
+    ("quoted_at", TimestampType()),
+)
+
 SCHEMAS = {
     "payments": PAYMENTS_SCHEMA,
     "receipts": RECEIPTS_SCHEMA,
     "disbursements": DISBURSEMENTS_SCHEMA,
+    "market_rates": MARKET_RATES_SCHEMA,
 }

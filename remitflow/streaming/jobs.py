@@ -37,7 +37,8 @@ def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # A stopped first write leaves a folder without a table.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
@@ -168,9 +169,14 @@ def stream_daily_volume(spark: SparkSession, folder: str, output: str,
             rows = ids.join(_transfer_contributions(model), "payment_id", "left").select(
                 "payment_id", "date_day", "corridor_name", "payment_amount_usd",
                 F.coalesce(F.col("counts"), F.lit(False)).alias("counts"))
+            # A batch repeated after a stop replaces what it had begun to write.
             earlier = _read_if_there(spark, contributions)
-            last = earlier.agg(F.max("seq")).first()[0] if earlier is not None else 0
-            rows.write.parquet(os.path.join(contributions, f"seq={last + 1}"))
+            last = 0
+            if earlier is not None:
+                others = earlier.where((F.col("extract") != name) | (F.col("batch") != batch_id))
+                last = others.agg(F.max("seq")).first()[0] or 0
+            rows.withColumn("seq", F.lit(last + 1)).write.mode("overwrite").parquet(
+                os.path.join(contributions, f"extract={name}", f"batch={batch_id}"))
             refresh_totals()
 
         stream = extract_stream(spark, name, folder)

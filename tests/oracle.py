@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("payments", "receipts", "disbursements")
+TABLES = ("payments", "receipts", "disbursements", "market_rates")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

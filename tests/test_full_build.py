@@ -16,8 +16,8 @@ def _clean(spark):
     return Extracts(payments, paid_out, made.disbursements)
 
 
-def _built(spark, extracts, output):
-    result = full_build(RemittanceModel(spark, extracts), output)
+def _built(spark, extracts, output, stop_on_error=True):
+    result = full_build(RemittanceModel(spark, extracts), output, stop_on_error)
     counts = {r["table_name"]: r["row_count"] for r in result.tables.collect()}
     return {name for name, rows in counts.items() if rows is not None}, set(counts)
 
@@ -33,3 +33,11 @@ def test_repeated_receipts_stop_only_what_reads_receipts(spark, scratch):
     built, _ = _built(spark, twice, scratch)
     assert PAYMENTS_ONLY <= built
     assert not built & {"dim_corridor", "trf_transfers", "fct_transfers", "mart_finance_daily"}
+
+
+def test_failed_tests_are_only_reported_by_default(spark, scratch):
+    clean = _clean(spark)
+    twice = Extracts(clean.payments, clean.receipts.union(clean.receipts), clean.disbursements)
+    result = full_build(RemittanceModel(spark, twice), scratch)
+    assert all(r["row_count"] is not None for r in result.tables.collect())
+    assert result.tests.where("status = 'error'").count() > 0

@@ -6,8 +6,8 @@ import pytest
 
 from oracle import compare
 from remitflow import jobs
-from remitflow.plans import (analyses, checks, facts, history, insights, marts, metrics,
-                             profiling, staging)
+from remitflow.plans import (analyses, checks, exchange, facts, history, insights, marts, metrics,
+                             monitoring, profiling, retention, staging)
 
 CASES = {
     jobs.stage_payments: staging.STAGE_PAYMENTS_SQL,
@@ -41,6 +41,15 @@ for catalogue in (checks.CHECK_SQL, profiling.PROFILE_SQL, analyses.ANALYSIS_SQL
     for name, sql in catalogue.items():
         CASES[getattr(jobs, name)] = sql
 CASES[jobs.payment_status_history] = history.PAYMENT_STATUS_HISTORY_SQL
+CASES |= {
+    jobs.fx_margin_by_corridor: exchange.FX_MARGIN_BY_CORRIDOR_SQL,
+    jobs.payout_time_in_status: monitoring.PAYOUT_TIME_IN_STATUS_SQL,
+    jobs.daily_drop_alerts: monitoring.DAILY_DROP_ALERTS_SQL,
+    jobs.retention_curve: retention.RETENTION_CURVE_SQL,
+    jobs.corridor_speed_and_retention: retention.CORRIDOR_SPEED_AND_RETENTION_SQL,
+    jobs.sender_segment_history: retention.SENDER_SEGMENT_HISTORY_SQL,
+    jobs.data_quality_rollup: marts.DATA_QUALITY_ROLLUP_SQL,
+}
 
 
 def folders(data_dir):
