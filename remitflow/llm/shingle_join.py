@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from remitflow.llm.common import hash_words, stored, texts
+from remitflow.llm.common import Scratch, hash_words, texts
 from remitflow.operators.graph import connected_components
 
 #: Shingles that come last in the order: those that most documents share. They
@@ -38,6 +38,8 @@ COMMON_SHINGLES = 1 << 16
 CROWD = 64
 #: Common shingles asked for at most.
 MOST_SHARED = 3
+#: Shingles before each one that tell whether two documents have met already; any number gives the same links.
+LOOK_BACK = 4
 #: Bits of the sketch that rules out pairs with too many different shingles.
 SKETCH_WORDS = 8
 #: Size of the bit map that tells which texts are compared.
@@ -151,14 +153,17 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 pa.array([_sketch(x) for x in sets], pa.list_(pa.int64())), pa.array(prefix, pa.list_(pa.int64()))],
                 ["doc_id", "row_key", "n_shingles", "mark", "sketch", "prefix"])
 
-    measured = stored(rows.mapInArrow(measure, "doc_id bigint, row_key bigint, n_shingles bigint, mark bigint, "
-                                               "sketch array<bigint>, prefix array<bigint>"), "shingles")
+    scratch = Scratch(documents.sparkSession)
+    measured = scratch.keep(rows.mapInArrow(measure, "doc_id bigint, row_key bigint, n_shingles bigint, mark bigint, "
+                                                     "sketch array<bigint>, prefix array<bigint>"), "shingles")
     # Equal sets are one class, named by its mark; one of its documents stands for it.
-    classes = stored(measured.where("n_shingles > 0").groupBy("mark").agg(F.min(F.struct(
+    classes = scratch.keep(measured.where("n_shingles > 0").groupBy("mark").agg(F.min(F.struct(
         "row_key", F.col("n_shingles").alias("n"), "sketch", "prefix")).alias("one")).select("mark", "one.*"), "classes")
-    same = connected_components(_links(rows, classes, common, words, percent), "a", "b")
-    return (measured.select("doc_id", "row_key", "n_shingles", "mark")
-            .join(same.withColumnRenamed("node", "mark"), "mark", "left")
+    marked = scratch.keep(measured.select("doc_id", "row_key", "n_shingles", "mark"), "marked")
+    scratch.empty("shingles")
+    same = scratch.keep(connected_components(_links(rows, classes, common, words, percent, scratch), "a", "b"), "same")
+    scratch.empty("classes", "links-first", "links-across")
+    return (marked.join(same.withColumnRenamed("node", "mark"), "mark", "left")
             .withColumn("component", F.coalesce("component", "mark")))
 
 
@@ -168,25 +173,32 @@ def _mark(found: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(27))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _links(rows: DataFrame, classes: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, classes: DataFrame, common: np.ndarray, words: int, percent: int,
+           scratch: Scratch) -> DataFrame:
     """Pairs of classes that overlap, enough of them to connect all that do."""
     traits = classes.select("mark", "n", "sketch")
-    together = W.partitionBy("key")
-    met = stored(classes.select("mark", F.explode("prefix").alias("key"))
-                 .withColumns({"hub": F.min("mark").over(together), "times": F.count("*").over(together)})
-                 .where("times > 1").drop("times"), "met")
+    keys = classes.select("mark", F.explode("prefix").alias("key"))
+    # Counted before the rows of a key come together, however many share it.
+    hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"), F.count("*").alias("times")).where("times > 1")
+    met = scratch.keep(keys.join(hubs.drop("times"), "key"), "met")
     near = (met.where("hub <> mark").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct()
             .join(_side(traits, "a"), "a").join(_side(traits, "b"), "b").where(_may_overlap(percent)))
 
-    def overlapping(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("a", "b"), "pairs")
-        return stored(_overlapping(pairs, _whole_sets(rows, classes, pairs, common, words), percent), "links")
+    def overlapping(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = scratch.keep(pairs.select("a", "b"), "pairs")
+        found = _overlapping(pairs, _whole_sets(rows, classes, pairs, common, words, scratch), percent)
+        return scratch.keep(found, name)
 
-    first = overlapping(near)
+    first = overlapping(near, "links-first")
     groups = connected_components(first, "a", "b").withColumnRenamed("node", "mark")
-    placed = stored(_mixed(met.select("mark", "key").join(groups, "mark", "left")
-                           .withColumn("component", F.coalesce("component", "mark"))).drop("crowd"), "placed")
-    return first.unionByName(overlapping(_across(placed, traits, percent)))
+    earlier = W.partitionBy("mark").orderBy("key").rowsBetween(-LOOK_BACK, -1)
+    placed = scratch.keep(_mixed(met.select("mark", "key").join(groups, "mark", "left")
+                                 .withColumn("component", F.coalesce("component", "mark"))).drop("crowd")
+                          .withColumn("before", F.collect_list("key").over(earlier)), "placed")
+    scratch.empty("met")
+    across = overlapping(_across(placed, traits, percent, scratch), "links-across")
+    scratch.empty("placed", "pairs", "wanted", *(f"found-{i}" for i in range(1, MOST_SHARED + 1)))
+    return first.unionByName(across)
 
 
 def _all(parts: list[DataFrame]) -> DataFrame:
@@ -199,41 +211,44 @@ def _mixed(placed: DataFrame) -> DataFrame:
     return placed.join(crowds.where("crowd > 1"), "key")
 
 
-def _across(placed: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+def _across(placed: DataFrame, traits: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs of different components that share enough of their prefixes.
 
-    ``placed`` has the ``mark`` and ``component`` under each ``key``. Where many
-    components meet, it is estimated how many pairs would be left if a further
-    common shingle were asked for; if that is fewer, keys are combined with each
-    further shingle of the document.
+    ``placed`` has the ``mark`` and ``component`` under each ``key``, and the few
+    keys ``before`` it in the document. Where many components meet, it is
+    estimated how many pairs would be left if a further common shingle were
+    asked for; if that is fewer, keys are combined with each further shingle of
+    the document.
     """
-    tokens = placed.select("mark", F.col("key").alias("more"))
-    prefixes = stored(tokens.groupBy("mark").agg(F.collect_list("more").alias("prefix")), "prefixes")
+    further = placed.select("mark", F.col("key").alias("more"), F.col("before").alias("more_before"))
     held, found = _mixed(placed.withColumn("last", F.col("key"))), []
     for shared in range(1, MOST_SHARED + 1):
-        held = stored(held, "held")
+        held = scratch.keep(held, "held")
         deeper = None
         if shared < MOST_SHARED:
-            longer = stored(_mixed(
+            longer = scratch.keep(_mixed(
                 held.where(F.col("crowd") > CROWD).select("mark", "component", "last", F.col("key").alias("above"))
-                .join(tokens, "mark").where("more > last")
+                .join(further, "mark").where("more > last")
                 .select("mark", "component", F.xxhash64("above", "more").alias("key"), F.col("more").alias("last"),
-                        "above")), "longer")
+                        F.col("more_before").alias("before"), "above")), "longer")
             left = (longer.select("above", "key", "crowd").distinct().groupBy("above")
                     .agg(F.sum(F.col("crowd") * F.col("crowd")).alias("left")))
             crowds = held.where(F.col("crowd") > CROWD).select("key", "crowd").distinct()
-            deeper = stored(crowds.join(left, F.col("key") == F.col("above"), "left")
-                            .where(F.coalesce("left", F.lit(0)) < F.col("crowd") * F.col("crowd")).select("key"), "deeper")
+            deeper = scratch.keep(crowds.join(left, F.col("key") == F.col("above"), "left")
+                                  .where(F.coalesce("left", F.lit(0)) < F.col("crowd") * F.col("crowd")).select("key"),
+                                  "deeper")
         now = held if deeper is None else held.join(deeper, "key", "left_anti")
-        known = now.select("mark", "key", "component", "last").join(traits, "mark").join(prefixes, "mark")
+        known = now.select("mark", "key", "component", "before").join(traits, "mark")
         a, b = (known.toDF(*(x if x == "key" else f"{x}_{side}" for x in known.columns)) for side in "ab")
-        # A pair is taken only under the first shingles that it has in common.
-        both = F.array_sort(F.array_intersect("prefix_a", "prefix_b"))
-        found.append(a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & _may_overlap(percent)
-                                            & (F.get(both, F.lit(shared - 1)) == F.col("last_a"))).select(F.col("mark_a").alias("a"), F.col("mark_b").alias("b")))
+        # A pair that has more shingles in common before this one is taken under an earlier key.
+        met_before = F.size(F.array_intersect("before_a", "before_b")) >= shared
+        pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & _may_overlap(percent) & ~met_before)
+        found.append(scratch.keep(pairs.select(F.col("mark_a").alias("a"), F.col("mark_b").alias("b")).distinct(),
+                                  f"found-{shared}"))
         if deeper is None or deeper.isEmpty():
             break
         held = longer.join(deeper.select(F.col("key").alias("above")), "above", "left_semi").drop("above")
+    scratch.empty("held", "longer", "deeper")
     return _all(found).distinct()
 
 
@@ -250,13 +265,13 @@ def _may_overlap(percent: int) -> Column:
         different * (100 + percent) <= (100 - percent) * (a + b))
 
 
-def _whole_sets(rows: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray,
-                words: int) -> DataFrame:
+def _whole_sets(rows: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray, words: int,
+                scratch: Scratch) -> DataFrame:
     """The whole shingle sets of the classes in ``pairs``, built again from one text each.
 
     A bit map of fixed size leaves out most other texts before they are read.
     """
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+    wanted = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
                     .join(classes.select("mark", "row_key"), "mark"), "wanted")
     places = wanted.select((F.pmod("row_key", F.lit(FILTER_BITS)) + 1).alias("bit"))
     bits = np.zeros(FILTER_BITS, bool)

@@ -18,6 +18,7 @@ texts are counted chunk by chunk and combined pairwise.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -33,9 +34,11 @@ SPACE = "▁"  # how the vocabulary writes a space
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters that are counted as one chunk.
 CHUNK = 1 << 16
-#: Compiled states and counted units that one worker keeps.
+#: Compiled states that one worker keeps, and bytes of counted units.
 KEPT_STATES = 150_000
-KEPT_UNITS = 400_000
+CACHE_BYTES = 48 << 20
+#: Longer units hardly ever repeat, so their counts are not kept.
+LONGEST_KEPT = 100
 NEVER = float("-inf")
 
 
@@ -63,6 +66,7 @@ class TokenCounter:
                       if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.beginnings = {x[:i] for x in self.score for i in range(1, len(x))}
         self.units: dict[str, int] = {}
+        self.held = 0
         self.edges: dict[tuple[str, bool], list[str] | None] = {}
         self._restart()
 
@@ -154,9 +158,12 @@ class TokenCounter:
                 step = self.steps[state].get(char) or self._compile(state, char)
                 state = step[0]
                 found += step[1]
-            if len(self.units) > KEPT_UNITS:
-                self.units.clear()
-            self.units[unit] = found
+            if len(unit) <= LONGEST_KEPT:
+                self.held += sys.getsizeof(unit) + 100
+                if self.held > CACHE_BYTES:
+                    self.units.clear()
+                    self.held = 0
+                self.units[unit] = found
         return found
 
     def chunk(self, text: str) -> ChunkCount:

@@ -13,8 +13,10 @@ import re
 from array import array
 from functools import lru_cache
 
-#: Encoded units kept by one worker, about 200 bytes each.
-CACHED_UNITS = 600_000
+#: Bytes of encoded units kept by one worker, and what a unit takes besides its text and ids.
+CACHE_BYTES, UNIT_BYTES = 48 << 20, 200
+#: Longer units hardly ever repeat, so their ids are not kept.
+LONGEST_KEPT = 200
 
 #: White space beyond ASCII; texts that hold it are encoded as a whole.
 OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
@@ -27,10 +29,11 @@ MARKS = ".,;:!?)*#$%&"
 BEYOND_LATIN = "\u0250"
 
 
-class UnitEncoder:
-    """Ids of texts as little-endian unsigned 32-bit bytes."""
+class UnitEncoder(dict):
+    """Ids of texts as little-endian unsigned 32-bit bytes; holds those of the units met of late."""
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -40,30 +43,34 @@ class UnitEncoder:
         self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.model = self.tokenizer.model
         self.byte_names = _byte_names()
-        self.cache: dict[bytes, bytes] = {}
+        self.held = 0
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text, without begin or end ids."""
-        units = [self._units(text) for text in batch]
-        cache = self.cache
-        missing = set().union(*units).difference(cache)
-        if len(cache) + len(missing) > CACHED_UNITS:
-            cache.clear()
-            missing = set().union(*units)
-        mixed = []
-        for unit in missing:
-            text = unit.decode()
-            word = text.rstrip(MARKS)
-            letters = word[1:] if self.keeps_space and word[:1] == " " else word
-            if letters.isalpha() and (letters.isascii() or max(letters) < BEYOND_LATIN):
-                ids = cache.get(word.encode()) or self._merged(word)
-                cache[unit] = ids + self._merged(text[len(word):]) if word != text else ids
-            else:
-                mixed.append(unit)
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in mixed],
-                                                 add_special_tokens=False)
-        cache.update((unit, array("I", x.ids).tobytes()) for unit, x in zip(mixed, found))
-        return [b"".join(map(cache.__getitem__, x)) for x in units]
+        return [b"".join(map(self.__getitem__, self._units(text))) for text in batch]
+
+    def __missing__(self, unit: bytes) -> bytes:
+        text = unit.decode()
+        word = text.rstrip(MARKS)
+        letters = word[1:] if self.keeps_space and word[:1] == " " else word
+        if not (letters.isalpha() and self._merges_whole(letters)):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif word != text:
+            ids = self[word.encode()] + self._merged(text[len(word):])
+        else:
+            ids = self._merged(word)
+        if len(unit) <= LONGEST_KEPT:
+            self.held += len(unit) + len(ids) + UNIT_BYTES
+            if self.held > CACHE_BYTES:
+                self.clear()
+                self.held = len(unit) + len(ids) + UNIT_BYTES
+            self[unit] = ids
+        return ids
+
+    def _merges_whole(self, letters: str) -> bool:
+        """Whether normalizing leaves these letters as they are, or one for one in lower case."""
+        return letters.isascii() or max(letters) < BEYOND_LATIN and (
+            not self.lowers or len(letters.lower()) == len(letters))
 
     def _merged(self, text: str) -> bytes:
         """Letters alone, or marks alone, are a single word to the tokenizer: merge them directly."""

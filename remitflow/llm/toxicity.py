@@ -28,8 +28,6 @@ from remitflow.llm.common import stored, texts
 
 #: Labelled documents that the word scores are learned from, at most.
 LEARNING_DOCUMENTS = 60_000
-#: Word scores kept, at most: those with the most evidence.
-KEPT_SCORES = 50_000
 #: Letters of the stems that a word falls back to, longest first.
 STEMS = (7, 5)
 PRIOR = 2.0
@@ -79,7 +77,8 @@ def passages(scores: list[tuple[int, float]], rest: float) -> list[Passage]:
     Words between them score ``rest``, which is below zero. The passages are
     disjoint and in order.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum at end
+    # Start, end, sum before, sum at end, and the nearest earlier passage that starts lower.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in scores:
         total += rest * (place - last - 1)
@@ -88,17 +87,17 @@ def passages(scores: list[tuple[int, float]], rest: float) -> list[Passage]:
         if score <= 0:
             continue
         start, low = place, before
-        while found:
+        while True:
             # The nearest earlier passage that starts lower can only be joined if it ends lower.
             j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
                 break
             start, low = found[j][0], found[j][2]
             del found[j:]
-        found.append((start, place + 1, low, total))
-    return [Passage(a, b, high - low) for a, b, low, high in found]
+        found.append((start, place + 1, low, total, j))
+    return [Passage(a, b, high - low) for a, b, low, high, _ in found]
 
 
 class Scorer:
@@ -178,7 +177,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = total.toxic / (total.toxic + total.clean)
     often = (counted.where((F.col("toxic_docs") >= LEAST_TOXIC) & (F.col("name") != ""))
              .where(F.col("toxic") > share * (F.col("toxic") + F.col("clean")))
-             .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "name").limit(KEPT_SCORES).collect())
+             .collect())  # no more words than the sample of LEARNING_DOCUMENTS texts can hold
     return calibrated(rows, _scores({x.name: (x.toxic, x.clean) for x in often},
                                     total.toxic, total.clean))
 
