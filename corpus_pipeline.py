@@ -15,9 +15,14 @@ from remitflow.llm.common import read_table, stored
 from remitflow.llm.jobs import vocabulary
 
 
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage reads, and each whole row, safe from columns that the stage adds."""
+    return docs.select(*needed, F.struct(*docs.columns).alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.judge_quality(docs).where("kept").select(*docs.columns)
+    return quality_rules.judge_quality(_packed(docs, "text")).where("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,13 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id."""
-    return shingle_join.without_copies(docs)
+    return shingle_join.without_copies(_packed(docs, "doc_id", "text")).select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and draw documents so that the sources meet their target weights."""
-    mixed = mixing.mix_sources(docs, quality=mixing.text_quality())
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    mixed = mixing.mix_sources(_packed(docs, "doc_id", "text", "source"), quality=mixing.text_quality())
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
