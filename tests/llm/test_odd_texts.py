@@ -63,8 +63,8 @@ def test_document_columns_pass_all_stages_unchanged(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, documents, str(tmp_path))
         assert kept.columns == documents.columns, name
-        got = {tuple(r) for r in kept.collect()}
-        assert got and got <= {tuple(r) for r in documents.collect()}, name
+        got = {str(r) for r in kept.collect()}
+        assert got and got <= {str(r) for r in documents.collect()}, name
 
 
 def test_a_very_long_document_is_linked_to_its_near_copy(spark):
