@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.plans import (analyses, build, checks, exchange, history, insights, marts, metrics, monitoring,
-                             profiling, retention, scoring)
+                             payouts, profiling, retention, scoring)
 from remitflow.plans.model import RemittanceModel
 from remitflow.sources.extracts import load_extracts, read_market_rates
 from remitflow.sources.sinks import publish_view, scratch_path, stored, write_table
@@ -593,3 +593,22 @@ def sender_segment_history(spark, folder, idle_days: int = 30, output: str | Non
 def data_quality_rollup(spark, folder, period: str = "quarter"):
     m = _model(spark, folder)
     return marts.data_quality_rollup(m.fct_transfers, m.fct_payments, m.stg_disbursements, period)
+
+
+def provider_settlement(spark, folder):
+    m = _model(spark, folder)
+    return payouts.provider_settlement(m.stg_disbursements, m.stg_receipts)
+
+
+def unowed_payouts(spark, folder):
+    m = _model(spark, folder)
+    return payouts.unowed_payouts(m.stg_payments, m.payment_attempts)
+
+
+def provider_refunds_and_disputes(spark, folder):
+    m = _model(spark, folder)
+    return payouts.provider_refunds_and_disputes(m.fct_disbursements, m.fct_transfers)
+
+
+def structuring_alerts(spark, folder, limit_usd: int = 1000, hours: int = 24):
+    return monitoring.structuring_alerts(_model(spark, folder).stg_payments, limit_usd, hours)

@@ -1,4 +1,4 @@
-"""Operational watch: days on which a rate dropped, and how long payouts stay in each status."""
+"""Operational watch: days on which a rate dropped, how long payouts stay in each status, and split amounts."""
 
 from __future__ import annotations
 
@@ -70,6 +70,48 @@ def payout_time_in_status(raw_disbursements: DataFrame) -> DataFrame:
                     "avg_minutes", "longest_minutes"))
 
 
+def structuring_alerts(payments: DataFrame, limit_usd: int = 1000, hours: int = 24) -> DataFrame:
+    """Senders who split an amount of ``limit_usd`` or more into smaller payments within ``hours``.
+
+    Payments less than ``hours`` apart whose sum reaches the limit are a split,
+    and splits that share a payment are one case. Time is cut into blocks of
+    ``hours``: whether a split begins or goes on at a payment depends on its own
+    block and the next or previous one, so a busy sender's payments are spread
+    over many tasks. Only the number of cases per block is added up by sender.
+    """
+    width = hours * 3_600_000_000
+    times = (payments.where((F.col("status") == "SUCCESSFUL") & (F.col("amount_usd") > 0)
+                            & (F.col("amount_usd") < limit_usd) & F.col("user_id").isNotNull()
+                            & F.col("created_at").isNotNull())
+             .groupBy("user_id", F.unix_micros("created_at").alias("at"))
+             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_usd").alias("usd"))
+             .withColumn("block", F.floor(F.col("at") / width)))
+
+    def beside(rows: DataFrame, other: int, values: dict[str, Column], low: int, high: int) -> DataFrame:
+        """Add values over the rows from ``low`` to ``high`` microseconds away, some of them in another block."""
+        shown = rows.withColumn("seen_in", F.explode(F.array("block", F.col("block") + other)))
+        near = Window.partitionBy("user_id", "seen_in").orderBy("at").rangeBetween(low, high)
+        return (shown.withColumns({name: value.over(near) for name, value in values.items()})
+                .where("seen_in = block").drop("seen_in"))
+
+    ahead = beside(times, -1, {"usd_ahead": F.sum("usd"), "last_ahead": F.max("at")}, 0, width - 1)
+    splits = ahead.withColumn("reaches", F.when(F.col("usd_ahead") >= limit_usd, F.col("last_ahead")))
+    known = beside(splits, 1, {"reached": F.max("reaches")}, 1 - width, -1)
+    goes_on = F.coalesce(F.col("reached") >= F.col("at"), F.lit(False))
+    inside = (known.where(goes_on | F.col("reaches").isNotNull())
+              .withColumn("begins", F.when(goes_on, 0).otherwise(1)))
+    earlier = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (inside.groupBy("user_id", "block").agg(F.sum("begins").alias("begun"))
+              .select("user_id", "block", F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("before")))
+    so_far = Window.partitionBy("user_id", "block").orderBy("at")
+    cases = inside.withColumn("number", F.sum("begins").over(so_far)).join(blocks, ["user_id", "block"])
+    return (cases.groupBy("user_id", (F.col("before") + F.col("number")).alias("case"))
+            .agg(F.timestamp_micros(F.min("at")).alias("first_payment_at"),
+                 F.timestamp_micros(F.max("at")).alias("last_payment_at"),
+                 F.sum("payments").alias("payments_count"), F.sum("usd").cast("decimal(34,9)").alias("amount_usd"))
+            .drop("case"))
+
+
 #: Reference queries (DuckDB).
 DAILY_DROP_ALERTS_SQL = model_sql("""SELECT c.measure, c.name, c.date_day, c.cases, c.hits / c.cases AS rate,
        sum(b.hits) / sum(b.cases) AS baseline_rate,

@@ -7,7 +7,7 @@ import pytest
 from oracle import compare
 from remitflow import jobs
 from remitflow.plans import (analyses, checks, exchange, facts, history, insights, marts, metrics,
-                             monitoring, profiling, retention, staging)
+                             monitoring, payouts, profiling, retention, staging)
 
 CASES = {
     jobs.stage_payments: staging.STAGE_PAYMENTS_SQL,
@@ -49,6 +49,9 @@ CASES |= {
     jobs.corridor_speed_and_retention: retention.CORRIDOR_SPEED_AND_RETENTION_SQL,
     jobs.sender_segment_history: retention.SENDER_SEGMENT_HISTORY_SQL,
     jobs.data_quality_rollup: marts.DATA_QUALITY_ROLLUP_SQL,
+    jobs.provider_settlement: payouts.PROVIDER_SETTLEMENT_SQL,
+    jobs.unowed_payouts: payouts.UNOWED_PAYOUTS_SQL,
+    jobs.provider_refunds_and_disputes: payouts.PROVIDER_REFUNDS_AND_DISPUTES_SQL,
 }
 
 
