@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from handmade import hand_case
 from oracle import compare
 from remitflow.operators.ranking import ranked_running_total
 from remitflow.plans import history, insights, staging
@@ -105,3 +106,24 @@ def test_stuck_payouts_and_daily_volume_streams(spark, data_dir, scratch):
     volume = streaming.stream_daily_volume(spark, incoming, os.path.join(scratch, "v"),
                                            os.path.join(scratch, "vc"))
     assert not compare(volume, folder, insights.INSIGHT_SQL["streaming_daily_volume"])
+
+
+def test_daily_volume_goes_on_after_a_stopped_write(spark, scratch):
+    incoming, out = os.path.join(scratch, "in"), os.path.join(scratch, "v")
+    made = hand_case(spark)
+
+    def arrive(part, keep):
+        for name in ("payments", "receipts", "disbursements"):
+            _write_in_files(made.table(name).where(keep), os.path.join(scratch, part), name, 1)
+            os.makedirs(incoming, exist_ok=True)
+            os.replace(os.path.join(scratch, part, f"{name}-000.parquet"),
+                       os.path.join(incoming, f"{name}-{part}.parquet"))
+
+    arrive("0", "id NOT LIKE '%6' AND id NOT LIKE '%5'")
+    streaming.stream_daily_volume(spark, incoming, out, os.path.join(scratch, "vc"))
+    # What a stop during a write leaves behind: folders that were begun.
+    for name in ("payments", "receipts", "disbursements"):
+        os.makedirs(os.path.join(out, "contributions", f"extract={name}", "batch=1", "_temporary"))
+    arrive("1", "id LIKE '%6' OR id LIKE '%5'")
+    got = streaming.stream_daily_volume(spark, incoming, out, os.path.join(scratch, "vc"))
+    assert {(str(r["date_day"]), r["transfers_count"]) for r in got.collect()} == {("2026-01-10", 1), ("2026-02-05", 2)}
