@@ -89,12 +89,24 @@ def _in_order(found: np.ndarray, common: np.ndarray) -> np.ndarray:
     return found
 
 
-def _sketch(found: np.ndarray) -> np.ndarray:
-    """A parity bit for each of 512 hash classes; different bits prove different shingles."""
-    odd = np.bincount((found & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def _sketch(found: np.ndarray, bits: int = 64 * SKETCH_WORDS) -> np.ndarray:
+    """A parity bit for each of ``bits`` hash classes; different bits prove different shingles."""
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _fine_sketch(found: np.ndarray) -> bytes:
+    """A sketch that grows with the set, since 512 bits say little about a long text."""
+    return _sketch(found, max(64 * SKETCH_WORDS, 1 << len(found).bit_length())).tobytes()
+
+
+def _proven_different(a: bytes, b: bytes) -> int:
+    """How many different shingles two fine sketches prove; the longer one is folded to the shorter."""
+    short, long = sorted((a, b), key=len)
+    folded = np.bitwise_xor.reduce(np.frombuffer(long, np.uint64).reshape(-1, len(short) // 8))
+    return int(np.bitwise_count(folded ^ np.frombuffer(short, np.uint64)).sum())
+
+
 def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union.
 
@@ -150,15 +162,16 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("row_key"), pa.array([len(x) for x in sets], pa.int64()),
                 pa.array(list(map(_mark, sets)), pa.int64()),
-                pa.array([_sketch(x) for x in sets], pa.list_(pa.int64())), pa.array(prefix, pa.list_(pa.int64()))],
-                ["doc_id", "row_key", "n_shingles", "mark", "sketch", "prefix"])
+                pa.array([_sketch(x) for x in sets], pa.list_(pa.int64())),
+                pa.array(list(map(_fine_sketch, sets)), pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
+                ["doc_id", "row_key", "n_shingles", "mark", "sketch", "fine", "prefix"])
 
     scratch = Scratch(documents.sparkSession)
     measured = scratch.keep(rows.mapInArrow(measure, "doc_id bigint, row_key bigint, n_shingles bigint, mark bigint, "
-                                                     "sketch array<bigint>, prefix array<bigint>"), "shingles")
+                                                     "sketch array<bigint>, fine binary, prefix array<bigint>"), "shingles")
     # Equal sets are one class, named by its mark; one of its documents stands for it.
     classes = scratch.keep(measured.where("n_shingles > 0").groupBy("mark").agg(F.min(F.struct(
-        "row_key", F.col("n_shingles").alias("n"), "sketch", "prefix")).alias("one")).select("mark", "one.*"), "classes")
+        "row_key", F.col("n_shingles").alias("n"), "sketch", "fine", "prefix")).alias("one")).select("mark", "one.*"), "classes")
     marked = scratch.keep(measured.select("doc_id", "row_key", "n_shingles", "mark"), "marked")
     scratch.empty("shingles")
     same = scratch.keep(connected_components(_links(rows, classes, common, words, percent, scratch), "a", "b"), "same")
@@ -185,7 +198,7 @@ def _links(rows: DataFrame, classes: DataFrame, common: np.ndarray, words: int,
             .join(_side(traits, "a"), "a").join(_side(traits, "b"), "b").where(_may_overlap(percent)))
 
     def overlapping(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = scratch.keep(pairs.select("a", "b"), "pairs")
+        pairs = scratch.keep(_still_possible(pairs.select("a", "b"), classes, percent), "pairs")
         found = _overlapping(pairs, _whole_sets(rows, classes, pairs, common, words, scratch), percent)
         return scratch.keep(found, name)
 
@@ -265,6 +278,19 @@ def _may_overlap(percent: int) -> Column:
         different * (100 + percent) <= (100 - percent) * (a + b))
 
 
+def _still_possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that fine sketches do not rule out, so that few whole sets have to meet."""
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        different = np.fromiter(map(_proven_different, a, b), np.int64, len(a))
+        return pd.Series(different * (100 + percent) <= (100 - percent) * sizes.to_numpy())
+
+    a, b = (classes.select(F.col("mark").alias(x), F.col("n").alias(f"n_{x}"), F.col("fine").alias(f"fine_{x}"))
+            for x in "ab")
+    return (pairs.join(a, "a").join(b, "b").where(possible("fine_a", "fine_b", F.col("n_a") + F.col("n_b")))
+            .select("a", "b"))
+
+
 def _whole_sets(rows: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray, words: int,
                 scratch: Scratch) -> DataFrame:
     """The whole shingle sets of the classes in ``pairs``, built again from one text each.

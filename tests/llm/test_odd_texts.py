@@ -74,3 +74,13 @@ def test_a_very_long_document_is_linked_to_its_near_copy(spark):
     rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(reversed(words)))]
     linked = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert {r["doc_id"]: r["component_id"] for r in linked.collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_fine_sketches_never_rule_out_too_much():
+    rng = np.random.default_rng(5)
+    for size_a, size_b, shared in ((0, 0, 0), (3, 900, 2), (1_000, 1_100, 950), (5_000, 40_000, 10), (30_000, 33_000, 0)):
+        both = np.unique(rng.integers(0, 1 << 63, size_a + size_b, np.uint64))
+        a, b = both[:size_a], both[size_a - shared:]
+        proven = shingle_join._proven_different(shingle_join._fine_sketch(a), shingle_join._fine_sketch(b))
+        assert proven <= len(np.setxor1d(a, b))
+    assert proven > 0.2 * (len(a) + len(b))  # long texts with nothing in common are told apart
