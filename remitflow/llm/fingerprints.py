@@ -24,7 +24,7 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def phrases(text: str) -> list[str]:
-    """The distinct phrases of a text, in order; the last may end early."""
+    """The distinct phrases of a text, in any order; a last one that is already known adds nothing."""
     seen: set[str] = set()
     add, phrase = seen.add, ""
     for char in text:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ LEARNED_AT_ONCE = 24_000_000
 #: Words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 400_000
 CHUNK = 1 << 17
+#: One piece of a part's tables, with the bytes of each of its numbers.
+TABLE_PARTS = "part bigint, chunk int, width int, data binary"
+#: Tables added up by one task; more are added in further rounds.
+ADDED_AT_ONCE = 64
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -98,7 +103,11 @@ def _byte_counts(learned: DataFrame) -> np.ndarray:
 
 
 def _model(learned: DataFrame) -> mixing.TextModel:
-    """Learn from all texts, in parts whose tables are added up."""
+    """Learn from all texts, in parts whose tables are added up.
+
+    The number of parts grows with the corpus. Weights are averaged over all of
+    them, by their numbers of texts.
+    """
     counts = _byte_counts(learned)
     code = mixing.byte_code(counts)
 
@@ -109,28 +118,19 @@ def _model(learned: DataFrame) -> mixing.TextModel:
             n += batch.num_rows
         if n:
             flat = model.counts.ravel()
-            yield _chunks({-1: np.concatenate([(model.weights * n).ravel(), model.hits.ravel(),
-                                               model.total.ravel(), [n]])}
-                          | {i: flat[i:i + CHUNK] for i in range(0, len(flat), CHUNK)})
+            rest = np.concatenate([(model.weights * n).ravel(), model.hits.ravel(), model.total.ravel(), [n]])
+            yield _chunks(TaskContext.get().partitionId(),
+                          {-1: rest} | {i: flat[i:i + CHUNK] for i in range(0, len(flat), CHUNK)})
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, data in zip(batch.column("chunk").to_pylist(), batch.column("data").to_pylist()):
-                values = np.frombuffer(data, np.float64 if i < 0 else np.float32)
-                sums[i] = sums[i] + values if i in sums else values
-        if sums:
-            yield _chunks(sums)
-
-    schema = "chunk int, data binary"
-    parts = learned.coalesce(max(1, round(int(counts.sum()) / LEARNED_AT_ONCE))).mapInArrow(part, schema)
+    n_parts = max(1, round(int(counts.sum()) / LEARNED_AT_ONCE))
+    parts = learned.coalesce(n_parts).mapInArrow(part, TABLE_PARTS)
     model = mixing.new_model(code)
     # The tables have a fixed size, however large the corpus is.
-    for i, data in parts.repartition("chunk").mapInArrow(add, schema).toLocalIterator():
+    for i, data in _added(parts, n_parts).select("chunk", "data").toLocalIterator():
         if i >= 0:
-            model.counts.ravel()[i:i + CHUNK] = np.frombuffer(data, np.float32)
+            model.counts.ravel()[i:i + CHUNK] = np.frombuffer(data)
         else:
-            values = np.frombuffer(data, np.float64)
+            values = np.frombuffer(data)
             w, h = model.weights.size, model.hits.size
             model.weights[:] = (values[:w] / values[-1]).reshape(model.weights.shape)
             model.hits[:] = values[w:w + h].reshape(model.hits.shape)
@@ -138,10 +138,27 @@ def _model(learned: DataFrame) -> mixing.TextModel:
     return model
 
 
-def _chunks(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+def _chunks(part: int, chunks: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(parts), pa.int32()), pa.array([x.tobytes() for x in parts.values()], pa.binary())],
-        ["chunk", "data"])
+        [pa.array([part] * len(chunks), pa.int64()), pa.array(list(chunks), pa.int32()),
+         pa.array([x.itemsize for x in chunks.values()], pa.int32()),
+         pa.array([x.tobytes() for x in chunks.values()], pa.binary())], ["part", "chunk", "width", "data"])
+
+
+def _added(parts: DataFrame, n_parts: int) -> DataFrame:
+    """The sum of each chunk over all parts, in 64-bit numbers, a bounded number of parts at a time."""
+    def add(group: pa.Table) -> pa.Table:
+        part, chunk = group.column("part")[0].as_py(), group.column("chunk")[0].as_py()
+        total = 0.0
+        for width, data in zip(group.column("width").to_pylist(), group.column("data")):
+            total = total + np.frombuffer(data.as_buffer(), f"f{width}").astype(np.float64)
+        return pa.Table.from_batches([_chunks(part // ADDED_AT_ONCE, {chunk: total})])
+
+    while True:
+        parts = parts.groupBy("chunk", F.floor(F.col("part") / ADDED_AT_ONCE)).applyInArrow(add, TABLE_PARTS)
+        n_parts = -(-n_parts // ADDED_AT_ONCE)
+        if n_parts == 1:
+            return parts
 
 
 def _text_scores(rows: DataFrame, words: DataFrame, frequent: pa.Table, model: mixing.TextModel,

@@ -8,6 +8,7 @@ import types
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -177,6 +178,15 @@ def test_one_row_of_each_group_of_copies_stays(spark, empty):
     assert corpus_pipeline.drop_near_copies(spark, empty, "").count() == 0
 
 
+def plain_phrases(text):
+    """Cut off the shortest beginning that has not been cut off before, until nothing new is left."""
+    seen = set()
+    while ends := [i for i in range(1, len(text) + 1) if text[:i] not in seen][:1]:
+        seen.add(text[:ends[0]])
+        text = text[ends[0]:]
+    return seen
+
+
 def test_fingerprints_tell_alike_texts(spark, documents, rows, empty):
     marked = fingerprints.add_fingerprints(documents.select("doc_id", "text"), {"text": "fingerprint"}).collect()
     assert len(marked) == len(rows) and len({len(x.fingerprint) for x in marked}) == 1
@@ -186,7 +196,13 @@ def test_fingerprints_tell_alike_texts(spark, documents, rows, empty):
         (a, a), (a, a[:1500] + b[1500:]), (a, b), ("", ""))], "a string, b string")
     same, half, other, nothing = (x[0] for x in pairs.select(fingerprints.likeness("a", "b")).collect())
     assert same == nothing == 1 and same > half > other
-    assert fingerprints.phrases("aababcab") == fingerprints.phrases("aababcab")
+    for text in ("aababcab", a, "x", "漢漢字"):
+        smallest = {}
+        for phrase in plain_phrases(text):
+            value = xxhash.xxh64_intdigest(phrase)
+            smallest[value >> 57] = min(value, smallest.get(value >> 57, value))
+        filled = [next(smallest[(i + k) % 128] for k in range(128) if (i + k) % 128 in smallest) for i in range(128)]
+        assert fingerprints.fingerprint(text) == bytes(x & 255 for x in filled).hex()
     assert set(fingerprints.phrases("aababc")) == {"a", "ab", "abc"}
     assert fingerprints.add_fingerprints(empty, {"text": "f"}).count() == 0
 
@@ -226,6 +242,7 @@ def test_language_model_counts_and_beats_word_shares(spark, documents, rows, emp
 
 def test_language_model_reads_words_in_order(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LEARNED_AT_ONCE", 20_000)  # several parts
+    monkeypatch.setattr(language_model, "ADDED_AT_ONCE", 2)  # added up in several rounds
     rng = random.Random(3)
     ring = [f"{rng.choice('bdgkmt')}{i}o" for i in range(40)]  # each word is followed by the next
     table = [(i, " ".join(ring[(i + k) % 40] for k in range(60))) for i in range(300)]
@@ -239,6 +256,14 @@ def test_language_model_reads_words_in_order(spark, monkeypatch):
     assert got[1000].bits_per_byte == pytest.approx(-got[1000].score / np.log10(2) / got[1000].n_bytes)
 
 
+def test_tables_of_many_parts_add_up(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "ADDED_AT_ONCE", 3)
+    tables = [(i, c, 4, np.full(5, (1 << 24) - i, np.float32).tobytes()) for i in range(11) for c in range(2)]
+    got = language_model._added(spark.createDataFrame(tables, language_model.TABLE_PARTS), 11).collect()
+    assert sorted(x.chunk for x in got) == [0, 1]
+    assert all((np.frombuffer(x.data) == 11 * (1 << 24) - 55).all() for x in got)
+
+
 def test_toxic_passages_are_learned_and_found(spark, empty):
     rng = random.Random(2)
     calm, rude = [f"calm{i}" for i in range(200)], ["grobian", "lumpin", "schuftel"]  # invented insults
