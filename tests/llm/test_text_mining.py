@@ -41,6 +41,19 @@ def test_frames_are_found_where_nothing_is_declared(spark):
     assert got == {i: f"{i} own words, {i * 7}" for i in range(6)}
 
 
+def test_frames_are_found_across_the_groups_of_a_large_host(spark, monkeypatch):
+    frame = "Welcome to the site of everything that you never wanted to know"
+    shared = "Only two of all the pages of this site hold this one sentence"
+    rows = [(i, f"http://b.example/{i}", f"<div>{frame}</div><p>{i} own words</p><p>{shared if i < 2 else i}", None)
+            for i in range(12)]
+    rows += [(i, f"http://c.example/{i}", f"<div>{frame}</div><p>{i} own words</p>", None) for i in range(20, 22)]
+    rows += [(30, "http://b.example/30", f"<div>{shared}</div><article>Declared</article>", None)]
+    whole = texts_of(spark, rows)
+    assert whole[0] == "0 own words" and whole[5] == "5 own words 5" and whole[20] == f"{frame} 20 own words"
+    monkeypatch.setattr(main_text, "GROUP_BYTES", 100)  # about one page in each group
+    assert texts_of(spark, rows) == whole
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "x", "", None), (None, "http://c", "no markup at all", None),
             (3, "http://c", "<p>unclosed <b>tags &amp", None), (3, "http://c", "<p>unclosed <b>tags &amp", None),
