@@ -14,6 +14,7 @@ from remitflow.plans.model import RemittanceModel
 from remitflow.session import checkpoint_dir
 from remitflow.sources.extracts import Extracts
 from remitflow.sources.schemas import SCHEMAS
+from remitflow.sources.sinks import write_table
 from remitflow.streaming.state import latest_versions_stream, read_current, write_batches
 
 
@@ -108,8 +109,8 @@ def stream_daily_volume(spark: SparkSession, folder: str, output: str,
 
     Each micro-batch lands in its extract's raw table, one folder per batch,
     so a replayed batch rewrites its own folder. The batch names the payments
-    it can change: its payments, the payments of its receipts, or the
-    payments whose receipts name its payouts. Only those payments are
+    it can change: its payments, or the payments of its receipts. Payouts land
+    too, but change none of what is summed. Only the payments named are
     re-modeled from everything landed so far, and their transfer rows (day,
     corridor, amount, successful or not; a payment without a transfer gets a
     row that does not count) are appended to a contributions table under a
@@ -125,63 +126,67 @@ def stream_daily_volume(spark: SparkSession, folder: str, output: str,
     contributions = os.path.join(output, "contributions")
     totals = os.path.join(output, "totals")
 
-    def read_landed(name: str) -> DataFrame:
+    def read_landed(name: str, but: int | None = None) -> DataFrame | None:
+        """What has landed of an extract, without one of its batches if so asked; None if that is nothing."""
         table = _read_if_there(spark, landed[name])
-        if table is None:
-            return spark.createDataFrame([], SCHEMAS[name])
-        return table.select(*SCHEMAS[name].fieldNames())
-
-    def touched(name: str, batch: DataFrame) -> DataFrame:
-        if name == "payments":
-            ids = batch.select(F.col("id").alias("payment_id"))
-        elif name == "receipts":
-            # A newer version of a receipt may name another payment; the
-            # payment it named before must be re-modeled too.
-            earlier = read_landed("receipts").join(batch.select("id"), "id", "left_semi")
-            ids = batch.select("payment_id").unionByName(earlier.select("payment_id"))
-        else:
-            payouts = batch.select(F.col("id").alias("disbursement_id"))
-            ids = read_landed("receipts").join(payouts, "disbursement_id", "left_semi").select("payment_id")
-        return ids.filter(F.col("payment_id").isNotNull()).distinct()
+        if table is not None and but is not None:
+            table = table.where(F.col("batch") != but)
+            table = None if table.isEmpty() else table
+        return None if table is None else table.select(*SCHEMAS[name].fieldNames())
 
     def refresh_totals() -> None:
         changes = _read_if_there(spark, contributions)
         if changes is None:
             return
         latest = latest_by_key(changes, ["payment_id"], ["seq"])
-        _totals(latest).write.mode("overwrite").parquet(totals)
+        write_table(_totals(latest), totals)
 
     for name in names:
         def sink(batch: DataFrame, batch_id: int, name: str = name) -> None:
-            batch.write.mode("overwrite").parquet(os.path.join(landed[name], f"batch={batch_id}"))
-            ids = touched(name, spark.read.parquet(os.path.join(landed[name], f"batch={batch_id}")))
-            ids = ids.checkpoint()
-            pay = read_landed("payments").join(ids.withColumnRenamed("payment_id", "id"), "id", "left_semi")
-            # Every version of every receipt that ever named a touched payment,
-            # so staging sees the newest version even if it names another one.
-            named = read_landed("receipts").join(ids, "payment_id", "left_semi").select("id")
-            rec = read_landed("receipts").join(named, "id", "left_semi")
-            dis = read_landed("disbursements").join(
-                rec.select(F.col("disbursement_id").alias("id")).filter(F.col("id").isNotNull()),
-                "id", "left_semi")
-            model = RemittanceModel(spark, Extracts(pay, rec, dis))
+            path = write_table(batch, os.path.join(landed[name], f"batch={batch_id}"))
+            if name == "disbursements":
+                return
+            arrived = spark.read.schema(SCHEMAS[name]).parquet(path)
+            pay, rec = read_landed("payments"), read_landed("receipts")
+            if name == "payments":
+                ids = arrived.select(F.col("id").alias("payment_id"))
+            else:
+                ids = arrived.select("payment_id")
+                earlier = read_landed("receipts", but=batch_id)
+                if earlier is not None:
+                    # A newer version of a receipt may name another payment; the
+                    # payment it named before must be re-modeled too.
+                    ids = ids.unionByName(earlier.join(arrived.select("id"), "id", "left_semi").select("payment_id"))
+            ids = ids.filter(F.col("payment_id").isNotNull()).distinct()
+            if pay is not None:
+                pay = pay.join(ids.withColumnRenamed("payment_id", "id"), "id", "left_semi")
+            if rec is not None and (name == "payments" or earlier is not None):
+                # Every version of every receipt that ever named a touched payment,
+                # so staging sees the newest version even if it names another one.
+                named = rec.join(ids, "payment_id", "left_semi").select("id")
+                rec = rec.join(named, "id", "left_semi")
+            # Spark leaves out joins with a table that can have no rows.
+            none = {n: spark.createDataFrame([], SCHEMAS[n]).where(F.lit(False)) for n in names}
+            model = RemittanceModel(spark, Extracts(none["payments"] if pay is None else pay,
+                                                    none["receipts"] if rec is None else rec, none["disbursements"]))
             # Payments that no longer form a transfer get a row that does not count.
             rows = ids.join(_transfer_contributions(model), "payment_id", "left").select(
                 "payment_id", "date_day", "corridor_name", "payment_amount_usd",
                 F.coalesce(F.col("counts"), F.lit(False)).alias("counts"))
             # A batch repeated after a stop replaces what it had begun to write.
-            earlier = _read_if_there(spark, contributions)
+            summed = _read_if_there(spark, contributions)
             last = 0
-            if earlier is not None:
-                others = earlier.where((F.col("extract") != name) | (F.col("batch") != batch_id))
+            if summed is not None:
+                others = summed.where((F.col("extract") != name) | (F.col("batch") != batch_id))
                 last = others.agg(F.max("seq")).first()[0] or 0
-            rows.withColumn("seq", F.lit(last + 1)).write.mode("overwrite").parquet(
-                os.path.join(contributions, f"extract={name}", f"batch={batch_id}"))
+            if not last:
+                rows = rows.where("counts")  # there is no earlier row to replace
+            write_table(rows.withColumn("seq", F.lit(last + 1)),
+                        os.path.join(contributions, f"extract={name}", f"batch={batch_id}"))
             refresh_totals()
 
         stream = extract_stream(spark, name, folder)
         (stream.writeStream.foreachBatch(sink).trigger(availableNow=True)
          .option("checkpointLocation", os.path.join(checkpoint, name)).start()
          .awaitTermination())
-    refresh_totals()
     return spark.read.parquet(totals)

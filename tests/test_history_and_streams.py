@@ -108,6 +108,15 @@ def test_stuck_payouts_and_daily_volume_streams(spark, data_dir, scratch):
     assert not compare(volume, folder, insights.INSIGHT_SQL["streaming_daily_volume"])
 
 
+def test_daily_volume_keeps_one_row_for_each_transfer(spark, scratch):
+    made, incoming, out = hand_case(spark), os.path.join(scratch, "in"), os.path.join(scratch, "v")
+    for name in ("payments", "receipts", "disbursements"):
+        _write_in_files(made.table(name), incoming, name, 1)
+    volume = streaming.stream_daily_volume(spark, incoming, out, os.path.join(scratch, "vc"))
+    kept = spark.read.parquet(os.path.join(out, "contributions"))
+    assert kept.count() == volume.agg({"transfers_count": "sum"}).first()[0] > 0
+
+
 def test_daily_volume_goes_on_after_a_stopped_write(spark, scratch):
     incoming, out = os.path.join(scratch, "in"), os.path.join(scratch, "v")
     made = hand_case(spark)
