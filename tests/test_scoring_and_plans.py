@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from handmade import hand_case
 from remitflow.plans import analyses, metrics, scoring
 from remitflow.plans.model import RemittanceModel
 
@@ -101,3 +102,10 @@ def test_payout_marts_skip_free_text(model):
     plan = model.mart_payout_performance._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan" in line and "disbursements" in line]
     assert scans and all("provider_status" not in line.split("ReadSchema")[1] for line in scans)
+
+
+def test_transfers_take_payouts_from_stored_attempts(spark):
+    plain, stored = (RemittanceModel(spark, hand_case(spark)) for _ in range(2))
+    stored.replace("payment_attempts", stored.payment_attempts.checkpoint())
+    assert stored.transfers._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert sorted(map(str, stored.transfers.collect())) == sorted(map(str, plain.transfers.collect())) != []
