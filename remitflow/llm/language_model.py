@@ -87,28 +87,28 @@ def _vocabulary(learned: DataFrame) -> DataFrame:
     return learned.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _byte_counts(learned: DataFrame) -> np.ndarray:
-    """How often each byte occurs; every text has one end."""
+def _pair_counts(learned: DataFrame) -> np.ndarray:
+    """How often each byte follows each other, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(256, np.int64)
+        found = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for text in texts(batch):
-                found += np.bincount(np.frombuffer(text.encode() + mixing.END, np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(found)], ["byte", "n"])
+            found += mixing.pair_counts(texts(batch))
+        met = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(found[met])], ["pair", "n"])
 
-    counts = np.zeros(256, np.int64)
-    for byte, n in learned.mapInArrow(count, "byte bigint, n bigint").groupBy("byte").agg(F.sum("n")).collect():
-        counts[byte] = n
+    counts = np.zeros(1 << 16, np.int64)
+    for pair, n in learned.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        counts[pair] = n
     return counts
 
 
-def _model(learned: DataFrame) -> mixing.TextModel:
+def _model(learned: DataFrame) -> mixing.Reader:
     """Learn from all texts, in parts whose tables are added up.
 
     The number of parts grows with the corpus. Weights are averaged over all of
     them, by their numbers of texts.
     """
-    counts = _byte_counts(learned)
+    counts = _pair_counts(learned)
     code = mixing.byte_code(counts)
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +135,7 @@ def _model(learned: DataFrame) -> mixing.TextModel:
             model.weights[:] = (values[:w] / values[-1]).reshape(model.weights.shape)
             model.hits[:] = values[w:w + h].reshape(model.hits.shape)
             model.total[:] = values[w + h:-1].reshape(model.hits.shape)
-    return model
+    return mixing.reader(model)
 
 
 def _chunks(part: int, chunks: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -161,7 +161,7 @@ def _added(parts: DataFrame, n_parts: int) -> DataFrame:
             return parts
 
 
-def _text_scores(rows: DataFrame, words: DataFrame, frequent: pa.Table, model: mixing.TextModel,
+def _text_scores(rows: DataFrame, words: DataFrame, frequent: pa.Table, model: mixing.Reader,
                  n: int, room: float) -> DataFrame:
     """Read each text with the model, and add up the shares of its words."""
     names = frequent.column("word").to_pylist()

@@ -1,14 +1,16 @@
 """How likely a text is, bit by bit: predictors mixed online by gated weights.
 
-A text is its UTF-8 bytes and an end, each in a prefix code that gives common
-bytes few bits. For each bit several predictors look up how often it was 0 and 1
-after the same last 2, 4 or 6 bytes, whatever words they belong to, after the
+A text is its UTF-8 bytes and an end. Each byte is written in a prefix code that
+depends on the byte before and gives likely successors few bits, so that few bits
+have to be predicted. For each bit several predictors look up how often it was 0
+and 1 after the same last 3 or 5 bytes, whatever words they belong to, after the
 same beginning of the word, and after the same beginning and the word before.
-Counts lie in a table of fixed size, addressed by a hash of context and code bits
-so far. Predictions are added on the logistic scale, with weights from a set that
-a gate picks by how often the word's beginning was seen. Every batch is predicted
-before it is learned from, and the weights follow the errors. A last table
-corrects the mixed prediction by what really followed predictions like it.
+Counts lie in a table of fixed size, addressed by a hash of the context and the
+code bits so far; the first bits of a byte lie side by side. Predictions are added
+on the logistic scale, with weights from a set that a gate picks by how often the
+word's beginning was seen. Every batch is predicted before it is learned from, and
+the weights follow the errors. A last table corrects the mixed prediction by what
+really followed predictions like it.
 
 Tables and weights learned on different texts are combined by adding counts and
 averaging weights.
@@ -23,46 +25,72 @@ from typing import NamedTuple
 import numpy as np
 
 END = b"\xff"  # closes a text; UTF-8 has no such byte
-ORDERS = (2, 4, 6)  # bytes of context; two predictors that follow words come after them
-TABLE_BITS = (16, 19, 20, 20, 20)
-STARTS = np.concatenate([[0], np.cumsum([1 << b for b in TABLE_BITS])]).astype(np.int64)
+BEFORE = END * 8  # what comes before a text; longer than any byte context
+TABLE_BITS = (18, 20, 20, 20)  # last 3 bytes, last 5, beginning of the word, that and the word before
+NODES = 512  # slots that the code bits of one byte are spread over
+STARTS = np.concatenate([[0], np.cumsum([(1 << b) + NODES for b in TABLE_BITS])]).astype(np.uint32)
 SLOTS = int(STARTS[-1])
-GATED_BY = len(ORDERS)  # the predictor that knows the beginning of the word
+GATED_BY = 2  # the predictor that knows the beginning of the word
 GATES = 8
 LEVELS = 33  # of the last table, from -12 to 12 on the logistic scale
 BATCH = 1 << 15  # bytes predicted at once; a longer text is read in pieces
 LEAD = 64  # bytes before a piece that still count as its context
 PRIOR = np.float32(0.1)
-MIX, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+MIX, TURN = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c" + END))
+LETTER = np.where(SPACE, 0, np.frombuffer(bytes(range(256)).lower(), np.uint8) + 1).astype(np.uint32)
+BREAK = np.where(SPACE, (np.arange(256) + 1) * 40503, 0).astype(np.uint32)
 
 
-def byte_code(counts: np.ndarray) -> list[str]:
-    """A prefix code for all 256 bytes in which common bytes are short."""
-    heap = [(int(n) + 1, b, (b,)) for b, n in enumerate(counts)]
-    heapq.heapify(heap)
-    code = [""] * 256
-    while len(heap) > 1:
-        (n, _, a), (m, tie, b) = heapq.heappop(heap), heapq.heappop(heap)
-        for bit, side in (("0", a), ("1", b)):
-            for x in side:
-                code[x] = bit + code[x]
-        heapq.heappush(heap, (n + m, tie, a + b))
-    return code
+class Code(NamedTuple):
+    """Code bits, after a leading 1, and their number, by 256 * byte before + byte."""
+
+    value: np.ndarray
+    length: np.ndarray
+
+
+def pair_counts(texts: list[str]) -> np.ndarray:
+    """How often each byte follows each other, at 256 * byte before + byte; an end comes before each text."""
+    counts = np.zeros(1 << 16, np.int64)
+    for pieces, leads, _ in _batches(texts):
+        before = pieces[0][leads[0] - 1:leads[0]]
+        raw = np.frombuffer(before + b"".join(x[n:] for x, n in zip(pieces, leads)), np.uint8).astype(np.int64)
+        counts += np.bincount(raw[:-1] * 256 + raw[1:], minlength=1 << 16)
+    return counts
+
+
+def byte_code(pairs: np.ndarray) -> Code:
+    """For each byte before, a prefix code for all 256 bytes in which likely ones are short."""
+    value, length = np.zeros((256, 256), np.uint32), np.zeros((256, 256), np.int64)
+    for before, counts in enumerate(pairs.reshape(256, 256)):
+        least = int(counts.sum()) // 4096 + 1  # no code gets longer than 32 bits
+        heap = [(n + least, byte) for byte, n in enumerate(counts.tolist())]
+        heapq.heapify(heap)
+        joined = []
+        while len(heap) > 1:
+            (n, a), (m, b) = heapq.heappop(heap), heapq.heappop(heap)
+            heapq.heappush(heap, (n + m, 256 + len(joined)))
+            joined.append((a, b))
+        codes = {255 + len(joined): (1, 0)}
+        for i in reversed(range(len(joined))):
+            bits, n = codes[256 + i]
+            codes |= {x: (2 * bits + bit, n + 1) for bit, x in enumerate(joined[i])}
+        for byte in range(256):
+            value[before, byte], length[before, byte] = codes[byte]
+    return Code(value.ravel(), length.ravel())
 
 
 class TextModel(NamedTuple):
     """Counts of zeros and ones by slot, mixing weights, and the last table."""
 
-    code: list[str]
+    code: Code
     counts: np.ndarray
     weights: np.ndarray
     hits: np.ndarray
     total: np.ndarray
 
 
-def new_model(code: list[str]) -> TextModel:
+def new_model(code: Code) -> TextModel:
     """A model that has seen nothing: equal weights, and no correction."""
     centre = 1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS)))
     return TextModel(code, np.zeros((SLOTS, 2), np.float32), np.full((GATES, len(TABLE_BITS)), 0.3),
@@ -73,8 +101,8 @@ def _batches(texts: list[str]) -> Iterator[tuple[list[bytes], list[int], list[in
     """Pieces of texts, how many bytes of each are only context, and whose they are."""
     pieces, leads, owners, size = [], [], [], 0
     for owner, text in enumerate(texts):
-        data = text.encode() + END
-        for at in range(0, len(data), BATCH):
+        data = BEFORE + text.encode() + END
+        for at in range(len(BEFORE), len(data), BATCH):
             lead = min(at, LEAD)
             pieces.append(data[at - lead:at + BATCH])
             leads.append(lead)
@@ -87,86 +115,87 @@ def _batches(texts: list[str]) -> Iterator[tuple[list[bytes], list[int], list[in
         yield pieces, leads, owners
 
 
-def _contexts(raw: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of what comes before each byte in its piece, by predictor."""
-    at = np.arange(len(raw))
-    start = np.repeat(first, sizes)
-    data = raw.astype(np.uint64) + np.uint64(1)
-    contexts = np.zeros((len(TABLE_BITS), len(raw)), np.uint64)
-    for k, order in enumerate(ORDERS):
-        for back in range(order, 0, -1):
-            contexts[k] *= MIX
-            contexts[k, back:] += np.where(at[back:] - start[back:] >= back, data[:-back], np.uint64(0))
+def _contexts(raw: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """By predictor, the first slot for what comes before each byte; pieces start at ``first``."""
+    data = raw.astype(np.uint32)
+    three, five = np.zeros((2, len(raw)), np.uint32)
+    for back in (1, 2, 3):
+        three[back:] |= data[:-back] << (8 * back - 8)
+    five[3:] = (three[:-3] & 0xFFFF) * MIX
+    five += three * TURN
     # Earlier bytes of a word, each scaled by its place, add up to a hash of its beginning.
     opens = np.zeros(len(raw), bool)
+    opens[1:] = SPACE[raw[:-1]] & ~SPACE[raw[1:]]
     opens[first] = True
-    opens[1:] |= SPACE[raw[:-1]] & ~SPACE[raw[1:]]
     words = np.flatnonzero(opens)
-    word = np.cumsum(opens) - 1
-    powers = np.multiply.accumulate(np.full(int(np.diff(words, append=len(raw)).max()) + 1, MIX))
-    scaled = np.where(SPACE[raw], np.uint64(0), (LOWER[raw].astype(np.uint64) + np.uint64(1)) * powers[at - words[word]])
-    summed = np.cumsum(scaled) - scaled
-    contexts[-2] = summed - summed[words][word] + SPACE[np.concatenate([raw[:1], raw[:-1]])]
-    whole = np.add.reduceat(scaled, words)
-    before = np.where(np.isin(words, first), np.uint64(0), np.concatenate([whole[:1], whole[:-1]]))
-    contexts[-1] = (contexts[-2] ^ (contexts[-2] >> np.uint64(31))) * TURN + before[word]
-    return contexts ^ (contexts >> np.uint64(29))
-
-
-def _bits(pieces: list[bytes], leads: list[int], code: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every code bit of all pieces: table slots by predictor, the bit, its piece."""
+    sizes = np.diff(words, append=len(raw))
+    powers = np.multiply.accumulate(np.full(sizes.max(), MIX), dtype=np.uint32)
+    scaled = LETTER[raw] * powers[np.arange(len(raw)) - np.repeat(words, sizes)]
+    summed = np.cumsum(scaled, dtype=np.uint32) - scaled
+    beginning = summed - np.repeat(summed[words], sizes)
+    beginning[1:] += BREAK[raw[:-1]]
+    whole = np.add.reduceat(scaled, words, dtype=np.uint32)
+    before = np.where(np.isin(words, first), np.uint32(0), np.roll(whole, 1))
+    phrase = (beginning ^ (beginning >> 15)) * TURN + np.repeat(before, sizes)
+    return [(((x ^ (x >> 16)) * MIX) >> (32 - size)) + start
+            for x, size, start in zip((three, five, beginning, phrase), TABLE_BITS, STARTS)]
+
+
+def _bits(pieces: list[bytes], leads: list[int], code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every code bit of all pieces: table slots by predictor, and the bit; and how many bits each piece has."""
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     first = np.cumsum(sizes) - sizes
     raw = np.frombuffer(b"".join(pieces), np.uint8)
-    contexts = _contexts(raw, first, sizes)
-    piece = np.repeat(np.arange(len(pieces)), sizes)
-    length = np.array([len(x) for x in code])
-    value = np.array([[int(x[j]) if j < len(x) else 0 for j in range(length.max())] for x in code], np.uint8)
-    slots, bits, of = [], [], []
-    node = np.ones(len(raw), np.uint64)
-    alive = np.flatnonzero(np.arange(len(raw)) >= (first + leads)[piece])
-    for j in range(length.max()):
-        alive = alive[length[raw[alive]] > j]
-        if not len(alive):
-            break
-        here = node[alive] * TURN
-        slots.append(np.stack([
-            (((contexts[k, alive] + here) * MIX) >> np.uint64(64 - size)).astype(np.int64) + start
-            for k, (size, start) in enumerate(zip(TABLE_BITS, STARTS))]))
-        bits.append(value[raw[alive], j])
-        of.append(piece[alive])
-        node[alive] = node[alive] * np.uint64(2) + bits[-1]
-    return np.concatenate(slots, axis=1), np.concatenate(bits), np.concatenate(of)
-
-
-def _predict(model: TextModel, slots: np.ndarray):
-    """Inputs, gates, levels and the mixed and corrected chance of a one, by bit."""
-    seen = model.counts.view(np.complex64).ravel()[slots]  # both counts in one look-up
-    n0, n1 = seen.real, seen.imag
-    inputs = np.log((n1 + PRIOR) / (n0 + PRIOR))
-    gate = np.minimum(np.log2(1 + n0[GATED_BY] + n1[GATED_BY]).astype(np.int64), GATES - 1)
-    weights = model.weights.T.astype(np.float32)
-    mixed = np.clip(sum(x * w[gate] for x, w in zip(inputs, weights)), -12, 12)
+    pair = raw.astype(np.int64)
+    pair[1:] += pair[:-1] * 256
+    length = code.length[pair]
+    for start, lead in zip(first.tolist(), leads):
+        length[start:start + lead] = 0
+    of = np.repeat(np.arange(len(raw)), length)
+    left = (np.cumsum(length) - 1)[of] - np.arange(len(of))
+    node = code.value[pair][of] >> left.astype(np.uint32)
+    bits = (node & 1).astype(np.uint8)
+    node >>= 1
+    node = (node ^ ((node >> 7) * 77)) & (NODES - 1)
+    slots = np.empty((len(TABLE_BITS), len(of)), np.int64)
+    for row, context in zip(slots, _contexts(raw, first)):
+        np.add(context[of], node, out=row)
+    return slots, bits, np.add.reduceat(length, first)
+
+
+def _gates(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(1 + seen), GATES - 1).astype(np.uint8)
+
+
+def _inputs(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + PRIOR) / (zeros + PRIOR))
+
+
+def _mixed(inputs: np.ndarray, gate: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mixed chance of a one by bit, and its place in the last table."""
+    mixed = np.clip(sum(x * w.take(gate) for x, w in zip(inputs, weights.T.astype(np.float32))), -12, 12)
     level = np.rint((mixed + 12) * ((LEVELS - 1) / 24)).astype(np.int64)
-    chance = 1 / (1 + np.exp(-mixed))
-    return inputs, gate, level, chance, (chance + (model.hits / model.total)[gate, level]) / 2
+    return 1 / (1 + np.exp(-mixed)), gate * np.int64(LEVELS) + level
 
 
 def learn(model: TextModel, texts: list[str], curve: np.ndarray) -> None:
     """Predict each batch of texts, then learn from it, changing the model and ``curve``."""
+    pairs = model.counts.view(np.complex64).ravel()  # both counts in one look-up
     for pieces, leads, _ in _batches(texts):
         slots, bits, _ = _bits(pieces, leads, model.code)
-        inputs, gate, level, chance, _ = _predict(model, slots)
-        error, heat = bits - chance, chance * (1 - chance)
-        for g in range(GATES):
-            of = np.flatnonzero(gate == g)
-            if len(of):
-                x = inputs[:, of]
-                curve[g] += (x * heat[of]) @ x.T
-                model.weights[g] += np.clip(np.linalg.solve(curve[g], x @ error[of]), -0.2, 0.2)
-        flat = gate * LEVELS + level
-        model.hits.ravel()[:] += np.bincount(flat, bits, GATES * LEVELS)
-        model.total.ravel()[:] += np.bincount(flat, minlength=GATES * LEVELS)
+        seen = pairs.take(slots)
+        gate = _gates(seen[GATED_BY].real + seen[GATED_BY].imag)
+        inputs = _inputs(seen.real, seen.imag)
+        chance, level = _mixed(inputs, gate, model.weights)
+        order = np.argsort(gate, kind="stable")
+        x, error, heat = inputs.take(order, axis=1), (bits - chance)[order], (chance * (1 - chance))[order]
+        ends = np.cumsum(np.bincount(gate, minlength=GATES))
+        for g, (a, b) in enumerate(zip([0, *ends], ends)):
+            if a < b:
+                curve[g] += (x[:, a:b] * heat[a:b]) @ x[:, a:b].T
+                model.weights[g] += np.clip(np.linalg.solve(curve[g], x[:, a:b] @ error[a:b]), -0.2, 0.2)
+        model.hits.ravel()[:] += np.bincount(level, bits, GATES * LEVELS)
+        model.total.ravel()[:] += np.bincount(level, minlength=GATES * LEVELS)
         np.add.at(model.counts.ravel(), (slots * 2 + bits).ravel(), np.float32(1))
 
 
@@ -175,12 +204,30 @@ def new_curve() -> np.ndarray:
     return np.tile(np.eye(len(TABLE_BITS)) * 10.0, (GATES, 1, 1))
 
 
-def text_bits(model: TextModel, texts: list[str]) -> np.ndarray:
+class Reader(NamedTuple):
+    """A learned model that only scores: what each slot says, and its gate, worked out once."""
+
+    code: Code
+    inputs: np.ndarray
+    gates: np.ndarray
+    weights: np.ndarray
+    shares: np.ndarray
+
+
+def reader(model: TextModel) -> Reader:
+    """Prepare a model for :func:`text_bits`."""
+    zeros, ones = model.counts.T
+    return Reader(model.code, _inputs(zeros, ones), _gates(zeros + ones), model.weights,
+                  (model.hits / model.total).astype(np.float32).ravel())
+
+
+def text_bits(model: Reader, texts: list[str]) -> np.ndarray:
     """The bits that each text and its end take: minus log2 of its probability."""
     total = np.zeros(len(texts))
     for pieces, leads, owners in _batches(texts):
-        slots, bits, piece = _bits(pieces, leads, model.code)
-        one = _predict(model, slots)[-1]
-        chance = np.clip(np.where(bits == 1, one, 1 - one), 1e-7, 1)
-        np.add.at(total, owners, np.bincount(piece, -np.log2(chance), len(pieces)))
+        slots, bits, sizes = _bits(pieces, leads, model.code)
+        chance, level = _mixed(model.inputs.take(slots), model.gates.take(slots[GATED_BY], mode="clip"), model.weights)
+        one = (chance + model.shares.take(level)) / 2
+        cost = -np.log2(np.maximum(np.where(bits, one, 1 - one), np.float32(1e-7)))
+        np.add.at(total, owners, np.bincount(np.repeat(np.arange(len(pieces)), sizes), cost, len(pieces)))
     return total

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from remitflow.llm import shingle_join, token_counts, tokens, toxicity
+from remitflow.llm import shingle_join, text_mixing, token_counts, tokens, toxicity
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 
@@ -84,3 +84,17 @@ def test_fine_sketches_never_rule_out_too_much():
         proven = shingle_join._proven_different(shingle_join._fine_sketch(a), shingle_join._fine_sketch(b))
         assert proven <= len(np.setxor1d(a, b))
     assert proven > 0.2 * (len(a) + len(b))  # long texts with nothing in common are told apart
+
+
+def test_likely_successors_take_few_bits():
+    texts = ["the cat sat on the mat", "the cat sat on the hat"] * 50 + ["", "  mat \n" * 9000]
+    code = text_mixing.byte_code(text_mixing.pair_counts(texts))
+    data = np.frombuffer(text_mixing.END + texts[0].encode(), np.uint8).astype(int)
+    assert code.length[data[:-1] * 256 + data[1:]].mean() < 3  # one code for all takes more
+    for before in code.length.reshape(256, 256):  # a whole prefix code for each byte before
+        assert (0.5 ** before).sum() == 1 and before.max() < 32
+    model = text_mixing.new_model(code)
+    text_mixing.learn(model, texts, text_mixing.new_curve())
+    ready = text_mixing.reader(model)
+    bits = text_mixing.text_bits(ready, texts)
+    assert bits[0] < 22 and bits.tolist() == [text_mixing.text_bits(ready, [x])[0] for x in texts]
