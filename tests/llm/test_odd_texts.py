@@ -86,6 +86,17 @@ def test_fine_sketches_never_rule_out_too_much():
     assert proven > 0.2 * (len(a) + len(b))  # long texts with nothing in common are told apart
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_met_again_are_encoded_once(monkeypatch, name):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 40_000)
+    encoder, merged = tokens.UnitEncoder(os.path.join(VOCABULARIES, name)), []
+    merge = encoder._merged
+    encoder._merged = lambda word: merged.append(word) or merge(word)
+    rare = ["".join(chr(97 + int(x)) for x in str(i)) for i in range(2000)]
+    encoder.encode([f"x often\n \t\n {x}" for x in rare])
+    assert len([x for x in merged if x in (b"often", b" often", "often", " often")]) == 1
+
+
 def test_likely_successors_take_few_bits():
     texts = ["the cat sat on the mat", "the cat sat on the hat"] * 50 + ["", "  mat \n" * 9000]
     code = text_mixing.byte_code(text_mixing.pair_counts(texts))
