@@ -12,7 +12,9 @@ a document's prefix would cost, the more it must share before it is compared.
 Groups of near copies would still bring every pair of their members together.
 So each document is first compared with one hub under every shingle; what that
 links is one component, and afterwards only documents of different components
-are compared. Equal sets are one class from the start.
+are compared. A few members of a large group may differ too much from the hub;
+before each of them meets the whole group, they are compared with other hubs.
+Equal sets are one class from the start.
 No link between different components is lost on the way.
 """
 
@@ -36,6 +38,8 @@ from remitflow.operators.graph import connected_components
 COMMON_SHINGLES = 1 << 16
 #: Components that may meet under one key before a further common shingle is asked for.
 CROWD = 64
+#: Times that a crowd is compared with a further hub; any number gives the same links.
+MORE_HUBS = 2
 #: Common shingles asked for at most.
 MOST_SHARED = 3
 #: Shingles before each one that tell whether two documents have met already; any number gives the same links.
@@ -175,7 +179,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     marked = scratch.keep(measured.select("doc_id", "row_key", "n_shingles", "mark"), "marked")
     scratch.empty("shingles")
     same = scratch.keep(connected_components(_links(rows, classes, common, words, percent, scratch), "a", "b"), "same")
-    scratch.empty("classes", "links-first", "links-across")
+    scratch.empty("classes", "links-first", "links-across", *(f"links-{turn}" for turn in range(MORE_HUBS)))
     return (marked.join(same.withColumnRenamed("node", "mark"), "mark", "left")
             .withColumn("component", F.coalesce("component", "mark")))
 
@@ -194,26 +198,46 @@ def _links(rows: DataFrame, classes: DataFrame, common: np.ndarray, words: int,
     # Counted before the rows of a key come together, however many share it.
     hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"), F.count("*").alias("times")).where("times > 1")
     met = scratch.keep(keys.join(hubs.drop("times"), "key"), "met")
-    near = (met.where("hub <> mark").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct()
-            .join(_side(traits, "a"), "a").join(_side(traits, "b"), "b").where(_may_overlap(percent)))
+
+    def near(hubs: DataFrame) -> DataFrame:
+        return (hubs.where("hub <> mark").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct()
+                .join(_side(traits, "a"), "a").join(_side(traits, "b"), "b").where(_may_overlap(percent)))
 
     def overlapping(pairs: DataFrame, name: str) -> DataFrame:
         pairs = scratch.keep(_still_possible(pairs.select("a", "b"), classes, percent), "pairs")
         found = _overlapping(pairs, _whole_sets(rows, classes, pairs, common, words, scratch), percent)
         return scratch.keep(found, name)
 
-    first = overlapping(near, "links-first")
-    groups = connected_components(first, "a", "b").withColumnRenamed("node", "mark")
+    def with_components() -> DataFrame:
+        groups = connected_components(first, "a", "b").withColumnRenamed("node", "mark")
+        return (met.select("mark", "key").join(groups, "mark", "left")
+                .withColumn("component", F.coalesce("component", "mark")))
+
+    first = overlapping(near(met), "links-first")
+    grouped = with_components()
+    for turn in range(MORE_HUBS):
+        further = scratch.keep(near(_further_hubs(grouped, turn)), "further")
+        if further.isEmpty():
+            break
+        first = first.unionByName(overlapping(further, f"links-{turn}"))
+        grouped = with_components()
     earlier = W.partitionBy("mark").orderBy("key").rowsBetween(-LOOK_BACK, -1)
-    placed = scratch.keep(_mixed(met.select("mark", "key").join(groups, "mark", "left")
-                                 .withColumn("component", F.coalesce("component", "mark"))).drop("crowd")
+    placed = scratch.keep(_mixed(grouped).drop("crowd")
                           .withColumn("before", F.collect_list("key").over(earlier)), "placed")
-    scratch.empty("met")
+    scratch.empty("met", "further")
     across = overlapping(_across(placed, traits, percent, scratch), "links-across")
     scratch.empty("placed", "pairs", "wanted", *(f"found-{i}" for i in range(1, MOST_SHARED + 1)))
     return first.unionByName(across)
 
 
+def _further_hubs(grouped: DataFrame, turn: int) -> DataFrame:
+    """Another ``hub`` for each ``mark`` under a crowded key that is not in the hub's component yet."""
+    picked = F.max(F.struct(F.xxhash64("mark", F.lit(turn)), F.col("mark").alias("hub"), F.col("component").alias("of")))
+    hubs = (grouped.groupBy("key").agg(picked.alias("picked"), F.count("*").alias("times"))
+            .where(F.col("times") > CROWD).select("key", "picked.hub", "picked.of"))
+    return grouped.join(hubs, "key").where("component <> of").select("mark", "hub")
+
+
 def _all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

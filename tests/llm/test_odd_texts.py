@@ -109,3 +109,14 @@ def test_likely_successors_take_few_bits():
     ready = text_mixing.reader(model)
     bits = text_mixing.text_bits(ready, texts)
     assert bits[0] < 22 and bits.tolist() == [text_mixing.text_bits(ready, [x])[0] for x in texts]
+
+
+def test_stragglers_of_a_crowd_meet_one_further_hub_per_key(spark):
+    rows = [(mark, key, 0 if mark < 190 else mark) for mark in range(200) for key in (1, 2)] + [(7, 3, 0), (900, 3, 900)]
+    grouped = spark.createDataFrame(rows, "mark bigint, key bigint, component bigint")
+    component = {mark: of for mark, _, of in rows}
+    for turn in range(3):
+        met = shingle_join._further_hubs(grouped, turn).distinct().collect()
+        assert len({x.hub for x in met}) == 1 and len(met) == len({x.mark for x in met})
+        apart = {mark for mark in range(200) if component[mark] != component[met[0].hub]}
+        assert {x.mark for x in met} == apart  # and not the pair under a key that few share
