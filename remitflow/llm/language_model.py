@@ -6,14 +6,14 @@ tables added. A text's score is what the model gives all its bytes, white space
 and capitals included, so the order of words counts.
 
 For comparison each text also gets the score of its words by their shares alone.
-The vocabulary grows with the corpus and stays a distributed table. Only the
-most frequent words, a fixed number, travel to the tasks that read texts; the
-other words of each text are joined to the table.
+The vocabulary grows with the corpus and stays a distributed table, with a 64-bit
+hash for each word. Only the most frequent words, a fixed number, travel to the
+tasks that read texts; the other words of each text are joined to the table.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm import text_mixing as mixing
-from remitflow.llm.common import stored, texts
+from remitflow.llm.common import hash_words, stored, texts
 
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 250_000
 #: Bytes of text that one task learns from.
 LEARNED_AT_ONCE = 24_000_000
-#: Words that a task counts before it passes the counts on.
-COUNTED_AT_ONCE = 400_000
+#: Words that a task holds before it counts them and passes the counts on.
+COUNTED_AT_ONCE = 4_000_000
+#: Bytes of text whose words are hashed at once, and those up to the next white space.
+HASHED_AT_ONCE = 1 << 16
+#: What each byte adds to the hash of a word, with A to Z in lower case; white space adds nothing.
+LETTERS = np.where(mixing.SPACE, 0, hash_words([bytes([x]).lower() for x in range(256)])).astype(np.uint64)
+LETTERS[mixing.END[0]] = hash_words([mixing.END])[0]  # the end of a text counts as a word
+PLACE = 0x9E3779B97F4A7C15
+WHITE = re.compile(rb"[\x20\x09-\x0D]")
 CHUNK = 1 << 17
 #: One piece of a part's tables, with the bytes of each of its numbers.
 TABLE_PARTS = "part bigint, chunk int, width int, data binary"
@@ -55,48 +62,61 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     words = stored(_vocabulary(learned), "words")
     sizes = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     n = sizes.n or 0
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = words.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toArrow()
     return _text_scores(rows, words, frequent, _model(learned), n, n + 0.1 * (sizes.distinct + 1))
 
 
-def tokens(text: str) -> list[bytes]:
-    """The words of a text in order, and its end."""
-    words = text.encode().lower().split()
-    words.append(b"\n")  # no word holds it
-    return words
+def word_hashes(found_texts: list[str]) -> Iterator[np.ndarray]:
+    """The hashes of all words in order, a stretch at a time; :data:`END_OF_TEXT` follows each text."""
+    closing = b" " + mixing.END + b" "
+    joined = b"".join(x for text in found_texts for x in (text.encode(), closing))
+    start = 0
+    while start < len(joined):
+        cut = WHITE.search(joined, start + HASHED_AT_ONCE)
+        end = cut.start() if cut else len(joined)
+        raw = np.frombuffer(joined, np.uint8, end - start, start)
+        start = end
+        letters = LETTERS.take(raw)
+        white = letters == 0
+        words = np.flatnonzero(np.append(True, white[:-1]) > white)
+        if len(words):
+            # Each letter counts by its place in the text; the place of the word is then taken out again.
+            up, down = (np.multiply.accumulate(np.full(len(raw), x, np.uint64)) for x in (PLACE, pow(PLACE, -1, 1 << 64)))
+            sums = np.add.reduceat(letters * up, words) * down[words]
+            yield ((sums ^ (sums >> np.uint64(32))) * np.uint64(PLACE)).view(np.int64)
 
 
-def _vocabulary(learned: DataFrame) -> DataFrame:
-    """Every ``word`` of the texts and its count ``n``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Counter()
+END_OF_TEXT = next(word_hashes([""]))[0]
+
 
-        def passed_on() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()),
-                                              pa.array(list(held.values()), pa.int64())], ["word", "n"])
-            held.clear()
-            return out
+def _vocabulary(learned: DataFrame) -> DataFrame:
+    """The ``hash`` of every word of the texts and its count ``n``."""
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["hash", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for text in texts(batch):
-                held.update(tokens(text))
-                if len(held) > COUNTED_AT_ONCE:
-                    yield passed_on()
-        yield passed_on()
+            for found in word_hashes(texts(batch)):
+                held.append(found)
+                size += len(found)
+                if size > COUNTED_AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
+        yield counted(held)
 
-    return learned.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return learned.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(learned: DataFrame) -> np.ndarray:
-    """How often each byte follows each other, over all texts."""
+def _pair_counts(learned: DataFrame, of_pair: np.ndarray) -> np.ndarray:
+    """How often each byte is written in each code, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            found += mixing.pair_counts(texts(batch))
+        found = sum((mixing.pair_counts(texts(batch), of_pair) for batch in batches), np.zeros(1, np.int64))
         met = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(found[met])], ["pair", "n"])
 
-    counts = np.zeros(1 << 16, np.int64)
+    counts = np.zeros((int(of_pair.max()) + 1) * 256, np.int64)
     for pair, n in learned.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
         counts[pair] = n
     return counts
@@ -108,8 +128,9 @@ def _model(learned: DataFrame) -> mixing.Reader:
     The number of parts grows with the corpus. Weights are averaged over all of
     them, by their numbers of texts.
     """
-    counts = _pair_counts(learned)
-    code = mixing.byte_code(counts)
+    of_pair = mixing.frequent_pairs(_pair_counts(learned, mixing.ONE_BEFORE))
+    counts = _pair_counts(learned, of_pair)
+    code = mixing.byte_code(counts, of_pair)
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, curve, n = mixing.new_model(code), mixing.new_curve(), 0
@@ -118,7 +139,7 @@ def _model(learned: DataFrame) -> mixing.Reader:
             n += batch.num_rows
         if n:
             flat = model.counts.ravel()
-            rest = np.concatenate([(model.weights * n).ravel(), model.hits.ravel(), model.total.ravel(), [n]])
+            rest = np.concatenate([(model.weights * n).ravel(), model.hits.ravel(), [n]])
             yield _chunks(TaskContext.get().partitionId(),
                           {-1: rest} | {i: flat[i:i + CHUNK] for i in range(0, len(flat), CHUNK)})
 
@@ -131,10 +152,9 @@ def _model(learned: DataFrame) -> mixing.Reader:
             model.counts.ravel()[i:i + CHUNK] = np.frombuffer(data)
         else:
             values = np.frombuffer(data)
-            w, h = model.weights.size, model.hits.size
+            w = model.weights.size
             model.weights[:] = (values[:w] / values[-1]).reshape(model.weights.shape)
-            model.hits[:] = values[w:w + h].reshape(model.hits.shape)
-            model.total[:] = values[w + h:-1].reshape(model.hits.shape)
+            model.hits[:] = values[w:-1].reshape(model.hits.shape)
     return mixing.reader(model)
 
 
@@ -164,50 +184,61 @@ def _added(parts: DataFrame, n_parts: int) -> DataFrame:
 def _text_scores(rows: DataFrame, words: DataFrame, frequent: pa.Table, model: mixing.Reader,
                  n: int, room: float) -> DataFrame:
     """Read each text with the model, and add up the shares of its words."""
-    names = frequent.column("word").to_pylist()
-    shares = np.log10((frequent.column("n").to_numpy() + 0.1) / room)
+    order = np.argsort(frequent.column("hash"))
+    names = np.append(np.take(frequent.column("hash"), order), np.iinfo(np.int64).max)
+    shares = np.append(np.log10((np.take(frequent.column("n"), order) + 0.1) / room), 0)
+    schema = pa.schema([(x, pa.int64()) for x in ("key", "hash", "times", "doc_id", "n_tokens")]
+                       + [("training", pa.bool_())] + [(x, pa.float64()) for x in ("known", "base", "bits", "bytes")])
+
+    def record(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+        size = len(columns["key"])
+        return pa.RecordBatch.from_arrays([
+            pa.array(columns[x.name], x.type) if x.name in columns else pa.nulls(size, x.type) for x in schema],
+            schema=schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: i for i, w in enumerate(names)}
         for batch in batches:
-            sums, sizes, owners, rare, times = [], [], [], [], []
-            keys, found_texts = batch.column("key").to_pylist(), texts(batch)
-            for key, text, bits in zip(keys, found_texts, mixing.text_bits(model, found_texts).tolist()):
-                found = list(map(place.get, split := tokens(text)))
-                sizes.append(len(split))
-                known = [i for i in found if i is not None]
-                sums.append([len(known), shares[known].sum(), bits, len(text.encode())])
-                if len(known) < len(found):
-                    other = Counter(w for w, i in zip(split, found) if i is None)
-                    owners += [key] * len(other)
-                    rare += other
-                    times += other.values()
-            none = [None] * len(rare)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys + owners, pa.int64()), pa.array([None] * len(keys) + rare, pa.binary()),
-                pa.array([0] * len(keys) + times, pa.int64()),
-                pa.array(batch.column("doc_id").to_pylist() + none, pa.int64()),
-                pa.array(batch.column("training").to_pylist() + none, pa.bool_()),
-                pa.array(sizes + none, pa.int64()), pa.array(sums + none, pa.list_(pa.float64()))],
-                ["key", "word", "times", "doc_id", "training", "n_tokens", "sums"])
+            found_texts, key = texts(batch), batch.column("key").to_numpy()
+            sums, text = np.zeros((3, len(key))), 0
+            owners, rare = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for found in word_hashes(found_texts):
+                ends = found == END_OF_TEXT
+                of = np.cumsum(ends) - ends
+                place = np.searchsorted(names[:-1], found)
+                met = names.take(place) == found
+                for total, x in zip(sums, (None, met, np.where(met, shares.take(place), 0))):
+                    total[text:text + of[-1] + 1] += np.bincount(of, x)
+                owners.append(of[~met] + text)
+                rare.append(found[~met])
+                text += int(ends.sum())
+            of, found = np.concatenate(owners), np.concatenate(rare)
+            by_word = np.lexsort((found, of))
+            of, found = of[by_word], found[by_word]
+            new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(found, prepend=0) != 0))
+            yield record({"key": key[of[new]], "hash": found[new], "times": np.diff(new, append=len(of))})
+            # A row with the sums of a text has no word and is spread by its own key.
+            yield record({"key": key, "hash": key, "times": np.zeros(len(key), np.int64),
+                          "doc_id": batch.column("doc_id"), "training": batch.column("training"),
+                          "n_tokens": sums[0].astype(np.int64), "known": sums[1], "base": sums[2],
+                          "bits": mixing.text_bits(model, found_texts),
+                          "bytes": np.array([len(x.encode()) for x in found_texts], float)})
 
     keyed = rows.select("doc_id", "text", "training", F.xxhash64("doc_id", "text", "training").alias("key"))
-    parts = keyed.mapInArrow(read, "key bigint, word binary, times bigint, doc_id bigint, "
-                                   "training boolean, n_tokens bigint, sums array<double>")
-    # A row with the sums of a text has no word and is spread by its own key.
-    hashed = parts.withColumn("hash", F.when(F.col("word").isNull(), F.col("key")).otherwise(F.xxhash64("word")))
-    joined = hashed.drop("word").join(words.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
-    of_word = [F.col("n").isNotNull().cast("double"), F.log10((F.coalesce("n", F.lit(0)) + 0.1) / room),
-               F.lit(0.0), F.lit(0.0)]
+    parts = keyed.mapInArrow(read, "key bigint, hash bigint, times bigint, doc_id bigint, n_tokens bigint, "
+                                   "training boolean, known double, base double, bits double, bytes double")
+    joined = parts.join(words, "hash", "left")
+    of_word = {"known": F.col("n").isNotNull().cast("double"),
+               "base": F.log10((F.coalesce("n", F.lit(0)) + 0.1) / room)}
     copies = F.count("n_tokens")
     summed = joined.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("training", True).alias("training"),
-        F.min("n_tokens").alias("n_tokens"), copies.alias("copies"), *(
-            (F.sum(F.when(F.col("times") > 0, F.col("times") * x).otherwise(F.col("sums")[i])) / copies).alias(name)
-            for i, (name, x) in enumerate(zip(("known", "base_score", "bits", "bytes"), of_word))))
+        F.min("n_tokens").alias("n_tokens"), copies.alias("copies"),
+        *((F.sum(F.when(F.col("times") > 0, F.col("times") * x).otherwise(F.col(name))) / copies).alias(name)
+          for name, x in of_word.items()),
+        *((F.sum(x) / copies).alias(x) for x in ("bits", "bytes")))
     return summed.select(
         "doc_id", "training", "n_tokens", F.round("known").cast("bigint").alias("n_known"),
-        F.lit(n).cast("bigint").alias("train_tokens"), "base_score",
+        F.lit(n).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"),
         (F.col("bits") * -float(np.log10(2))).alias("score"), F.round("bytes").cast("bigint").alias("n_bytes"),
         F.when(F.col("bytes") > 0, F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("col")

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from remitflow.llm import shingle_join, text_mixing, token_counts, tokens, toxicity
+from remitflow.llm import language_model, shingle_join, text_mixing, token_counts, tokens, toxicity
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 
@@ -111,6 +111,28 @@ def test_likely_successors_take_few_bits():
     assert bits[0] < 22 and bits.tolist() == [text_mixing.text_bits(ready, [x])[0] for x in texts]
 
 
+def test_frequent_pairs_of_bytes_leave_fewer_bits_to_predict():
+    texts = ["abcd xbyd abcd xbyd"] * 3000  # what follows b depends on the letter before it
+    of_pair = text_mixing.frequent_pairs(text_mixing.pair_counts(texts))
+    assert of_pair[ord("a") * 256 + ord("b")] != of_pair[ord("x") * 256 + ord("b")]
+    assert of_pair[ord("d") * 256 + ord(" ")] == ord(" ")
+    written = []
+    for codes in (text_mixing.ONE_BEFORE, of_pair):
+        counts = text_mixing.pair_counts(texts, codes)
+        assert counts.sum() == 20 * len(texts)
+        written.append((counts * text_mixing.byte_code(counts, codes).length).sum())
+    assert written[1] < written[0]
+
+
+def test_words_are_hashed_alike_wherever_they_stand(monkeypatch):
+    monkeypatch.setattr(language_model, "HASHED_AT_ONCE", 50)
+    texts = ["One two\x1fthree", "", " \n", "\u00c9t\u00e9 \u00e9t\u00e9 ONE\x0bone", "long" * 40 + "\tab ba " * 30, "ab"]
+    hashes = np.concatenate(list(language_model.word_hashes(texts))).tolist()
+    words = [word for text in texts for word in [*text.encode().lower().split(), None]]
+    assert len(hashes) == len(words) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert hashes[-1] == language_model.END_OF_TEXT
+
+
 def test_stragglers_of_a_crowd_meet_one_further_hub_per_key(spark):
     rows = [(mark, key, 0 if mark < 190 else mark) for mark in range(200) for key in (1, 2)] + [(7, 3, 0), (900, 3, 900)]
     grouped = spark.createDataFrame(rows, "mark bigint, key bigint, component bigint")
