@@ -204,7 +204,9 @@ def _text_scores(rows: DataFrame, words: DataFrame, frequent: pa.Table, model: m
             for found in word_hashes(found_texts):
                 ends = found == END_OF_TEXT
                 of = np.cumsum(ends) - ends
-                place = np.searchsorted(names[:-1], found)
+                by_hash = np.argsort(found)  # neighbours are looked up faster
+                place = np.empty_like(found)
+                place[by_hash] = np.searchsorted(names[:-1], found[by_hash])
                 met = names.take(place) == found
                 for total, x in zip(sums, (None, met, np.where(met, shares.take(place), 0))):
                     total[text:text + of[-1] + 1] += np.bincount(of, x)
